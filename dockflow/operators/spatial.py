@@ -36,7 +36,7 @@ def _crossings(rings: Column, x: Column, y: Column) -> Column:
             b = F.element_at(ring, i + 2)
             ax, ay, bx, by = a[0], a[1], b[0], b[1]
             straddles = (ay > y) != (by > y)
-            x_at = ax + (y - ay) * (bx - ax) / (by - ay)
+            x_at = ax + F.try_divide((y - ay) * (bx - ax), by - ay)
             return straddles & (x < x_at)
 
         return F.when(F.size(ring) >= 2, F.size(F.filter(idx, crosses))).otherwise(F.lit(0))

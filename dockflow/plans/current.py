@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.config import job_dir
+from dockflow.plans import sql
 from dockflow.operators import enrich, profile, revenue, spatial, stations, validation
 from dockflow.plans.inputs import (
     current_station_zones,
@@ -133,3 +134,85 @@ def zone_ride_mix(spark: SparkSession, base_dir: str, boro: str = "Manhattan") -
 def ride_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rides per fault in the history and current ride tables."""
     return validation.ride_validation({"history": load_history(spark, base_dir), "current": load_current(spark, base_dir)})
+
+
+# ---------------------------------------------------------------- DuckDB SQL of the results
+
+_C = f"WITH c AS ({sql.CURRENT_RIDES}) "
+
+CURRENT_RIDES_SQL = sql.CURRENT_RIDES
+
+ZONE_POLYGONS_SQL = sql.ZONE_POLYGONS
+
+TARIFF_TABLE_SQL = "SELECT DISTINCT member_casual, rideable_type, bike_unlocks, cost_per_min FROM ride_tariff"
+
+STATION_CENTROIDS_SQL = _C + "SELECT start_station_id, avg(start_lng) AS lng, avg(start_lat) AS lat FROM c GROUP BY start_station_id"
+
+STATION_ZONES_SQL = sql.STATION_ZONES
+
+CURRENT_RIDES_WITH_ZONE_SQL = (
+    f"SELECT ride_id, start_station_id, start_station_name, boro_name FROM ({sql.CURRENT_WITH_ZONE})"
+)
+
+CURRENT_STATION_PROFILE_SQL = sql.CURRENT_PROFILE
+
+NAMED_STATIONS_SQL = f"""
+SELECT start_station_id, start_station_name, boro_name, total_rides FROM ({sql.CURRENT_PROFILE})
+WHERE start_station_name IS NOT NULL AND start_station_name <> ''
+"""
+
+STATION_LABELS_SQL = f"""
+WITH n AS (SELECT * FROM ({sql.CURRENT_PROFILE}) WHERE start_station_name IS NOT NULL AND start_station_name <> ''),
+w AS (
+  SELECT start_station_id, start_station_name, boro_name,
+         list_filter(string_split_regex(trim(regexp_replace(start_station_name, '\\s+', ' ', 'g')), ' '), lambda x: x <> '') AS words
+  FROM n)
+SELECT start_station_id, start_station_name, boro_name,
+       regexp_replace(start_station_name, 'Central', 'Cent.') || chr(10) || '(' || coalesce(boro_name, 'NA') || ')' AS label,
+       CASE WHEN len(words) = 0 THEN ''
+       ELSE list_reduce(words, lambda acc, x:
+         CASE WHEN CASE WHEN strpos(reverse(acc), chr(10)) > 0 THEN strpos(reverse(acc), chr(10)) - 1 ELSE len(acc) END
+                   + 1 + len(x) <= 15
+              THEN acc || ' ' || x ELSE acc || chr(10) || x END) END AS wrapped
+  FROM w
+"""
+
+RIDE_DURATION_SQL = _C + "SELECT ride_id, (epoch_us(ended_at) - epoch_us(started_at)) / 60000000.0 AS total_time FROM c"
+
+RIDES_WITH_TARIFF_SQL = f"SELECT ride_id, member_casual, rideable_type, bike_unlocks, cost_per_min FROM ({sql.RIDE_COSTS})"
+
+RIDE_COST_SQL = f"SELECT ride_id, start_station_id, total_time, cost FROM ({sql.RIDE_COSTS})"
+
+STATION_AVG_COST_SQL = f"""
+SELECT start_station_id, CAST(count(*) AS BIGINT) AS rides, CAST(count(cost) AS BIGINT) AS priced_rides, avg(cost) AS avg_cost
+FROM ({sql.RIDE_COSTS}) GROUP BY start_station_id
+"""
+
+STATION_RIDE_MIX_SQL = (
+    _C + "SELECT member_casual, rideable_type, CAST(count(*) AS BIGINT) AS rides FROM c WHERE start_station_id = 'QZ101' GROUP BY ALL"
+)
+
+ZONE_RIDE_MIX_SQL = f"""
+SELECT member_casual, rideable_type, avg(n) AS avg_rides FROM (
+  SELECT start_station_id, member_casual, rideable_type, count(*) AS n FROM ({sql.CURRENT_WITH_ZONE})
+  WHERE boro_name = 'Manhattan' GROUP BY ALL)
+GROUP BY ALL
+"""
+
+_FAULTS = """
+SELECT '{src}' AS source, fault, CAST(count(*) AS BIGINT) AS rides FROM (
+  SELECT unnest(list_filter([
+    CASE WHEN started_at IS NULL THEN 'bad_start_time' END,
+    CASE WHEN ended_at IS NULL THEN 'bad_end_time' END,
+    CASE WHEN end_lat IS NULL OR end_lng IS NULL THEN 'no_end_point' END,
+    CASE WHEN start_station_id = '' THEN 'blank_station' END,
+    CASE WHEN member_casual IS NULL OR member_casual NOT IN ('member', 'casual') THEN 'unknown_rider' END,
+    CASE WHEN started_at IS NOT NULL AND ended_at IS NOT NULL AND ended_at < started_at THEN 'negative_duration' END
+  ], lambda x: x IS NOT NULL)) AS fault
+  FROM ({rides}))
+GROUP BY fault
+"""
+
+RIDE_VALIDATION_SQL = (
+    _FAULTS.format(src="history", rides=sql.HISTORY_RIDES) + " UNION ALL " + _FAULTS.format(src="current", rides=sql.CURRENT_RIDES)
+)
