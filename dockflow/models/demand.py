@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -40,14 +42,27 @@ def demand_pipeline(features, rounds: int = ROUNDS, max_depth: int = MAX_DEPTH,
     )
 
 
+# Rows of (five or six doubles) per training partition.  Boosting runs a
+# Spark job per tree level, so for station-sized inputs task overhead, not
+# data, dominates; fewer, fuller partitions are faster.
+ROWS_PER_PARTITION = 500_000
+
+
 def fit_demand_model(train: DataFrame, features, **params) -> PipelineModel:
     """Fit the demand pipeline on training rows (features and ``label``).
 
-    The training rows are station profiles, a few thousand rows even for a
-    year of rides; they are cached for the duration of the fit, because
-    boosting scans them once per tree level.
+    The training rows are station profiles: thousands of rows even for a
+    year of rides.  They are counted, coalesced to one partition per
+    ``ROWS_PER_PARTITION`` rows and cached for the fit, because boosting scans
+    them once per tree level.
     """
-    cached = train.select(*features, "label").persist()
+    staged = train.select(*features, "label").persist()
+    rows = staged.count()
+    # The count above built the cache with full parallelism; only the cached
+    # rows are coalesced, never the upstream aggregation.
+    cached = staged.coalesce(max(1, math.ceil(rows / ROWS_PER_PARTITION))).persist()
+    cached.count()
+    staged.unpersist()
     try:
         return demand_pipeline(features, **params).fit(cached)
     finally:

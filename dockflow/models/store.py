@@ -1,0 +1,50 @@
+"""Fitted models kept by the identity of their inputs and settings.
+
+A modelling job saves its models under a folder named by a fingerprint of the
+input tables (path, size, file count and modification time) and of its
+settings.  Scoring jobs that need the same model load it from there instead of
+fitting it again; a change to the inputs or settings gives a new folder.  A
+folder counts only once its completion marker is written.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+import os
+
+from pyspark.sql import SparkSession
+
+from dockflow.config import checkpoint_root, table_path
+
+MARKER = "_COMPLETE"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def table_fingerprint(spark: SparkSession, path: str) -> list:
+    fs, p = _fs(spark, path)
+    summary = fs.getContentSummary(p)
+    status = fs.getFileStatus(p)
+    return [str(fs.makeQualified(p).toString()), int(summary.getLength()), int(summary.getFileCount()), int(status.getModificationTime())]
+
+
+def model_dir(spark: SparkSession, kind: str, base_dir: str, tables, settings: dict) -> str:
+    """Folder of the models of ``kind`` fitted on ``tables`` of ``base_dir`` with ``settings``."""
+    ident = [kind, [table_fingerprint(spark, table_path(base_dir, t)) for t in tables], sorted(settings.items())]
+    digest = hashlib.sha256(json.dumps(ident, default=str).encode()).hexdigest()[:24]
+    return os.path.join(checkpoint_root(spark), "dockflow", "models", f"{kind}-{digest}")
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    fs, p = _fs(spark, os.path.join(folder, MARKER))
+    return bool(fs.exists(p))
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    fs, p = _fs(spark, os.path.join(folder, MARKER))
+    fs.create(p, True).close()

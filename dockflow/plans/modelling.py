@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.config import job_dir
-from dockflow.models import clustering, demand, features, split
+from dockflow.models import clustering, demand, features, split, store
 from dockflow.operators import stats
 from dockflow.plans.current import current_profile
 from dockflow.plans.history import history_profile
@@ -71,12 +71,19 @@ def demand_model_baseline_fit(spark: SparkSession, base_dir: str, seed: int = 12
     return _report_frame(spark, rows)
 
 
-def fit_clustered_model(spark: SparkSession, base_dir: str, out: str, k: int = 5, seed: int = 123):
+def fit_clustered_model(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 123):
     """The modelling job: drop outliers, cluster, refit with ``cluster`` as a feature.
 
-    Writes the cleaned, clustered profile, the cluster model and the demand
-    model below ``out``; returns the demand model and its report rows.
+    Writes the cleaned, clustered profile, the cluster model, the demand
+    model and its report to the model folder of these inputs and settings;
+    when that folder is already complete the saved models are used.  Returns
+    the demand model and its report rows.
     """
+    settings = {"k": k, "seed": seed, "rounds": demand.ROUNDS, "depth": demand.MAX_DEPTH, "step": demand.STEP_SIZE}
+    out = store.model_dir(spark, "clustered-demand", base_dir, ["ride_history"], settings)
+    report_path = os.path.join(out, "report")
+    if store.is_complete(spark, out):
+        return PipelineModel.load(os.path.join(out, "demand_model")), spark.read.parquet(report_path).collect()
     prof = history_profile(spark, base_dir).persist()
     try:
         clean = stats.drop_outliers(prof)
@@ -90,12 +97,14 @@ def fit_clustered_model(spark: SparkSession, base_dir: str, out: str, k: int = 5
         model, rows = _fit_and_report(data, CLUSTERED_FEATURES, all_labels, seed, os.path.join(out, "demand_model"))
     finally:
         prof.unpersist()
+    _report_frame(spark, rows).write.mode("overwrite").parquet(report_path)
+    store.mark_complete(spark, out)
     return model, rows
 
 
 def demand_model_clustered_fit(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 123) -> DataFrame:
     """Report of the clustered demand model: split sizes, test error and the mean baseline."""
-    _, rows = fit_clustered_model(spark, base_dir, job_dir(spark, "demand_model_clustered_fit"), k, seed)
+    _, rows = fit_clustered_model(spark, base_dir, k, seed)
     return _report_frame(spark, rows)
 
 
@@ -120,7 +129,7 @@ def score_stations(profile: DataFrame, model: PipelineModel, k: int = 5, seed: i
 def scored_current_stations(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Fit the clustered model, score the current profile and publish the scored table."""
     out = job_dir(spark, "score_current_stations") if out is None else out
-    model, _ = fit_clustered_model(spark, base_dir, os.path.join(out, "modelling"))
+    model, _ = fit_clustered_model(spark, base_dir)
     profile_path = os.path.join(out, "current_profile")
     current_profile(spark, base_dir).write.mode("overwrite").parquet(profile_path)
     scored = score_stations(spark.read.parquet(profile_path), model)
