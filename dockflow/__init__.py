@@ -16,4 +16,4 @@ Sub-packages:
 - ``streaming``  Structured Streaming jobs for ride deliveries and landing CSV files
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

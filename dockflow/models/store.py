@@ -2,7 +2,7 @@
 
 A modelling job saves its models under a folder named by a fingerprint of the
 input tables (path, size, file count and modification time) and of its
-settings.  Scoring jobs that need the same model load it from there instead of
+settings and of the library version.  Scoring jobs that need the same model load it from there instead of
 fitting it again; a change to the inputs or settings gives a new folder.  A
 folder counts only once its completion marker is written.
 """
@@ -15,6 +15,7 @@ import os
 
 from pyspark.sql import SparkSession
 
+from dockflow import __version__
 from dockflow.config import checkpoint_root, table_path
 
 MARKER = "_COMPLETE"
@@ -35,7 +36,7 @@ def table_fingerprint(spark: SparkSession, path: str) -> list:
 
 def model_dir(spark: SparkSession, kind: str, base_dir: str, tables, settings: dict) -> str:
     """Folder of the models of ``kind`` fitted on ``tables`` of ``base_dir`` with ``settings``."""
-    ident = [kind, [table_fingerprint(spark, table_path(base_dir, t)) for t in tables], sorted(settings.items())]
+    ident = [kind, __version__, [table_fingerprint(spark, table_path(base_dir, t)) for t in tables], sorted(settings.items())]
     digest = hashlib.sha256(json.dumps(ident, default=str).encode()).hexdigest()[:24]
     return os.path.join(checkpoint_root(spark), "dockflow", "models", f"{kind}-{digest}")
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockflow.config import checkpoint_root
+
 
 def order_columns(value: str, keys, descending: bool) -> list:
     """Sort expressions: ``value`` with NULL last, then ``keys`` ascending with NULL last."""
@@ -56,13 +58,16 @@ def with_global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFram
     does not land in one task), numbered inside each partition, and shifted by
     the row counts of the partitions before them.  The offsets table has one
     row per partition and is broadcast.  ``order`` must be a total order (end
-    it with a unique key) for the ranks to be deterministic; both uses of
-    the sorted rows then read the same range shuffle.
+    it with a unique key) for the ranks to be deterministic.
     """
-    sorted_df = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.withColumns(
+    checkpoint_root(df.sparkSession)
+    tagged = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
+    # The ids depend on how the sort placed rows; they are written once to the
+    # shared checkpoint folder so the counts and the rows below agree even if
+    # an executor is lost and work is recomputed.
+    sorted_df = tagged.withColumns(
         {"_part": F.shiftright(F.col("_rid"), 33), "_local": F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1))}
-    ).drop("_rid")
+    ).drop("_rid").checkpoint(eager=True)
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: the unpartitioned window here is over partitions, not rows.
