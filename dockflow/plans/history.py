@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockflow.config import job_dir
 from dockflow.plans import sql
-from dockflow.operators import enrich, profile, stations, stats
+from dockflow.operators import enrich, profile, stations, stats, validation
 from dockflow.operators.ranking import top_k
 from dockflow.plans.inputs import load_history
 from dockflow.sources.rides import RIDE_COLUMNS, history_rides as type_history, read_table
@@ -38,9 +38,16 @@ def _history_where(spark: SparkSession, base_dir: str, column: str, value: str)
 
 
 def history_rides(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed history rides, one per ride id, published as a table partitioned by start month."""
-    out = os.path.join(job_dir(spark, "history_rides"), "rides")
-    return write_rides_by_month(load_history(spark, base_dir), out).select(*HISTORY_COLUMNS)
+    """Typed history rides, one per ride id, published as a table partitioned by start month.
+
+    Times that do not parse are NULL, not errors; how many rides have each
+    such fault is published next to the rides.
+    """
+    out = job_dir(spark, "history_rides")
+    rides = write_rides_by_month(load_history(spark, base_dir), os.path.join(out, "rides")).select(*HISTORY_COLUMNS)
+    faults = validation.ride_faults(rides, "history").where(F.col("fault").isin("bad_start_time", "bad_end_time"))
+    faults.write.mode("overwrite").parquet(os.path.join(out, "time_faults"))
+    return rides
 
 
 def history_profile(spark: SparkSession, base_dir: str) -> DataFrame:

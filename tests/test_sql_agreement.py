@@ -2,7 +2,7 @@
 
 import pytest
 
-from dockflow.plans import current, history
+from dockflow.plans import csv, current, history
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -39,6 +39,8 @@ CASES = {
     "station_ride_mix": (current.station_ride_mix, current.STATION_RIDE_MIX_SQL),
     "zone_ride_mix": (current.zone_ride_mix, current.ZONE_RIDE_MIX_SQL),
     "ride_validation": (current.ride_validation, current.RIDE_VALIDATION_SQL),
+    "csv_rides": (csv.csv_rides, csv.CSV_RIDES_SQL),
+    "csv_quarantine": (csv.csv_quarantine, csv.CSV_QUARANTINE_SQL),
 }
 
 
