@@ -49,3 +49,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def mark_complete(spark: SparkSession, folder: str) -> None:
     fs, p = _fs(spark, os.path.join(folder, MARKER))
     fs.create(p, True).close()
+
+
+def list_children(spark: SparkSession, folder: str) -> list:
+    """Names of the entries of ``folder``; empty if it does not exist."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]

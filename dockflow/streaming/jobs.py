@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.operators import profile, spatial
 from dockflow.sources.csv_load import load_csv_batch, read_ledger
+from dockflow.models.store import is_complete, list_children, mark_complete
 from dockflow.sources.ride_table import append_deliveries, read_latest
-from dockflow.sources.rides import type_current_deliveries
+from dockflow.sources.rides import latest_delivery, type_current_deliveries
 
 DELIVERY_SCHEMA = (
     "ride_id string, rideable_type string, started_at string, ended_at string, start_station_name string, "
@@ -93,29 +94,71 @@ def profile_snapshot(rides: DataFrame, polygons: DataFrame) -> DataFrame:
     return profile.station_profile(spatial.rides_with_zone(rides, zones), PROFILE_KEYS)
 
 
+def _touched_profiles(deliveries: DataFrame, batch: DataFrame, polygons: DataFrame) -> tuple:
+    """Profiles of the stations a batch touches, recomputed from their resolved rides.
+
+    Touched stations are those of the batch's rides and those where the same
+    rides were delivered before (a correction may move a ride).  Every
+    delivery of a ride seen at a touched station is resolved to its latest,
+    and only rides whose latest delivery is at a touched station count, so the
+    rows are exactly those a full rebuild would give for these stations.  The
+    shuffles carry only the touched stations' rides.
+    """
+    key = "start_station_id"
+    ids = batch.select("ride_id").distinct()
+    earlier = deliveries.join(ids, "ride_id", "left_semi").select(key)
+    touched = batch.select(key).unionByName(earlier).distinct()
+    at_touched = deliveries.join(touched, deliveries[key].eqNullSafe(touched[key]), "left_semi")
+    rides = deliveries.join(at_touched.select("ride_id").distinct(), "ride_id", "left_semi")
+    resolved = latest_delivery(rides).select(*CURRENT_COLUMNS)
+    resolved = resolved.join(touched, resolved[key].eqNullSafe(touched[key]), "left_semi")
+    return touched, profile_snapshot(resolved, polygons)
+
+
 def current_profile_stream(
     spark: SparkSession, landing_dir: str, polygons: DataFrame, out_dir: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Keep the current station profiles up to date as deliveries land.
 
-    Each micro-batch is merged into the ride table, and the profile is
-    rebuilt from the resolved rides and written as the snapshot of that batch,
-    so a correction moves its ride's contribution and a station's borough
-    follows its latest mean start point.  Readers take the newest snapshot.
+    Each micro-batch is appended to the ride table; the profiles of the
+    stations it touches are recomputed from their resolved rides and merged
+    into the previous snapshot, which is written as the snapshot of that
+    batch.  Untouched stations are carried over unchanged, so the work per
+    batch follows the batch, and a station's borough follows its latest mean
+    start point.  Readers take the newest complete snapshot.
     """
     table = os.path.join(out_dir, "rides")
     snapshots = os.path.join(out_dir, "profile")
-    state = {}
+    key = "start_station_id"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_deliveries(type_current_deliveries(batch), table, batch_id)
-        rides = read_latest(spark, table, CURRENT_COLUMNS)
+        typed = type_current_deliveries(batch)
+        append_deliveries(typed, table, batch_id)
+        deliveries = spark.read.parquet(table).drop("batch")
+        touched, fresh = _touched_profiles(deliveries, latest_delivery(typed), polygons)
+        previous = _latest_snapshot(spark, snapshots, before=batch_id)
+        if previous is not None:
+            kept = previous.join(touched, previous[key].eqNullSafe(touched[key]), "left_anti")
+            fresh = kept.unionByName(fresh)
         path = os.path.join(snapshots, f"batch={batch_id}")
-        profile_snapshot(rides, polygons).write.mode("overwrite").parquet(path)
-        state["last"] = path
+        fresh.write.mode("overwrite").parquet(path)
+        mark_complete(spark, path)
 
     _run(_read(spark, landing_dir, DELIVERY_SCHEMA, files_per_batch), handle, os.path.join(out_dir, "_checkpoint"), files_per_batch)
-    if "last" in state:
-        return spark.read.parquet(state["last"])
-    # Nothing new landed in this run: rebuild from the ride table as it stands.
-    return profile_snapshot(read_latest(spark, table, CURRENT_COLUMNS), polygons)
+    latest = _latest_snapshot(spark, snapshots)
+    if latest is None:
+        return profile_snapshot(spark.createDataFrame([], DELIVERY_SCHEMA).transform(type_current_deliveries), polygons)
+    return latest
+
+
+def _latest_snapshot(spark: SparkSession, snapshots: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete snapshot, optionally older than batch ``before``."""
+    ids = []
+    for name in list_children(spark, snapshots):
+        if name.startswith("batch=") and name[6:].isdigit():
+            b = int(name[6:])
+            if (before is None or b < before) and is_complete(spark, os.path.join(snapshots, name)):
+                ids.append(b)
+    if not ids:
+        return None
+    return spark.read.parquet(os.path.join(snapshots, f"batch={max(ids)}"))

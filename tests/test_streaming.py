@@ -43,8 +43,13 @@ def test_profile_stream_equals_batch(spark):
     polys = load_zones(spark, base)
     work = tempfile.mkdtemp(prefix="stream-test-")
     landing = os.path.join(work, "landing")
-    _land(raw, F.date_format("ingested_at", "yyyyMMdd"), landing)
-    streamed = jobs.current_profile_stream(spark, landing, polys, os.path.join(work, "job"), files_per_batch=10)
+    day = F.date_format("ingested_at", "yyyyMMdd")
+    cut = raw.agg(F.percentile_approx(F.unix_micros("ingested_at"), 0.5)).first()[0]
+    _land(raw.where(F.unix_micros("ingested_at") <= cut), day, landing)
+    jobs.current_profile_stream(spark, landing, polys, os.path.join(work, "job"), files_per_batch=6)
+    # The job stops here and starts again when the rest has landed.
+    _land(raw.where(F.unix_micros("ingested_at") > cut), day, landing)
+    streamed = jobs.current_profile_stream(spark, landing, polys, os.path.join(work, "job"), files_per_batch=6)
     rides = current_rides(raw)
     zones = spatial.station_zones(spatial.station_centroids(rides), polys)
     batch = profile.station_profile(spatial.rides_with_zone(rides, zones), ["start_station_id", "start_station_name", "boro_name"])
