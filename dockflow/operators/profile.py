@@ -81,3 +81,13 @@ def peak_hour_index(rides: DataFrame, key: str = "start_station_id") -> DataFram
         F.col("peak_hour").isNotNull(), F.array_position("_hours", F.col("peak_hour")).cast("int")
     )
     return agg.select(key, "peak_hour", index.alias("peak_index"))
+
+
+def hourly_rides(rides: DataFrame, key: str = "start_station_id") -> DataFrame:
+    """Rides per station and start hour of day; rides without a start time are left out.
+
+    The time-resolved demand of each station: at most 24 rows per station,
+    counted with a partial aggregate.
+    """
+    source = with_calendar(rides).where(F.col("hour").isNotNull())
+    return source.groupBy(key, "hour").agg(F.count(F.lit(1)).alias("rides"))

@@ -67,6 +67,11 @@ def peak_hour_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.peak_hour_index(load_history(spark, base_dir))
 
 
+def station_hourly_rides(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History rides per station and start hour of day."""
+    return profile.hourly_rides(load_history(spark, base_dir))
+
+
 def distance_zscore(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each station's mean ride distance as a z-score across stations."""
     return stats.zscore(history_profile(spark, base_dir)).select("start_station_id", "avg_distance", "z_score")
@@ -225,6 +230,10 @@ GROUP BY b.boro_name, grid.point, grid.x, b.n, b.bw
 
 HOURLY_DENSITY_SQL = _DENSITY_SQL
 
+STATION_HOURLY_RIDES_SQL = (
+    _H + "SELECT start_station_id, hour, CAST(count(*) AS BIGINT) AS rides FROM e WHERE hour IS NOT NULL GROUP BY ALL"
+)
+
 RIDE_DISTANCE_SQL = _H + "SELECT ride_id, distance FROM e"
 
 RIDE_CALENDAR_SQL = (

@@ -44,7 +44,7 @@ CURRENT_COLUMNS = [
 PROFILE_KEYS = ["start_station_id", "start_station_name", "boro_name"]
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, files_per_batch: int | None) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     err = query.exception()
@@ -70,7 +70,7 @@ def ride_delivery_stream(spark: SparkSession, landing_dir: str, out_dir: str, fi
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_deliveries(type_current_deliveries(batch), table, batch_id)
 
-    _run(_read(spark, landing_dir, DELIVERY_SCHEMA, files_per_batch), handle, os.path.join(out_dir, "_checkpoint"), files_per_batch)
+    _run(_read(spark, landing_dir, DELIVERY_SCHEMA, files_per_batch), handle, os.path.join(out_dir, "_checkpoint"))
     return read_latest(spark, table, CURRENT_COLUMNS)
 
 
@@ -84,7 +84,7 @@ def csv_file_stream(spark: SparkSession, landing_dir: str, out_dir: str, files_p
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_csv_batch(batch, out_dir, batch_id)
 
-    _run(_read(spark, landing_dir, CSV_LINE_SCHEMA, files_per_batch), handle, os.path.join(out_dir, "_checkpoint"), files_per_batch)
+    _run(_read(spark, landing_dir, CSV_LINE_SCHEMA, files_per_batch), handle, os.path.join(out_dir, "_checkpoint"))
     return read_ledger(spark, out_dir).drop("batch")
 
 
@@ -144,7 +144,7 @@ def current_profile_stream(
         fresh.write.mode("overwrite").parquet(path)
         mark_complete(spark, path)
 
-    _run(_read(spark, landing_dir, DELIVERY_SCHEMA, files_per_batch), handle, os.path.join(out_dir, "_checkpoint"), files_per_batch)
+    _run(_read(spark, landing_dir, DELIVERY_SCHEMA, files_per_batch), handle, os.path.join(out_dir, "_checkpoint"))
     latest = _latest_snapshot(spark, snapshots)
     if latest is None:
         return profile_snapshot(spark.createDataFrame([], DELIVERY_SCHEMA).transform(type_current_deliveries), polygons)

@@ -10,6 +10,7 @@ CASES = {
     "history_rides": (history.history_rides, history.HISTORY_RIDES_SQL),
     "history_station_profile": (history.history_station_profile, history.HISTORY_STATION_PROFILE_SQL),
     "peak_hour_index": (history.peak_hour_index, history.PEAK_HOUR_INDEX_SQL),
+    "station_hourly_rides": (history.station_hourly_rides, history.STATION_HOURLY_RIDES_SQL),
     "distance_zscore": (history.distance_zscore, history.DISTANCE_ZSCORE_SQL),
     "drop_outliers": (history.drop_outliers, history.DROP_OUTLIERS_SQL),
     "mean_distance_by_station": (history.mean_distance_by_station, history.MEAN_DISTANCE_BY_STATION_SQL),
