@@ -40,3 +40,24 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of a Parquet table named ``name`` inside ``base_dir``."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def recommended_settings(shuffle_partitions: int = 2000, partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Session settings the jobs are designed for.
+
+    Adaptive execution re-plans joins from measured sizes, splits a skewed
+    join partition (one station can start a third of all rides) and merges
+    small shuffle partitions; ``shuffle_partitions`` is the starting count
+    it merges down from, sized for the largest shuffle (rides by ride id),
+    and ``partition_bytes`` the target size of scan and shuffle partitions.
+    Times are wall-clock values read as UTC.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }

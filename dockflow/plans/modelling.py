@@ -71,18 +71,19 @@ def demand_model_baseline_fit(spark: SparkSession, base_dir: str, seed: int = 12
     return _report_frame(spark, rows)
 
 
-def fit_clustered_model(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 123):
+def fit_clustered_model(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 123, reuse: bool = True):
     """The modelling job: drop outliers, cluster, refit with ``cluster`` as a feature.
 
     Writes the cleaned, clustered profile, the cluster model, the demand
     model and its report to the model folder of these inputs and settings;
-    when that folder is already complete the saved models are used.  Returns
+    when that folder is already complete (and ``reuse`` is set) the saved
+    models are used.  Returns
     the demand model and its report rows.
     """
     settings = {"k": k, "seed": seed, "rounds": demand.ROUNDS, "depth": demand.MAX_DEPTH, "step": demand.STEP_SIZE}
     out = store.model_dir(spark, "clustered-demand", base_dir, ["ride_history"], settings)
     report_path = os.path.join(out, "report")
-    if store.is_complete(spark, out):
+    if reuse and store.is_complete(spark, out):
         return PipelineModel.load(os.path.join(out, "demand_model")), spark.read.parquet(report_path).collect()
     prof = history_profile(spark, base_dir).persist()
     try:
@@ -102,9 +103,9 @@ def fit_clustered_model(spark: SparkSession, base_dir: str, k: int = 5, seed: in
     return model, rows
 
 
-def demand_model_clustered_fit(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 123) -> DataFrame:
+def demand_model_clustered_fit(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 123, reuse: bool = True) -> DataFrame:
     """Report of the clustered demand model: split sizes, test error and the mean baseline."""
-    _, rows = fit_clustered_model(spark, base_dir, k, seed)
+    _, rows = fit_clustered_model(spark, base_dir, k, seed, reuse)
     return _report_frame(spark, rows)
 
 
