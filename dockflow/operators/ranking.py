@@ -74,3 +74,45 @@ def with_global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFram
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
     ranked = sorted_df.join(F.broadcast(offsets), "_part")
     return ranked.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("long")).drop("_part", "_local", "_offset")
+
+
+def with_running_sums(df: DataFrame, group, order: list, sums: dict) -> DataFrame:
+    """Add inclusive running sums of ``sums`` (name -> column) within each ``group`` in ``order``.
+
+    A window partitioned by the group would put a whole group into one task,
+    however large it is.  Instead the rows are range-sorted by group and
+    order (a large group spans several partitions), summed inside each
+    partition, and shifted by the totals of the same group in the partitions
+    before them: a table of at most one row per partition and group.  As in
+    ``with_global_rank`` the sorted rows are written to the checkpoint folder
+    once, so partition totals and rows agree after a lost executor.  ``order``
+    must be a total order within a group for the sums to be deterministic.
+    """
+    checkpoint_root(df.sparkSession)
+    group = list(group)
+    values = {f"_v{i}": c for i, c in enumerate(sums.values())}
+    staged = df.withColumns(values)
+    tagged = staged.orderBy(*[F.col(g).asc_nulls_last() for g in group], *order).withColumn(
+        "_rid", F.monotonically_increasing_id()
+    )
+    sorted_df = tagged.withColumns(
+        {"_part": F.shiftright(F.col("_rid"), 33), "_local": F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1))}
+    ).drop("_rid").checkpoint(eager=True)
+    inside = Window.partitionBy("_part", *group).orderBy("_local").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = sorted_df.withColumns({f"_l{v}": F.sum(v).over(inside) for v in values})
+    totals = sorted_df.groupBy("_part", *group).agg(*[F.sum(v).alias(f"_t{v}") for v in values])
+    # Per group, one row per partition it spans: bounded by the partition count.
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col("_part").alias("_opart"),
+        *[F.col(g).alias(f"_og{i}") for i, g in enumerate(group)],
+        *[F.coalesce(F.sum(f"_t{v}").over(before), F.lit(0)).alias(f"_o{v}") for v in values],
+    )
+    cond = local["_part"] == offsets["_opart"]
+    for i, g in enumerate(group):
+        cond = cond & local[g].eqNullSafe(offsets[f"_og{i}"])
+    joined = local.join(offsets, cond)
+    out = joined.withColumns({name: F.col(f"_o{v}") + F.col(f"_l{v}") for name, v in zip(sums, values)})
+    helper = ["_part", "_local", "_opart"] + [f"_og{i}" for i in range(len(group))]
+    helper += [h for v in values for h in (v, f"_l{v}", f"_o{v}")]
+    return out.drop(*helper)

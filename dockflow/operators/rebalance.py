@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.operators.ranking import top_k
+from dockflow.operators.ranking import top_k, with_running_sums
 
 STATION_KEYS = ["start_station_id", "start_station_name", "boro_name"]
 
@@ -66,6 +66,68 @@ def rebalancing_plan(scored: DataFrame, keys=STATION_KEYS) -> DataFrame:
     )
 
 
+# Shares smaller than this fraction of the stretch ends are rounding noise of
+# the running sums, not bikes.
+SHARE_TOLERANCE = 1e-9
+
+
+def _side_name(key: str, side: str) -> str:
+    return f"{side}_{key.removeprefix('start_')}"
+
+
+def rebalancing_transfers(scored: DataFrame, keys=STATION_KEYS) -> DataFrame:
+    """Which donor sends how many bikes to which receiver, inside each cluster.
+
+    Per cluster, donors (predicted below the cluster mean) and receivers
+    (above it) are each laid end to end on a line of bikes, largest amount
+    first, ties by the station keys.  A donor sends a receiver the length
+    their two stretches share.  Largest donors so serve largest receivers,
+    each donor's transfers add up to its surplus and each receiver's to its
+    deficit, and a cluster has at most donors + receivers - 1 transfers.
+
+    No pair comes from a join on the cluster alone, which would set every
+    donor against every receiver of a cluster.  Stretch ends are running sums
+    (``with_running_sums``, distributed even for a cluster holding most
+    stations).  Two stretches share a length exactly when the later start of
+    the two lies inside the other one, so it suffices to find, at every
+    start on either side, the stretch of the other side it falls in: running
+    counts of donor and receiver starts, taken over both sides' starts in one
+    order, give those two indexes.  Each distinct index pair is then joined
+    back to its donor and its receiver on (cluster, index).
+    """
+    plan = rebalancing_plan(scored, keys)
+    order = [F.col("amount").desc()] + [F.col(k).asc_nulls_last() for k in keys]
+    lined = with_running_sums(plan, ["cluster", "side"], order, {"_end": F.col("amount"), "_idx": F.lit(1)})
+    lined = lined.withColumn("_start", F.col("_end") - F.col("amount"))
+    donor = (F.col("side") == F.lit("surplus")).cast("long")
+    starts = lined.select("cluster", F.col("_start").alias("_pos"), donor.alias("_d"), (1 - donor).alias("_r"), "_idx")
+    # At one position, donor starts come first: a receiver starting there
+    # falls in the donor starting there, not in the one that just ended.
+    counted = with_running_sums(
+        starts, ["cluster"], [F.col("_pos").asc(), F.col("_d").desc(), F.col("_idx").asc()],
+        {"_di": F.col("_d"), "_ri": F.col("_r")},
+    )
+    pairs = counted.where((F.col("_di") >= 1) & (F.col("_ri") >= 1)).select("cluster", "_di", "_ri").distinct()
+
+    def side(name: str, label: str, index: str) -> DataFrame:
+        rows = lined.where(F.col("side") == F.lit(name))
+        return rows.select(
+            "cluster",
+            F.col("_idx").alias(index),
+            *[F.col(k).alias(_side_name(k, label)) for k in keys],
+            F.col("_start").alias(f"_{label}_s"),
+            F.col("_end").alias(f"_{label}_e"),
+        )
+
+    j = pairs.join(side("surplus", "from", "_di"), ["cluster", "_di"]).join(side("deficit", "to", "_ri"), ["cluster", "_ri"])
+    hi = F.greatest(F.abs(F.col("_from_e")), F.abs(F.col("_to_e")), F.lit(1.0))
+    share = F.least("_from_e", "_to_e") - F.greatest("_from_s", "_to_s")
+    out = j.withColumn("bikes", share).where(F.col("bikes") > hi * F.lit(SHARE_TOLERANCE))
+    return out.select(
+        "cluster", *[_side_name(k, "from") for k in keys], *[_side_name(k, "to") for k in keys], "bikes"
+    )
+
+
 def imbalance_by_zone(surplus: DataFrame, deficit: DataFrame, group: str = "boro_name") -> DataFrame:
     """Surplus and deficit rows counted per borough; NULL is a group, either count may be 0."""
     both = surplus.select(group, F.lit(1).alias("_s"), F.lit(0).alias("_d")).unionByName(

@@ -21,7 +21,7 @@ def _write(df: DataFrame, path: str, written: dict | None = None) -> DataFrame:
 
 
 def publish_rebalancing(scored: DataFrame, out: str, k: int = 5, written: dict | None = None) -> DataFrame:
-    """Write the surplus and deficit tables, counts per borough and each side's top k.
+    """Write the surplus and deficit tables, counts per borough, each side's top k and the transfers.
 
     Returns the combined plan (one row per station off its cluster mean).
     """
@@ -31,7 +31,9 @@ def publish_rebalancing(scored: DataFrame, out: str, k: int = 5, written: dict |
     _write(rebalance.imbalance_by_zone(surplus, deficit), os.path.join(out, "imbalance_by_zone"), written)
     _write(rebalance.lowest_demand(surplus, k), os.path.join(out, "lowest_demand"), written)
     _write(rebalance.highest_demand(deficit, k), os.path.join(out, "highest_demand"), written)
-    return _write(rebalance.rebalancing_plan(scored), os.path.join(out, "plan"), written)
+    plan = _write(rebalance.rebalancing_plan(scored), os.path.join(out, "plan"), written)
+    _write(rebalance.rebalancing_transfers(scored), os.path.join(out, "transfers"), written)
+    return plan
 
 
 def publish_revenue(
@@ -57,6 +59,13 @@ def rebalancing_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_rebalancing(scored, os.path.join(out, "rebalancing"))
 
 
+def rebalancing_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bikes each donor station sends to each receiver of its cluster, from model-scored demand."""
+    out = job_dir(spark, "rebalancing_transfers")
+    scored = scored_current_stations(spark, base_dir, os.path.join(out, "scoring"))
+    return _write(rebalance.rebalancing_transfers(scored), os.path.join(out, "transfers"))
+
+
 def revenue_projection(spark: SparkSession, base_dir: str, months: int = 12) -> DataFrame:
     """Projected revenue per scored station from predicted demand and mean ride price."""
     out = job_dir(spark, "revenue_projection")
