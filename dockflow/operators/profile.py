@@ -83,11 +83,14 @@ def peak_hour_index(rides: DataFrame, key: str = "start_station_id") -> DataFram
     return agg.select(key, "peak_hour", index.alias("peak_index"))
 
 
-def hourly_rides(rides: DataFrame, key: str = "start_station_id") -> DataFrame:
-    """Rides per station and start hour of day; rides without a start time are left out.
+def hourly_rides(rides: DataFrame, keys="start_station_id") -> DataFrame:
+    """Rides per station (``keys``: a column or a list) and start hour of day.
 
-    The time-resolved demand of each station: at most 24 rows per station,
-    counted with a partial aggregate.
+    Rides without a start time are left out.  The time-resolved demand of
+    each station: at most 24 rows per station, counted with a partial
+    aggregate, so a station with a third of all rides sends one partial
+    count per hour and map task through the shuffle.
     """
+    keys = [keys] if isinstance(keys, str) else list(keys)
     source = with_calendar(rides).where(F.col("hour").isNotNull())
-    return source.groupBy(key, "hour").agg(F.count(F.lit(1)).alias("rides"))
+    return source.groupBy(*keys, "hour").agg(F.count(F.lit(1)).alias("rides"))

@@ -73,6 +73,20 @@ def current_station_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def station_hour_demand_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current rides per station and start hour of day, with the station's borough.
+
+    The demand of each station by time of day, next to its one count per
+    month in the profile.  Rides are counted per (station id, name, hour)
+    first; the borough, one per station id, is joined onto those at most 24
+    rows per station instead of onto every ride.
+    """
+    current = load_current(spark, base_dir)
+    hourly = profile.hourly_rides(current, ["start_station_id", "start_station_name"])
+    zoned = spatial.rides_with_zone(hourly, current_station_zones(spark, base_dir, current))
+    return zoned.select(*PROFILE_KEYS, "hour", "rides")
+
+
 def named_stations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current profiles without a blank or missing station name."""
     return stations.named(current_profile(spark, base_dir)).select(*PROFILE_KEYS, "total_rides")
@@ -156,6 +170,12 @@ CURRENT_RIDES_WITH_ZONE_SQL = (
 
 CURRENT_STATION_PROFILE_SQL = sql.CURRENT_PROFILE
 
+STATION_HOUR_DEMAND_CURRENT_SQL = (
+    f"WITH cz AS ({sql.CURRENT_WITH_ZONE}), e AS ({sql.ENRICH.format(src='cz')}) "
+    "SELECT start_station_id, start_station_name, boro_name, hour, CAST(count(*) AS BIGINT) AS rides "
+    "FROM e WHERE hour IS NOT NULL GROUP BY ALL"
+)
+
 NAMED_STATIONS_SQL = f"""
 SELECT start_station_id, start_station_name, boro_name, total_rides FROM ({sql.CURRENT_PROFILE})
 WHERE start_station_name IS NOT NULL AND start_station_name <> ''
