@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockflow.config import job_dir
 from dockflow.plans import sql
 from dockflow.sources.csv_lines import csv_quarantine as quarantine_lines
-from dockflow.sources.csv_load import load_csv_batch, read_loaded_rides
+from dockflow.sources.csv_load import load_csv_batch, read_latest_rides, read_loaded_rides
 from dockflow.sources.rides import read_table
 
 
@@ -22,6 +22,13 @@ def csv_rides(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_loaded_rides(spark, out)
 
 
+def csv_rides_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed CSV rides as one row per ride id across all files, the latest landed file winning."""
+    out = job_dir(spark, "csv_rides_dedup")
+    load_csv_batch(read_table(spark, base_dir, "ride_csv_lines"), out, "initial")
+    return read_latest_rides(spark, out)
+
+
 def csv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw CSV lines that cannot be read, with the first reason that applies."""
     return quarantine_lines(read_table(spark, base_dir, "ride_csv_lines"))
@@ -88,3 +95,15 @@ CSV_FILE_STREAM_SQL = (
 FROM (SELECT file_name, min(landed_at) AS landed_at FROM ride_csv_lines GROUP BY file_name) l
 LEFT JOIN p ON l.file_name = p.file_name GROUP BY l.file_name, l.landed_at"""
 )
+
+CSV_RIDES_DEDUP_SQL = f"""
+WITH r AS ({CSV_RIDES_SQL}),
+f AS (SELECT file_name, min(landed_at) AS landed_at FROM ride_csv_lines GROUP BY file_name),
+j AS (SELECT r.*, f.landed_at FROM r LEFT JOIN f USING (file_name)),
+n AS (SELECT *, row_number() OVER (
+        PARTITION BY ride_id, CASE WHEN ride_id IS NULL THEN file_name END, CASE WHEN ride_id IS NULL THEN line_number END
+        ORDER BY landed_at DESC NULLS LAST, file_name DESC, line_number DESC) AS rn FROM j)
+SELECT ride_id, file_name, line_number, month, rideable_type, started_at, ended_at, start_station_id, start_station_name,
+       start_lat, start_lng, end_lat, end_lng, member_casual, boro_name, landed_at
+FROM n WHERE rn = 1
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.sources.csv_lines import RIDE_OUTPUT, csv_quarantine, csv_rides, parse_csv_lines
+from dockflow.sources.rides import latest_delivery
 
 RIDES_SCHEMA = (
     "file_name string, line_number int, ride_id string, rideable_type string, started_at timestamp, "
@@ -45,6 +46,27 @@ def read_loaded_rides(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(RIDES_SCHEMA).parquet(os.path.join(out_dir, "rides")).select(*RIDE_OUTPUT)
 
 
+def read_latest_rides(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed ride table as one row per ride id, the latest landed file winning.
+
+    A ride exported again in a later file (a re-issued month, a corrected
+    export) replaces the earlier copy.  Files landed at the same time are
+    ordered by name, and a ride repeated inside one file by line number, the
+    later winning.  Rides without an id are not copies of one another and
+    are all kept.  The files' landing times come from the ledger (one row
+    per file) and the latest copy is one partial aggregate keyed by ride id.
+    """
+    rides = read_loaded_rides(spark, out_dir)
+    landed = read_ledger(spark, out_dir).groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    j = rides.join(landed, "file_name", "left")
+    no_id = F.when(F.col("ride_id").isNull(), F.struct("file_name", "line_number"))
+    keyed = j.withColumns(
+        {"_key": F.struct(F.col("ride_id"), no_id.alias("_line")), "_order": F.struct("landed_at", "file_name", "line_number")}
+    )
+    latest = latest_delivery(keyed.drop("ride_id"), "_key", "_order")
+    return latest.select(F.col("_key.ride_id").alias("ride_id"), *[c for c in RIDE_OUTPUT if c != "ride_id"], "landed_at")
+
+
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """All rejected lines of every loaded file."""
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(os.path.join(out_dir, "quarantine")).drop("batch")

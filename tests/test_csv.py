@@ -57,3 +57,32 @@ def test_quarantine_reasons(spark):
     q = {(r["file_name"], r["line_number"]): r["reason"] for r in csv_quarantine(lines(spark)).collect()}
     f = "tripdata/202301/a.csv"
     assert q == {(f, 3): "field_count", (f, 4): "blank", (f, 5): "blank", (f, 6): "header", (f, 7): "bad_number"}
+
+
+def test_latest_landed_copy_per_ride(spark, tmp_path):
+    from dockflow.sources.csv_load import load_csv_batch, read_latest_rides
+
+    # Invented exports: ride R1 re-issued in a later file, R2 repeated in one
+    # file, R3 in two files landed at the same time, and two rides without an id.
+    early, late = datetime(2024, 11, 1), datetime(2024, 11, 2)
+    files = {
+        ("tripdata/202301/old.csv", early): [HIST, "R1,classic_bike,1/5/2023 7:05,1/5/2023 7:15,Old St,1.0,40.7,-73.9,40.71,-73.91,member,Queens",
+                                             "R2,classic_bike,1/5/2023 7:05,1/5/2023 7:15,First,1.0,40.7,-73.9,40.71,-73.91,member,Queens",
+                                             "R2,classic_bike,1/5/2023 7:05,1/5/2023 7:15,Second,1.0,40.7,-73.9,40.71,-73.91,member,Queens",
+                                             "NA,classic_bike,1/5/2023 7:05,1/5/2023 7:15,No Id A,1.0,40.7,-73.9,40.71,-73.91,member,Queens",
+                                             "R3,classic_bike,1/5/2023 7:05,1/5/2023 7:15,Old Copy,1.0,40.7,-73.9,40.71,-73.91,member,Queens"],
+        ("tripdata/202301/new.csv", late): [HIST, "R1,classic_bike,1/5/2023 7:05,1/5/2023 7:20,New St,1.0,40.7,-73.9,40.71,-73.91,member,Queens",
+                                            "NA,classic_bike,1/5/2023 7:05,1/5/2023 7:15,No Id B,1.0,40.7,-73.9,40.71,-73.91,member,Queens"],
+        ("tripdata/202301/pal.csv", early): [HIST, "R3,classic_bike,1/5/2023 7:05,1/5/2023 7:15,Pal Copy,1.0,40.7,-73.9,40.71,-73.91,member,Queens"],
+    }
+    rows = [(f, i + 1, text, t) for (f, t), ls in files.items() for i, text in enumerate(ls)]
+    df = spark.createDataFrame(rows, "file_name string, line_number int, line string, landed_at timestamp")
+    out = str(tmp_path / "load")
+    load_csv_batch(df, out, "one")
+    got = read_latest_rides(spark, out).collect()
+    assert len(got) == 5
+    by_id = {r["ride_id"]: r for r in got if r["ride_id"] is not None}
+    assert by_id["R1"]["start_station_name"] == "New St" and by_id["R1"]["landed_at"] == late
+    assert by_id["R2"]["start_station_name"] == "Second"
+    assert by_id["R3"]["start_station_name"] == "Pal Copy"
+    assert sorted(r["start_station_name"] for r in got if r["ride_id"] is None) == ["No Id A", "No Id B"]
