@@ -31,6 +31,7 @@ CASES = {
     "station_zones": (current.station_zones, current.STATION_ZONES_SQL),
     "current_rides_with_zone": (current.current_rides_with_zone, current.CURRENT_RIDES_WITH_ZONE_SQL),
     "current_station_profile": (current.current_station_profile, current.CURRENT_STATION_PROFILE_SQL),
+    "station_hour_demand_current": (current.station_hour_demand_current, current.STATION_HOUR_DEMAND_CURRENT_SQL),
     "named_stations": (current.named_stations, current.NAMED_STATIONS_SQL),
     "station_labels": (current.station_labels, current.STATION_LABELS_SQL),
     "ride_duration": (current.ride_duration, current.RIDE_DURATION_SQL),
@@ -42,6 +43,7 @@ CASES = {
     "ride_validation": (current.ride_validation, current.RIDE_VALIDATION_SQL),
     "csv_rides": (csv.csv_rides, csv.CSV_RIDES_SQL),
     "csv_quarantine": (csv.csv_quarantine, csv.CSV_QUARANTINE_SQL),
+    "csv_rides_dedup": (csv.csv_rides_dedup, csv.CSV_RIDES_DEDUP_SQL),
 }
 
 
