@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
@@ -42,7 +43,31 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def recommended_settings(shuffle_partitions: int = 2000, partition_bytes: int = 256 * 1024 * 1024) -> dict:
+def input_bytes(spark: SparkSession, paths) -> int:
+    """Total size in bytes of the files below ``paths``, from file system metadata only."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in [paths] if isinstance(paths, str) else paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        total += p.getFileSystem(conf).getContentSummary(p).getLength()
+    return int(total)
+
+
+def shuffle_partitions_for(data_bytes: int, partition_bytes: int = 256 * 1024 * 1024, minimum: int = 200) -> int:
+    """Starting shuffle partition count for a shuffle of about ``data_bytes``.
+
+    Adaptive execution merges small partitions but never splits a large one
+    (except on the join side it finds skewed), so the starting count must be
+    high enough that the largest shuffle, rides by ride id, is cut into
+    pieces of about ``partition_bytes``: 100 TB at 256 MB is 409,600.
+    """
+    return max(minimum, math.ceil(data_bytes / partition_bytes))
+
+
+def recommended_settings(
+    shuffle_partitions: int = 2000, partition_bytes: int = 256 * 1024 * 1024, data_bytes: int | None = None
+) -> dict:
     """Session settings the jobs are designed for.
 
     Adaptive execution re-plans joins from measured sizes, splits a skewed
@@ -50,8 +75,12 @@ def recommended_settings(shuffle_partitions: int = 2000, partition_bytes: int =
     small shuffle partitions; ``shuffle_partitions`` is the starting count
     it merges down from, sized for the largest shuffle (rides by ride id),
     and ``partition_bytes`` the target size of scan and shuffle partitions.
+    Given ``data_bytes``, the size of the ride tables (see ``input_bytes``),
+    the starting count is derived from it instead (``shuffle_partitions_for``).
     Times are wall-clock values read as UTC.
     """
+    if data_bytes is not None:
+        shuffle_partitions = shuffle_partitions_for(data_bytes, partition_bytes)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -108,3 +108,16 @@ def test_text_columns(spark):
     assert got[1]["w"] == "Averyveryverylongword\nx y"
     assert got[2]["w"] == "a b"
     assert [r["d"] for r in got] == ["$1,234.50", "-$3.20", "$0.00", "$0.00", "$1,234,567.89", None]
+
+
+def test_shuffle_partitions_follow_data_size(spark, tmp_path):
+    from dockflow.config import input_bytes, recommended_settings, shuffle_partitions_for
+
+    assert shuffle_partitions_for(100 * 1024**4) == 409_600
+    assert shuffle_partitions_for(10) == 200
+    settings = recommended_settings(data_bytes=10 * 1024**4)
+    assert settings["spark.sql.shuffle.partitions"] == "40960"
+    (tmp_path / "a").write_bytes(b"x" * 1000)
+    (tmp_path / "b").mkdir()
+    (tmp_path / "b" / "c").write_bytes(b"y" * 24)
+    assert input_bytes(spark, str(tmp_path)) == 1024
