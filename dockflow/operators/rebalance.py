@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.functions.geo import NEIGHBOUR_EARTH_RADIUS_M, haversine_m
 from dockflow.operators.ranking import top_k, with_running_sums
 
 STATION_KEYS = ["start_station_id", "start_station_name", "boro_name"]
@@ -47,11 +48,13 @@ def deficit_stations(scored: DataFrame, means: DataFrame | None = None, keys=STA
     )
 
 
-def rebalancing_plan(scored: DataFrame, keys=STATION_KEYS) -> DataFrame:
+def rebalancing_plan(scored: DataFrame, keys=STATION_KEYS, carry=()) -> DataFrame:
     """Donors and receivers in one table: ``side`` and ``amount`` against the cluster mean.
 
     Rows exactly at the mean are in neither side.  Donors are not paired with
-    receivers; per cluster the two sides' amounts sum to the same total.
+    receivers here (``rebalancing_transfers`` pairs them); per cluster the two
+    sides' amounts sum to the same total.  ``carry`` names further columns of
+    ``scored`` to keep.
     """
     means = cluster_demand(scored)
     j = _with_cluster_avg(scored, means).where(F.col("predicted_demand") != F.col("cluster_avg"))
@@ -63,6 +66,7 @@ def rebalancing_plan(scored: DataFrame, keys=STATION_KEYS) -> DataFrame:
         "cluster_avg",
         side.alias("side"),
         F.abs(F.col("predicted_demand") - F.col("cluster_avg")).alias("amount"),
+        *carry,
     )
 
 
@@ -75,7 +79,7 @@ def _side_name(key: str, side: str) -> str:
     return f"{side}_{key.removeprefix('start_')}"
 
 
-def rebalancing_transfers(scored: DataFrame, keys=STATION_KEYS) -> DataFrame:
+def rebalancing_transfers(scored: DataFrame, keys=STATION_KEYS, lat: str = "start_lat", lng: str = "start_lng") -> DataFrame:
     """Which donor sends how many bikes to which receiver, inside each cluster.
 
     Per cluster, donors (predicted below the cluster mean) and receivers
@@ -94,8 +98,14 @@ def rebalancing_transfers(scored: DataFrame, keys=STATION_KEYS) -> DataFrame:
     counts of donor and receiver starts, taken over both sides' starts in one
     order, give those two indexes.  Each distinct index pair is then joined
     back to its donor and its receiver on (cluster, index).
+
+    When the scored rows carry a mean start point (``lat``, ``lng``), each
+    transfer also gets ``distance_m``, the great-circle distance the bikes
+    travel from donor to receiver.
     """
-    plan = rebalancing_plan(scored, keys)
+    points = [c for c in (lat, lng) if c in scored.columns]
+    points = points if len(points) == 2 else []
+    plan = rebalancing_plan(scored, keys, points)
     order = [F.col("amount").desc()] + [F.col(k).asc_nulls_last() for k in keys]
     lined = with_running_sums(plan, ["cluster", "side"], order, {"_end": F.col("amount"), "_idx": F.lit(1)})
     lined = lined.withColumn("_start", F.col("_end") - F.col("amount"))
@@ -115,6 +125,7 @@ def rebalancing_transfers(scored: DataFrame, keys=STATION_KEYS) -> DataFrame:
             "cluster",
             F.col("_idx").alias(index),
             *[F.col(k).alias(_side_name(k, label)) for k in keys],
+            *[F.col(c).alias(f"_{label}_{c}") for c in points],
             F.col("_start").alias(f"_{label}_s"),
             F.col("_end").alias(f"_{label}_e"),
         )
@@ -123,8 +134,13 @@ def rebalancing_transfers(scored: DataFrame, keys=STATION_KEYS) -> DataFrame:
     hi = F.greatest(F.abs(F.col("_from_e")), F.abs(F.col("_to_e")), F.lit(1.0))
     share = F.least("_from_e", "_to_e") - F.greatest("_from_s", "_to_s")
     out = j.withColumn("bikes", share).where(F.col("bikes") > hi * F.lit(SHARE_TOLERANCE))
+    extra = []
+    if points:
+        extra = [
+            haversine_m(f"_from_{lat}", f"_from_{lng}", f"_to_{lat}", f"_to_{lng}", NEIGHBOUR_EARTH_RADIUS_M).alias("distance_m")
+        ]
     return out.select(
-        "cluster", *[_side_name(k, "from") for k in keys], *[_side_name(k, "to") for k in keys], "bikes"
+        "cluster", *[_side_name(k, "from") for k in keys], *[_side_name(k, "to") for k in keys], "bikes", *extra
     )
 
 

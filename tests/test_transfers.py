@@ -111,3 +111,17 @@ def test_running_sums_match_cumulative_sums(spark):
         totals[g][0] += v
         totals[g][1] += 1
         assert got[(g, i)] == tuple(totals[g])
+
+
+def test_transfers_carry_distance_between_mean_points(spark):
+    from dockflow.functions.geo import NEIGHBOUR_EARTH_RADIUS_M
+
+    # Invented stations on one meridian, 0.01 degree of latitude apart.
+    rows = [("a", "A", "X", 1.0, 1, 40.70, -73.95), ("b", "B", "X", 3.0, 1, 40.71, -73.95), ("c", "C", "X", 2.0, 1, None, -73.95)]
+    df = spark.createDataFrame(rows, SCORED_SCHEMA + ", start_lat double, start_lng double")
+    got = rebalance.rebalancing_transfers(df).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r["from_station_id"], r["to_station_id"], r["bikes"]) == ("a", "b", 1.0)
+    assert math.isclose(r["distance_m"], math.radians(0.01) * NEIGHBOUR_EARTH_RADIUS_M, rel_tol=1e-9)
+    assert "distance_m" not in rebalance.rebalancing_transfers(df.drop("start_lat")).columns
