@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.config import job_dir
-from dockflow.operators import rebalance, revenue
+from dockflow.operators import enrich, profile, rebalance, revenue, spatial, stations, stats
 from dockflow.plans import history
-from dockflow.plans.current import ride_costs
-from dockflow.plans.modelling import scored_current_stations
+from dockflow.plans.current import ride_costs, station_hour_demand_current
+from dockflow.plans.inputs import load_current
+from dockflow.plans.modelling import demand_model_clustered_fit, scored_current_stations
 
 
 def _write(df: DataFrame, path: str, written: dict | None = None) -> DataFrame:
@@ -20,6 +21,38 @@ def _write(df: DataFrame, path: str, written: dict | None = None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def publish_exploration(rides: DataFrame, out: str, k: int = 5, written: dict | None = None) -> DataFrame:
+    """Write the exploration tables of typed history rides; return the station profile.
+
+    Profiles, station counts, mean distances, the longest-ride stations, the
+    start-hour density per borough and rides per station and hour.  Every
+    table is one aggregation over the rides (the longest-ride names join the
+    k top stations back); none passes rides through the driver.
+    """
+    prof = _write(profile.station_profile(rides), os.path.join(out, "history_station_profile"), written)
+    _write(stations.distinct_station_count(rides), os.path.join(out, "distinct_station_count"), written)
+    _write(stations.stations_per_group(rides, "boro_name"), os.path.join(out, "stations_per_borough"), written)
+    _write(
+        stations.mean_distance(rides, "boro_name", with_rides=True).select("boro_name", "rides", "avg_distance"),
+        os.path.join(out, "mean_distance_by_borough"),
+        written,
+    )
+    top = stations.top_distance(stations.mean_distance(rides, "start_station_id"), k)
+    _write(stations.longest_ride_stations(rides, top), os.path.join(out, "longest_ride_stations"), written)
+    density = stats.kernel_density(enrich.with_calendar(rides), "hour", "boro_name", 512, "exact", x_name="hour")
+    _write(density, os.path.join(out, "hourly_density"), written)
+    _write(profile.hourly_rides(rides), os.path.join(out, "station_hourly_rides"), written)
+    return prof
+
+
+def publish_hotspots(deficit: DataFrame, centroids: DataFrame, out: str, k: int = 5, written: dict | None = None) -> DataFrame:
+    """Write the mean points of the k highest-demand receivers and their neighbour counts."""
+    points = _write(
+        rebalance.hotspot_locations(rebalance.highest_demand(deficit, k), centroids), os.path.join(out, "hotspot_locations"), written
+    )
+    return _write(spatial.neighbour_density(points), os.path.join(out, "hotspot_density"), written)
+
+
 def publish_rebalancing(scored: DataFrame, out: str, k: int = 5, written: dict | None = None) -> DataFrame:
     """Write the surplus and deficit tables, counts per borough, each side's top k and the transfers.
 
@@ -74,7 +107,7 @@ def revenue_projection(spark: SparkSession, base_dir: str, months: int = 12) ->
 
 
 def full_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole analysis in order: type rides, model, score, rebalance, price and report.
+    """The whole analysis in order: type rides, explore, model, score, rebalance, hotspots, price and report.
 
     Every table is published below one job folder.  The result lists each
     published table with its row count.
@@ -83,11 +116,17 @@ def full_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     out = job_dir(spark, "full_report_run")
     written = {}
     rides_path = os.path.join(out, "history_rides")
-    history.write_rides_by_month(history.load_history(spark, base_dir), rides_path)
+    rides = history.write_rides_by_month(history.load_history(spark, base_dir), rides_path).drop("start_month")
     written["history_rides"] = rides_path
+    publish_exploration(rides, os.path.join(out, "exploration"), written=written)
+    _write(demand_model_clustered_fit(spark, base_dir), os.path.join(out, "model", "model_report"), written)
     scored = scored_current_stations(spark, base_dir, os.path.join(out, "scoring"))
     written["scored"] = os.path.join(out, "scoring", "scored")
+    _write(station_hour_demand_current(spark, base_dir), os.path.join(out, "current", "station_hour_demand_current"), written)
     publish_rebalancing(scored, os.path.join(out, "rebalancing"), written=written)
+    deficit = spark.read.parquet(written["deficit"])
+    centroids = spatial.station_centroids(load_current(spark, base_dir))
+    publish_hotspots(deficit, centroids, os.path.join(out, "hotspots"), written=written)
     publish_revenue(scored, ride_costs(spark, base_dir), os.path.join(out, "revenue"), written=written)
     rows = [(name, spark.read.parquet(path).count()) for name, path in written.items()]
     return spark.createDataFrame(rows, "table string, rows bigint")
