@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockflow.config import job_dir
 from dockflow.operators import enrich, profile, rebalance, revenue, spatial, stations, stats
@@ -53,9 +54,30 @@ def publish_hotspots(deficit: DataFrame, centroids: DataFrame, out: str, k: int
     return _write(spatial.neighbour_density(points), os.path.join(out, "hotspot_density"), written)
 
 
-def publish_rebalancing(scored: DataFrame, out: str, k: int = 5, written: dict | None = None) -> DataFrame:
+def station_points(spark: SparkSession, scoring_dir: str) -> DataFrame:
+    """Mean start point of each scored station row, from the profile the scoring job published."""
+    profile_path = os.path.join(scoring_dir, "current_profile")
+    return spark.read.parquet(profile_path).select(*rebalance.STATION_KEYS, "start_lat", "start_lng")
+
+
+def with_points(scored: DataFrame, points: DataFrame) -> DataFrame:
+    """``scored`` with each row's mean start point; both tables have one row per station keys."""
+    keys = rebalance.STATION_KEYS
+    p = points.select(*[F.col(k).alias(f"_p_{k}") for k in keys], "start_lat", "start_lng")
+    cond = scored[keys[0]].eqNullSafe(p[f"_p_{keys[0]}"])
+    for k in keys[1:]:
+        cond = cond & scored[k].eqNullSafe(p[f"_p_{k}"])
+    return scored.join(p, cond, "left").drop(*[f"_p_{k}" for k in keys])
+
+
+def publish_rebalancing(
+    scored: DataFrame, out: str, k: int = 5, written: dict | None = None, points: DataFrame | None = None
+) -> DataFrame:
     """Write the surplus and deficit tables, counts per borough, each side's top k and the transfers.
 
+    With ``points`` (station keys, ``start_lat``, ``start_lng``) the transfers
+    also carry the distance from donor to receiver.
+
     Returns the combined plan (one row per station off its cluster mean).
     """
     means = _write(rebalance.cluster_demand(scored), os.path.join(out, "cluster_demand"), written)
@@ -65,7 +87,8 @@ def publish_rebalancing(scored: DataFrame, out: str, k: int = 5, written: dict |
     _write(rebalance.lowest_demand(surplus, k), os.path.join(out, "lowest_demand"), written)
     _write(rebalance.highest_demand(deficit, k), os.path.join(out, "highest_demand"), written)
     plan = _write(rebalance.rebalancing_plan(scored), os.path.join(out, "plan"), written)
-    _write(rebalance.rebalancing_transfers(scored), os.path.join(out, "transfers"), written)
+    located = scored if points is None else with_points(scored, points)
+    _write(rebalance.rebalancing_transfers(located), os.path.join(out, "transfers"), written)
     return plan
 
 
@@ -88,14 +111,16 @@ def publish_revenue(
 def rebalancing_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Donor and receiver stations of the model-scored current month."""
     out = job_dir(spark, "rebalancing_plan")
-    scored = scored_current_stations(spark, base_dir, os.path.join(out, "scoring"))
-    return publish_rebalancing(scored, os.path.join(out, "rebalancing"))
+    scoring = os.path.join(out, "scoring")
+    scored = scored_current_stations(spark, base_dir, scoring)
+    return publish_rebalancing(scored, os.path.join(out, "rebalancing"), points=station_points(spark, scoring))
 
 
 def rebalancing_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bikes each donor station sends to each receiver of its cluster, from model-scored demand."""
+    """Bikes each donor station sends to each receiver of its cluster, and how far, from model-scored demand."""
     out = job_dir(spark, "rebalancing_transfers")
-    scored = scored_current_stations(spark, base_dir, os.path.join(out, "scoring"))
+    scoring = os.path.join(out, "scoring")
+    scored = with_points(scored_current_stations(spark, base_dir, scoring), station_points(spark, scoring))
     return _write(rebalance.rebalancing_transfers(scored), os.path.join(out, "transfers"))
 
 
@@ -123,7 +148,8 @@ def full_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = scored_current_stations(spark, base_dir, os.path.join(out, "scoring"))
     written["scored"] = os.path.join(out, "scoring", "scored")
     _write(station_hour_demand_current(spark, base_dir), os.path.join(out, "current", "station_hour_demand_current"), written)
-    publish_rebalancing(scored, os.path.join(out, "rebalancing"), written=written)
+    points = station_points(spark, os.path.join(out, "scoring"))
+    publish_rebalancing(scored, os.path.join(out, "rebalancing"), written=written, points=points)
     deficit = spark.read.parquet(written["deficit"])
     centroids = spatial.station_centroids(load_current(spark, base_dir))
     publish_hotspots(deficit, centroids, os.path.join(out, "hotspots"), written=written)

@@ -68,3 +68,44 @@ def test_demand_features_shape(spark):
     prof = history.history_profile(spark, data_dir("sf0.001"))
     assert feats.count() == prof.count()
     assert dict(feats.dtypes)["label"] == "double"
+
+
+@pytest.mark.slow
+def test_model_scored_transfers_give_each_donor_its_surplus(spark):
+    from dockflow.operators import rebalance
+    from dockflow.plans import reports
+
+    base = data_dir("sf0.01")
+    moves = reports.rebalancing_transfers(spark, base)
+    assert "distance_m" in moves.columns
+    assert moves.where(F.col("distance_m").isNotNull() & (F.col("distance_m") < 0)).count() == 0
+    scored = modelling.scored_current_stations(spark, base)
+    plan = rebalance.rebalancing_plan(scored)
+    sent = {
+        (r["from_station_id"], r["from_station_name"], r["from_boro_name"]): r["b"]
+        for r in moves.groupBy("from_station_id", "from_station_name", "from_boro_name").agg(F.sum("bikes").alias("b")).collect()
+    }
+    donors = plan.where(F.col("side") == "surplus").collect()
+    assert donors
+    for d in donors:
+        key = (d["start_station_id"], d["start_station_name"], d["boro_name"])
+        assert math.isclose(sent.get(key, 0.0), d["amount"], rel_tol=1e-6, abs_tol=1e-6)
+
+
+@pytest.mark.slow
+def test_full_report_run_publishes_every_table(spark):
+    from dockflow.plans import reports
+
+    out = {r["table"]: r["rows"] for r in reports.full_report_run(spark, data_dir("sf0.01")).collect()}
+    expected = {
+        "history_rides", "history_station_profile", "distinct_station_count", "stations_per_borough",
+        "mean_distance_by_borough", "longest_ride_stations", "hourly_density", "station_hourly_rides", "model_report",
+        "scored", "station_hour_demand_current", "cluster_demand", "surplus", "deficit", "imbalance_by_zone",
+        "lowest_demand", "highest_demand", "plan", "transfers", "hotspot_locations", "hotspot_density",
+        "station_avg_cost", "station_revenue", "zone_revenue", "top_revenue", "top_revenue_by_zone", "revenue_report",
+    }
+    assert set(out) == expected
+    assert out["history_station_profile"] == history.history_profile(spark, data_dir("sf0.01")).count()
+    assert out["model_report"] == 1 and out["distinct_station_count"] == 1
+    assert out["plan"] == out["surplus"] + out["deficit"]
+    assert out["transfers"] <= out["plan"]
