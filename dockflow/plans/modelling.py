@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dockflow.config import job_dir
 from dockflow.models import clustering, demand, features, split, store
 from dockflow.operators import stats
+from dockflow.plans import sql
 from dockflow.plans.current import current_profile
 from dockflow.plans.history import history_profile
 
@@ -142,3 +143,12 @@ def scored_current_stations(spark: SparkSession, base_dir: str, out: str | None
 def score_current_stations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each current station profile row with its cluster and predicted demand."""
     return scored_current_stations(spark, base_dir)
+
+
+# ---------------------------------------------------------------- DuckDB SQL of the results
+
+DEMAND_FEATURES_SQL = (
+    f"WITH p AS ({sql.HISTORY_PROFILE}) SELECT start_station_id, "
+    + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in features.DEMAND_FEATURES)
+    + f", CAST({features.LABEL} AS DOUBLE) AS label FROM p"
+)

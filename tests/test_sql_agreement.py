@@ -2,7 +2,7 @@
 
 import pytest
 
-from dockflow.plans import csv, current, history
+from dockflow.plans import csv, current, history, modelling
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -24,6 +24,7 @@ CASES = {
     "ride_calendar": (history.ride_calendar, history.RIDE_CALENDAR_SQL),
     "rides_of_station": (history.rides_of_station, history.RIDES_OF_STATION_SQL),
     "rides_of_borough": (history.rides_of_borough, history.RIDES_OF_BOROUGH_SQL),
+    "demand_features": (modelling.demand_features, modelling.DEMAND_FEATURES_SQL),
     "current_rides": (current.current_rides, current.CURRENT_RIDES_SQL),
     "zone_polygons": (current.zone_polygons, current.ZONE_POLYGONS_SQL),
     "tariff_table": (current.tariff_table, current.TARIFF_TABLE_SQL),
