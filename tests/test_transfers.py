@@ -125,3 +125,16 @@ def test_transfers_carry_distance_between_mean_points(spark):
     assert (r["from_station_id"], r["to_station_id"], r["bikes"]) == ("a", "b", 1.0)
     assert math.isclose(r["distance_m"], math.radians(0.01) * NEIGHBOUR_EARTH_RADIUS_M, rel_tol=1e-9)
     assert "distance_m" not in rebalance.rebalancing_transfers(df.drop("start_lat")).columns
+
+
+def test_transfers_with_mixed_magnitudes_match_greedy_walk(spark):
+    # Fractional demands from thousandths to millions, uneven clusters and partitions.
+    for seed in range(3):
+        rng = random.Random(seed)
+        rows = []
+        for n in range(rng.randint(1, 400)):
+            cluster = rng.choice([1, 1, 1, 2, 3, None])
+            demand = rng.choice([rng.random() * 1000, rng.random() * 1e-3, float(rng.randint(0, 5)), 1e6 * rng.random()])
+            rows.append((f"id{n}", rng.choice([None, "A", "B"]), rng.choice(["X", None]), demand if rng.random() > 0.05 else None, cluster))
+        got = _transfers(spark.createDataFrame(rows, SCORED_SCHEMA).repartition(rng.randint(1, 9)))
+        _assert_same(got, _greedy(rows))
