@@ -18,6 +18,7 @@ JOBS = {
     "station_avg_cost": current.station_avg_cost,
     "zone_ride_mix": current.zone_ride_mix,
     "ride_validation": current.ride_validation,
+    "station_hour_demand_current": current.station_hour_demand_current,
 }
 
 
@@ -40,3 +41,16 @@ def test_filters_reach_the_scan(spark):
 def test_profile_reads_only_needed_columns(spark):
     plan = plan_text(history.history_profile(spark, data_dir("sf0.001")))
     assert "boro_name" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_transfers_plan_never_gathers_rows(spark):
+    from dockflow.operators import rebalance
+
+    # Invented scored stations, one cluster holding most of them.
+    rows = [(f"s{i}", f"S{i}", "X", float(i % 17), 1 if i % 4 else 2) for i in range(200)]
+    scored = spark.createDataFrame(rows, "start_station_id string, start_station_name string, boro_name string, predicted_demand double, cluster int")
+    out = rebalance.rebalancing_transfers(scored)
+    out.collect()
+    plan = plan_text(out)
+    for slow in ("SinglePartition", "CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert slow not in plan
