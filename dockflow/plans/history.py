@@ -12,19 +12,32 @@ from dockflow.plans import sql
 from dockflow.operators import enrich, profile, stations, stats, validation
 from dockflow.operators.ranking import top_k
 from dockflow.plans.inputs import load_history
-from dockflow.sources.rides import RIDE_COLUMNS, history_rides as type_history, read_table
+from dockflow.sources.rides import RIDE_COLUMNS, history_rides as type_history, read_table, type_history_rows
 
 HISTORY_COLUMNS = RIDE_COLUMNS + ["boro_name"]
 
 
-def write_rides_by_month(rides: DataFrame, path: str, ts: str = "started_at") -> DataFrame:
-    """Write typed rides partitioned by start month (``yyyyMM``) and read them back.
+def publish_rides_by_month(rows: DataFrame, path: str, ts: str = "started_at", key: str = "ride_id", months: int = 12) -> DataFrame:
+    """Write typed ride rows as one row per ``key``, partitioned by start month (``yyyyMM``); read them back.
 
-    Rides without a start time land in the default partition.  The writer
-    sorts each task's rows by month, so a task keeps one file open at a time.
+    Repeats of a ride are copies, so they share their start month, and the
+    repeats are collapsed within (month, ride).  The one shuffle this takes is
+    keyed by the month and a slice of the ride-id hash, about
+    ``shuffle partitions / months`` slices per month: every task then holds
+    rides of one month (or a few), writes one file per month it holds, and a
+    busy month is still spread over many tasks.  A shuffle by ride id alone
+    would give every task rides of every month and so a file per task and
+    month.  Rides without a start time land in the default partition.
     """
-    rides.withColumn("start_month", F.date_format(ts, "yyyyMM")).write.mode("overwrite").partitionBy("start_month").parquet(path)
-    return rides.sparkSession.read.parquet(path)
+    spark = rows.sparkSession
+    slices = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // max(1, months))
+    staged = rows.withColumns(
+        {"start_month": F.date_format(ts, "yyyyMM"), "_slice": F.pmod(F.xxhash64(F.col(key)), F.lit(slices))}
+    )
+    # The collapse groups by the shuffle's keys and the ride, so it needs no second shuffle.
+    laid = staged.repartition("start_month", "_slice").dropDuplicates(["start_month", "_slice", key]).drop("_slice")
+    laid.write.mode("overwrite").partitionBy("start_month").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _history_where(spark: SparkSession, base_dir: str, column: str, value: str) -> DataFrame:
@@ -44,7 +57,8 @@ def history_rides(spark: SparkSession, base_dir: str) -> DataFrame:
     such fault is published next to the rides.
     """
     out = job_dir(spark, "history_rides")
-    rides = write_rides_by_month(load_history(spark, base_dir), os.path.join(out, "rides")).select(*HISTORY_COLUMNS)
+    rows = type_history_rows(read_table(spark, base_dir, "ride_history"))
+    rides = publish_rides_by_month(rows, os.path.join(out, "rides")).select(*HISTORY_COLUMNS)
     faults = validation.ride_faults(rides, "history").where(F.col("fault").isin("bad_start_time", "bad_end_time"))
     faults.write.mode("overwrite").parquet(os.path.join(out, "time_faults"))
     return rides

@@ -13,6 +13,7 @@ from dockflow.plans import history
 from dockflow.plans.current import ride_costs, station_hour_demand_current
 from dockflow.plans.inputs import load_current
 from dockflow.plans.modelling import demand_model_clustered_fit, scored_current_stations
+from dockflow.sources.rides import read_table, type_history_rows
 
 
 def _write(df: DataFrame, path: str, written: dict | None = None) -> DataFrame:
@@ -141,7 +142,8 @@ def full_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     out = job_dir(spark, "full_report_run")
     written = {}
     rides_path = os.path.join(out, "history_rides")
-    rides = history.write_rides_by_month(history.load_history(spark, base_dir), rides_path).drop("start_month")
+    rows = type_history_rows(read_table(spark, base_dir, "ride_history"))
+    rides = history.publish_rides_by_month(rows, rides_path).drop("start_month")
     written["history_rides"] = rides_path
     publish_exploration(rides, os.path.join(out, "exploration"), written=written)
     _write(demand_model_clustered_fit(spark, base_dir), os.path.join(out, "model", "model_report"), written)

@@ -58,6 +58,11 @@ def _typed(raw: DataFrame, parse, extra: list) -> DataFrame:
     return raw.select(*cols, *extra)
 
 
+def type_history_rows(raw: DataFrame) -> DataFrame:
+    """Typed rows of the history export, one per exported row (repeats kept)."""
+    return _typed(raw, parse_history_time, [text_or_null(F.col("boro_name")).alias("boro_name")])
+
+
 def history_rides(raw: DataFrame) -> DataFrame:
     """Typed history rides, one row per ``ride_id``.
 
@@ -66,8 +71,7 @@ def history_rides(raw: DataFrame) -> DataFrame:
     the map side before the shuffle on ``ride_id``.  Unparsable times become
     NULL and are counted by the validation report instead of failing the job.
     """
-    typed = _typed(raw, parse_history_time, [text_or_null(F.col("boro_name")).alias("boro_name")])
-    return typed.dropDuplicates(["ride_id"])
+    return type_history_rows(raw).dropDuplicates(["ride_id"])
 
 
 def type_current_deliveries(raw: DataFrame) -> DataFrame:

@@ -54,3 +54,22 @@ def test_transfers_plan_never_gathers_rows(spark):
     plan = plan_text(out)
     for slow in ("SinglePartition", "CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert slow not in plan
+
+
+def test_rides_by_month_collapse_copies_and_keep_months_apart(spark, tmp_path):
+    import glob
+    from datetime import datetime
+
+    from dockflow.plans.history import publish_rides_by_month
+
+    # Invented rides: each exported three times, over two months, one without a start time.
+    rides = [(f"r{i}", datetime(2023, 1 + i % 2, 1 + i % 28, 8, 0) if i != 5 else None) for i in range(40)]
+    rows = spark.createDataFrame(rides * 3, "ride_id string, started_at timestamp").repartition(6)
+    out = publish_rides_by_month(rows, str(tmp_path / "rides"), months=2)
+    assert out.count() == 40 and out.select("ride_id").distinct().count() == 40
+    months = {r["start_month"] for r in out.select("start_month").distinct().collect()}
+    assert months == {202301, 202302, None}
+    for folder in glob.glob(str(tmp_path / "rides" / "start_month=*")):
+        month = folder.rsplit("=", 1)[1]
+        got = spark.read.parquet(folder).collect()
+        assert all((r["started_at"] is None) == (month == "__HIVE_DEFAULT_PARTITION__") for r in got)
