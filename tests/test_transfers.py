@@ -138,3 +138,10 @@ def test_transfers_with_mixed_magnitudes_match_greedy_walk(spark):
             rows.append((f"id{n}", rng.choice([None, "A", "B"]), rng.choice(["X", None]), demand if rng.random() > 0.05 else None, cluster))
         got = _transfers(spark.createDataFrame(rows, SCORED_SCHEMA).repartition(rng.randint(1, 9)))
         _assert_same(got, _greedy(rows))
+
+
+def test_transfers_of_no_imbalance_are_empty(spark):
+    # Invented stations all at their cluster mean, and a table with no rows at all.
+    level = spark.createDataFrame([("a", "A", "X", 2.0, 1), ("b", "B", "X", 2.0, 1)], SCORED_SCHEMA)
+    assert rebalance.rebalancing_transfers(level).count() == 0
+    assert rebalance.rebalancing_transfers(spark.createDataFrame([], SCORED_SCHEMA)).count() == 0
