@@ -7,7 +7,7 @@ no shared ranks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.config import checkpoint_root

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from dockflow.config import job_dir
 from dockflow.plans import sql
 from dockflow.operators import enrich, profile, stations, stats, validation
-from dockflow.operators.ranking import top_k
 from dockflow.plans.inputs import load_history
 from dockflow.sources.rides import RIDE_COLUMNS, history_rides as type_history, read_table, type_history_rows
 
