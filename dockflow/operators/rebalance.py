@@ -144,6 +144,17 @@ def rebalancing_transfers(scored: DataFrame, keys=STATION_KEYS, lat: str = "star
     )
 
 
+def transfers_by_borough(transfers: DataFrame) -> DataFrame:
+    """Transfers summed per (donor borough, receiver borough): count, bikes and, if known, bike-metres.
+
+    Moves that cross a borough line are the long truck runs of a plan.  One
+    partial aggregate over the transfers; NULL boroughs are a group.
+    """
+    aggs = [F.count(F.lit(1)).alias("transfers"), F.sum("bikes").alias("bikes")]
+    if "distance_m" in transfers.columns:
+        aggs.append(F.sum(F.col("bikes") * F.col("distance_m")).alias("bike_metres"))
+    return transfers.groupBy("from_boro_name", "to_boro_name").agg(*aggs)
+
 def imbalance_by_zone(surplus: DataFrame, deficit: DataFrame, group: str = "boro_name") -> DataFrame:
     """Surplus and deficit rows counted per borough; NULL is a group, either count may be 0."""
     both = surplus.select(group, F.lit(1).alias("_s"), F.lit(0).alias("_d")).unionByName(

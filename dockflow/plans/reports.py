@@ -74,7 +74,7 @@ def with_points(scored: DataFrame, points: DataFrame) -> DataFrame:
 def publish_rebalancing(
     scored: DataFrame, out: str, k: int = 5, written: dict | None = None, points: DataFrame | None = None
 ) -> DataFrame:
-    """Write the surplus and deficit tables, counts per borough, each side's top k and the transfers.
+    """Write the surplus and deficit tables, counts per borough, each side's top k, the transfers and their borough sums.
 
     With ``points`` (station keys, ``start_lat``, ``start_lng``) the transfers
     also carry the distance from donor to receiver.
@@ -89,7 +89,8 @@ def publish_rebalancing(
     _write(rebalance.highest_demand(deficit, k), os.path.join(out, "highest_demand"), written)
     plan = _write(rebalance.rebalancing_plan(scored), os.path.join(out, "plan"), written)
     located = scored if points is None else with_points(scored, points)
-    _write(rebalance.rebalancing_transfers(located), os.path.join(out, "transfers"), written)
+    moves = _write(rebalance.rebalancing_transfers(located), os.path.join(out, "transfers"), written)
+    _write(rebalance.transfers_by_borough(moves), os.path.join(out, "transfers_by_borough"), written)
     return plan
 
 

@@ -101,7 +101,7 @@ def test_full_report_run_publishes_every_table(spark):
         "history_rides", "history_station_profile", "distinct_station_count", "stations_per_borough",
         "mean_distance_by_borough", "longest_ride_stations", "hourly_density", "station_hourly_rides", "model_report",
         "scored", "station_hour_demand_current", "cluster_demand", "surplus", "deficit", "imbalance_by_zone",
-        "lowest_demand", "highest_demand", "plan", "transfers", "hotspot_locations", "hotspot_density",
+        "lowest_demand", "highest_demand", "plan", "transfers", "transfers_by_borough", "hotspot_locations", "hotspot_density",
         "station_avg_cost", "station_revenue", "zone_revenue", "top_revenue", "top_revenue_by_zone", "revenue_report",
     }
     assert set(out) == expected

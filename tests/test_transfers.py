@@ -145,3 +145,15 @@ def test_transfers_of_no_imbalance_are_empty(spark):
     level = spark.createDataFrame([("a", "A", "X", 2.0, 1), ("b", "B", "X", 2.0, 1)], SCORED_SCHEMA)
     assert rebalance.rebalancing_transfers(level).count() == 0
     assert rebalance.rebalancing_transfers(spark.createDataFrame([], SCORED_SCHEMA)).count() == 0
+
+
+def test_transfers_summed_per_borough_pair(spark):
+    # Invented stations: two donors in X and a receiver in Y, 0.01 degree of latitude apart, one without a borough.
+    rows = [("a", "A", "X", 0.0, 1, 40.70, -73.95), ("b", "B", "X", 1.0, 1, 40.70, -73.95),
+            ("c", "C", "Y", 5.0, 1, 40.71, -73.95), ("d", "D", None, 2.0, 1, 40.70, -73.95)]
+    df = spark.createDataFrame(rows, SCORED_SCHEMA + ", start_lat double, start_lng double")
+    got = {(r["from_boro_name"], r["to_boro_name"]): r for r in rebalance.transfers_by_borough(rebalance.rebalancing_transfers(df)).collect()}
+    assert set(got) == {("X", "Y")}
+    r = got[("X", "Y")]
+    assert (r["transfers"], r["bikes"]) == (2, 3.0)
+    assert math.isclose(r["bike_metres"], 3.0 * math.radians(0.01) * 6371010.0, rel_tol=1e-9)
