@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.config import table_path
 from dockflow.llm.language import fit_languages, language
+from dockflow.llm.packing import pack
 from dockflow.llm.sharding import interleaved_shards
 from dockflow.llm.toxicity import fit_toxicity, toxicity
 from dockflow.llm.url_rules import judge_urls
@@ -64,3 +67,10 @@ def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict of the URL rules on every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(read(spark, folder, "pages"), rules)
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens; a checksum stands for each piece's ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = pack(read(spark, folder, "documents"), tokenizer, length=2048)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
