@@ -11,6 +11,7 @@ from dockflow.config import table_path
 from dockflow.llm.language import fit_languages, language
 from dockflow.llm.packing import pack
 from dockflow.llm.sharding import interleaved_shards
+from dockflow.llm.shingle_join import near_duplicates
 from dockflow.llm.toxicity import fit_toxicity, toxicity
 from dockflow.llm.url_rules import judge_urls
 
@@ -74,3 +75,8 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     packed = pack(read(spark, folder, "documents"), tokenizer, length=2048)
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document."""
+    return near_duplicates(read(spark, folder, "documents"))
