@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.config import table_path
+from dockflow.llm.decontamination import benchmark_passages
 from dockflow.llm.language import fit_languages, language
 from dockflow.llm.packing import pack
 from dockflow.llm.sharding import interleaved_shards
@@ -80,3 +81,8 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document."""
     return near_duplicates(read(spark, folder, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that repeats a benchmark item, with the item and the place."""
+    return benchmark_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

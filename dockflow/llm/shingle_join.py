@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.components import connected_components
-from dockflow.llm.tables import saved
+from dockflow.llm.tables import saved, small
 from dockflow.llm.words import NOT_SPACE, hash_words, in_pieces, mix
 
 #: Two documents link when this percentage of their joint shingles is common to both.
@@ -20,8 +20,6 @@ SIMILARITY = 80
 WORDS = 5
 #: Counters of shingle frequencies, as a power of two, and counters to a row.
 COUNTER_BITS, BLOCK_BITS = 21, 16
-#: Up to this many ids of candidate documents are sent to every executor; more are joined by shuffle.
-BROADCAST_IDS = 1_000_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -174,9 +172,7 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _sets(documents: DataFrame, measured: DataFrame, nodes: DataFrame) -> DataFrame:
     """The whole shingle sets of ``nodes``, each read from one of its documents."""
     chosen = measured.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    chosen = saved(chosen, "shingle_join_chosen")
-    if chosen.count() <= BROADCAST_IDS:
-        chosen = F.broadcast(chosen)
+    chosen = small(saved(chosen, "shingle_join_chosen"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockflow.config import job_dir
 
@@ -16,3 +17,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = job_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Tables with up to this many rows are sent to every executor.
+BROADCAST_ROWS = 500_000
+
+
+def small(table: DataFrame) -> DataFrame:
+    """Mark ``table`` for a broadcast join if it has at most ``BROADCAST_ROWS`` rows; a larger one is joined by shuffle."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

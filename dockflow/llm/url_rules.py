@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rule lists up to this many rows are sent to every executor; longer ones are joined by shuffle.
-BROADCAST_RULES = 200_000
+from dockflow.llm.tables import small
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -45,7 +44,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     folder = F.regexp_extract("rule_path", r"(?s)^(.*/)?", 0)
     rules = rules.withColumn("rule_digest", _digest(F.col("rule_host"), folder)).withColumn("prefix", F.substring("rule_digest", 1, 8))
     depth = rules.agg(
-        F.count("*").alias("rules"),
         F.coalesce(F.max(F.size(F.split("rule_host", r"\."))), F.lit(1)).alias("labels"),
         F.coalesce(F.max(F.size(F.split("rule_path", "/")) - 1), F.lit(0)).alias("folders"),
     ).first()
@@ -72,7 +70,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         & (F.col("digest") == F.col("rule_digest"))
         & F.col("path").startswith(F.col("rule_path"))
     )
-    found = expanded.join(F.broadcast(rules) if depth["rules"] <= BROADCAST_RULES else rules, fits, "left")
+    found = expanded.join(small(rules), fits, "left")
     rule = F.concat("rule_host", "rule_path")
     best = F.max(
         F.when(
