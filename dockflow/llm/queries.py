@@ -7,14 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.config import table_path
+from dockflow.config import job_dir, table_path
 from dockflow.llm.decontamination import benchmark_passages
+from dockflow.llm.hamming_search import binary_code, nearest_codes
 from dockflow.llm.language import fit_languages, language
 from dockflow.llm.packing import pack
+from dockflow.llm.page_text import extract_text
 from dockflow.llm.sharding import interleaved_shards
 from dockflow.llm.shingle_join import near_duplicates
+from dockflow.llm.tables import saved
 from dockflow.llm.toxicity import fit_toxicity, toxicity
 from dockflow.llm.url_rules import judge_urls
+from dockflow.llm.warc import read_archives, write_archives
 
 SHARDS = 16
 TOXIC_SCORE = 0.3
@@ -86,3 +90,23 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that repeats a benchmark item, with the item and the place."""
     return benchmark_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors whose binary codes are nearest to those of every fiftieth vector, itself included."""
+    vectors = read(spark, folder, "embeddings")
+    dimensions = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
+    code = binary_code(F.col("embedding"), dimensions).alias("code")
+    codes = saved(vectors.select(F.col("vec_id").alias("id"), code), "embedding_codes")
+    return nearest_codes(codes, codes.where("id % 50 = 0").withColumnRenamed("id", "query_id"), k=10)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives and read back: what each record says of its page."""
+    archives = job_dir(spark, "archives")
+    return read_archives(write_archives(read(spark, folder, "pages"), archives), archives).drop("url", "html")
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
