@@ -59,38 +59,43 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Round r looks up, for each query, all segment values that differ from its
     own in r bits.  A code not seen by then differs in at least r + 1 bits in
     every segment, so a query is done when its k-th distance is smaller than
-    their sum.  Queries for which that takes more look-ups than there are
+    their sum; until then only codes within that distance are kept.  Queries for which that takes more look-ups than there are
     codes are compared with all codes.  Equal codes are looked up once and
     stand for their k smallest ids, so copies never crowd a segment value.
     """
     first = F.row_number().over(Window.partitionBy("code").orderBy("id"))
     kept = saved(rows.dropna(subset=["code"]).select("id", "code").withColumn("place", first).where(F.col("place") <= k), "search_rows")
     codes = saved(kept.where("place = 1").select("code", F.col("id").alias("first_id")), "search_codes")
-    asked = saved(queries.dropna(subset=["code"]).select(F.col("code").alias("query")).distinct(), "search_queries")
+    asked = saved(queries.dropna(subset=["code"]).select(F.col("code").alias("query"), F.lit(BITS).alias("bound")).distinct(), "search_queries")
     total = codes.count()
     segments = _segments(max(1, BITS // max(1, math.ceil(math.log2(total + 1)))))
     index = codes.select("*", F.posexplode(F.array(*[_part("code", *s) for s in segments])).alias("segment", "value"))
 
+    distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
+    near = distance <= F.col("bound")
     best = F.row_number().over(Window.partitionBy("query").orderBy("distance", "first_id"))
     found, done, radius = None, [], 0
     while asked.count():
         flips = _flips(segments, radius, total)
         if flips is None:
-            met = small(asked).join(codes)
+            met = codes.join(small(asked), near)
         else:
             flips = asked.sparkSession.createDataFrame(flips, "segment int, flip long")
             values = asked.select("*", F.posexplode(F.array(*[_part("query", *s) for s in segments])).alias("segment", "value"))
             values = values.join(F.broadcast(flips), "segment").withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip")
-            met = values.join(index, ["segment", "value"])
-        met = met.select("query", "code", "first_id", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))
+            met = values.join(index, (values["segment"] == index["segment"]) & (values["value"] == index["value"]) & near)
+        met = met.select("query", "code", "first_id", distance.alias("distance"))
         if found is not None and flips is not None:
             met = met.union(found)
         found = saved(met.distinct().withColumn("place", best).where(F.col("place") <= k).drop("place"), "search_found")
-        covered = F.lit(flips is None) | ((F.count("*") == min(k, total)) & (F.max("distance") < len(segments) * (radius + 1)))
-        state = saved(found.groupBy("query").agg(covered.alias("covered")), "search_state")
+        full = F.count("*") == min(k, total)
+        covered = F.lit(flips is None) | (full & (F.max("distance") < len(segments) * (radius + 1)))
+        bound = F.when(full, F.max("distance")).otherwise(BITS)
+        state = saved(found.groupBy("query").agg(covered.alias("covered"), bound.alias("bound")), "search_state")
         finished = state.where("covered").select("query")
         done.append(found.join(finished, "query", "left_semi"))
-        asked = saved(asked.join(finished, "query", "left_anti"), "search_queries")
+        asked = asked.join(finished, "query", "left_anti").drop("bound").join(state.select("query", "bound"), "query", "left")
+        asked = saved(asked.fillna(BITS), "search_queries")
         found = found.join(asked, "query", "left_semi")
         radius += 1
 

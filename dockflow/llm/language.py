@@ -59,6 +59,8 @@ class LanguageFilter:
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the share of the text's n-grams that the language has, less the false positives."""
+        if not self.languages:
+            return np.zeros((len(texts), 0))
         grams, text = _ngrams(texts)
         at = list(_slots(grams))
         counts = np.bincount(text, minlength=len(texts))[:, None]

@@ -100,10 +100,12 @@ def pack(documents: DataFrame, tokenizer_file: str, length: int = 2048, end_id:
 
     Returns doc_id, start (tokens of the document before the piece), length,
     ids (of the piece's tokens, as little-endian unsigned 32-bit integers),
-    doc_tokens, sequence_id and offset (place of the piece in its sequence).  Each document is its token ids and then ``end_id``; NULL
-    counts as an empty text.  Documents are range-sorted by their key on a
-    Hilbert curve and follow one another without a gap, cut where a sequence is
-    full.  Only the last sequence of each range is short.
+    doc_tokens, sequence_id and offset (place of the piece in its sequence).
+
+    Each document is its token ids and then ``end_id``; NULL counts as an empty
+    text.  Documents are range-sorted by their key on a Hilbert curve and follow
+    one another without a gap, cut where a sequence is full.  Only the last
+    sequence of each range is short.
 
     Equal keys are ordered by doc_id, so a large group of copies spreads over
     many ranges.  Repeated rows are packed each for itself.
