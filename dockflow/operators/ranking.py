@@ -106,7 +106,7 @@ def with_running_sums(df: DataFrame, group, order: list, sums: dict) -> DataFram
     offsets = totals.select(
         F.col("_part").alias("_opart"),
         *[F.col(g).alias(f"_og{i}") for i, g in enumerate(group)],
-        *[F.coalesce(F.sum(f"_t{v}").over(before), F.lit(0)).alias(f"_o{v}") for v in values],
+        *[F.coalesce(F.sum(f"_t{v}").over(before), F.lit(0)).cast(local.schema[f"_l{v}"].dataType).alias(f"_o{v}") for v in values],
     )
     cond = local["_part"] == offsets["_opart"]
     for i, g in enumerate(group):

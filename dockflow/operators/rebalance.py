@@ -70,9 +70,10 @@ def rebalancing_plan(scored: DataFrame, keys=STATION_KEYS, carry=()) -> DataFram
     )
 
 
-# Shares smaller than this fraction of the stretch ends are rounding noise of
-# the running sums, not bikes.
-SHARE_TOLERANCE = 1e-9
+# Amounts are summed as decimals, which stay exact however large the sums get.
+AMOUNT = "decimal(24,12)"
+# Shares up to this many bikes come from rounding the amounts.
+LEAST_SHARE = 1e-9
 
 
 def _side_name(key: str, side: str) -> str:
@@ -107,8 +108,8 @@ def rebalancing_transfers(scored: DataFrame, keys=STATION_KEYS, lat: str = "star
     points = points if len(points) == 2 else []
     plan = rebalancing_plan(scored, keys, points)
     order = [F.col("amount").desc()] + [F.col(k).asc_nulls_last() for k in keys]
-    lined = with_running_sums(plan, ["cluster", "side"], order, {"_end": F.col("amount"), "_idx": F.lit(1)})
-    lined = lined.withColumn("_start", F.col("_end") - F.col("amount"))
+    lined = with_running_sums(plan, ["cluster", "side"], order, {"_end": F.col("amount").cast(AMOUNT), "_idx": F.lit(1)})
+    lined = lined.withColumn("_start", F.col("_end") - F.col("amount").cast(AMOUNT))
     donor = (F.col("side") == F.lit("surplus")).cast("long")
     starts = lined.select("cluster", F.col("_start").alias("_pos"), donor.alias("_d"), (1 - donor).alias("_r"), "_idx")
     # At one position, donor starts come first: a receiver starting there
@@ -131,9 +132,8 @@ def rebalancing_transfers(scored: DataFrame, keys=STATION_KEYS, lat: str = "star
         )
 
     j = pairs.join(side("surplus", "from", "_di"), ["cluster", "_di"]).join(side("deficit", "to", "_ri"), ["cluster", "_ri"])
-    hi = F.greatest(F.abs(F.col("_from_e")), F.abs(F.col("_to_e")), F.lit(1.0))
     share = F.least("_from_e", "_to_e") - F.greatest("_from_s", "_to_s")
-    out = j.withColumn("bikes", share).where(F.col("bikes") > hi * F.lit(SHARE_TOLERANCE))
+    out = j.withColumn("bikes", share.cast("double")).where(F.col("bikes") > LEAST_SHARE)
     extra = []
     if points:
         extra = [

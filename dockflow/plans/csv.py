@@ -2,31 +2,39 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.config import job_dir
+from dockflow.config import checkpoint_root
 from dockflow.plans import sql
 from dockflow.sources.csv_lines import csv_quarantine as quarantine_lines
 from dockflow.sources.csv_load import load_csv_batch, read_latest_rides, read_loaded_rides
 from dockflow.sources.rides import read_table
 
 
+def _load(spark: SparkSession, base_dir: str) -> str:
+    """Load the lines of ``base_dir`` that its ride table lacks; return the table's folder."""
+    out = os.path.join(checkpoint_root(spark), "dockflow", "csv_rides", hashlib.sha256(base_dir.encode()).hexdigest()[:16])
+    load_csv_batch(read_table(spark, base_dir, "ride_csv_lines"), out, uuid.uuid4().hex)
+    return out
+
+
 def csv_rides(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed rides of every good CSV line, loaded into the month-partitioned ride table.
 
-    Rejected lines go to the quarantine table of the same load, and the
-    files are recorded so a repeated load skips them.
+    The table lies in a folder of its own for each ``base_dir``.  Rejected
+    lines go to the quarantine beside it; a repeated load skips all lines that
+    are already there.
     """
-    out = job_dir(spark, "csv_rides")
-    load_csv_batch(read_table(spark, base_dir, "ride_csv_lines"), out, "initial")
-    return read_loaded_rides(spark, out)
+    return read_loaded_rides(spark, _load(spark, base_dir))
 
 
 def csv_rides_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed CSV rides as one row per ride id across all files, the latest landed file winning."""
-    out = job_dir(spark, "csv_rides_dedup")
-    load_csv_batch(read_table(spark, base_dir, "ride_csv_lines"), out, "initial")
-    return read_latest_rides(spark, out)
+    return read_latest_rides(spark, _load(spark, base_dir))
 
 
 def csv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

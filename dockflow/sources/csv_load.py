@@ -1,10 +1,11 @@
-"""Loading landed trip CSV files into the typed ride table and the quarantine.
+"""Loading landed trip CSV lines into the typed ride table and the quarantine.
 
 Each load is one batch: typed rides go to ``rides/batch=<id>/month=<yyyyMM>``,
-rejected lines to ``quarantine/batch=<id>`` and a per-file tally to
-``files/batch=<id>``.  The tally doubles as the ledger of loaded files: a file
-named in an earlier batch is skipped, and writing a batch id again replaces
-that batch, so a retried load neither loses nor repeats a file.
+rejected lines to ``quarantine/batch=<id>``, header lines to
+``headers/batch=<id>`` and a per-file tally to ``files/batch=<id>``.  Lines are
+known by file name and number, so a file may arrive in parts or again: a line
+that an earlier batch loaded is skipped.  Writing a batch id again replaces
+that batch, so a retried load neither loses nor repeats a line.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ RIDES_SCHEMA = (
     "batch string, month string"
 )
 QUARANTINE_SCHEMA = "file_name string, line_number int, reason string, line string, batch string"
+LINES_SCHEMA = "file_name string, line_number int, line string, landed_at timestamp, batch string"
 LEDGER_SCHEMA = "file_name string, landed_at timestamp, good_lines bigint, rejected_lines bigint, batch string"
 
 
@@ -41,6 +43,12 @@ def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
+def read_tally(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Good and rejected lines of each file over all batches."""
+    sums = [F.sum(c).alias(c) for c in ("good_lines", "rejected_lines")]
+    return read_ledger(spark, out_dir).groupBy("file_name").agg(F.min("landed_at").alias("landed_at"), *sums)
+
+
 def read_loaded_rides(spark: SparkSession, out_dir: str) -> DataFrame:
     """The typed ride table: one row per good line of every loaded file."""
     return spark.read.schema(RIDES_SCHEMA).parquet(os.path.join(out_dir, "rides")).select(*RIDE_OUTPUT)
@@ -72,17 +80,44 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(os.path.join(out_dir, "quarantine")).drop("batch")
 
 
-def load_csv_batch(lines: DataFrame, out_dir: str, batch_id) -> DataFrame:
-    """Load the files in ``lines`` that no earlier batch loaded; return their tally."""
+def _other_batches(spark: SparkSession, out_dir: str, table: str, schema: str, batch: str) -> DataFrame:
+    path = os.path.join(out_dir, table)
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where(F.col("batch") != F.lit(batch))
+
+
+def load_csv_batch(lines: DataFrame, out_dir: str, batch_id, complete: bool = True) -> DataFrame:
+    """Load the lines that no earlier batch loaded; return the tally of their files.
+
+    With ``complete=False`` more parts of a file may follow: lines whose header
+    has not arrived yet wait in ``waiting/batch=<id>`` for a later batch.
+    Otherwise they are rejected.
+    """
     spark = lines.sparkSession
     batch = str(batch_id)
-    done = read_ledger(spark, out_dir).where(F.col("batch") != F.lit(batch)).select("file_name").distinct()
-    fresh = lines.join(done, "file_name", "left_anti")
-    parsed = parse_csv_lines(fresh).persist()
+    columns, key = ["file_name", "line_number", "line", "landed_at"], ["file_name", "line_number"]
+    waiting = _other_batches(spark, out_dir, "waiting", LINES_SCHEMA, batch).select(columns)
+    headers = _other_batches(spark, out_dir, "headers", LINES_SCHEMA, batch).select(columns)
+    loaded = headers.select(key)
+    for table, schema in (("rides", RIDES_SCHEMA), ("quarantine", QUARANTINE_SCHEMA)):
+        loaded = loaded.union(_other_batches(spark, out_dir, table, schema, batch).select(key))
+    first = F.min(F.struct("landed_at", "line")).alias("first")
+    fresh = lines.select(columns).union(waiting).groupBy(key).agg(first).select(*key, "first.line", "first.landed_at")
+    fresh = fresh.join(loaded, key, "left_anti")
+    if not complete:
+        begun = headers.union(fresh.where("line_number = 1")).select("file_name").distinct()
+        held = fresh.join(begun, "file_name", "left_anti")
+        held.write.mode("overwrite").parquet(os.path.join(out_dir, "waiting", f"batch={batch}"))
+        fresh = fresh.join(begun, "file_name", "left_semi")
+    fresh = fresh.persist()
+    with_headers = fresh.union(headers.join(fresh.select("file_name").distinct(), "file_name", "left_semi").select(columns))
+    parsed = parse_csv_lines(with_headers).persist()
     try:
-        rides = csv_rides(fresh, parsed)
+        fresh.where("line_number = 1").write.mode("overwrite").parquet(os.path.join(out_dir, "headers", f"batch={batch}"))
+        rides = csv_rides(with_headers, parsed)
         rides.write.mode("overwrite").partitionBy("month").parquet(os.path.join(out_dir, "rides", f"batch={batch}"))
-        csv_quarantine(fresh, parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"batch={batch}"))
+        csv_quarantine(with_headers, parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"batch={batch}"))
         files = fresh.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
         tally = parsed.groupBy("file_name").agg(
             F.count_if(F.col("reason").isNull()).alias("good_lines"),
@@ -97,4 +132,5 @@ def load_csv_batch(lines: DataFrame, out_dir: str, batch_id) -> DataFrame:
         ledger.write.mode("overwrite").parquet(os.path.join(out_dir, "files", f"batch={batch}"))
     finally:
         parsed.unpersist()
+        fresh.unpersist()
     return spark.read.schema(LEDGER_SCHEMA).parquet(os.path.join(out_dir, "files")).where(F.col("batch") == F.lit(batch)).drop("batch")

@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.operators import profile, spatial
-from dockflow.sources.csv_load import load_csv_batch, read_ledger
+from dockflow.sources.csv_load import load_csv_batch, read_tally
 from dockflow.models.store import is_complete, list_children, mark_complete
 from dockflow.sources.ride_table import append_deliveries, read_latest
 from dockflow.sources.rides import latest_delivery, type_current_deliveries
@@ -77,15 +77,16 @@ def ride_delivery_stream(spark: SparkSession, landing_dir: str, out_dir: str, fi
 def csv_file_stream(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Load landed CSV line files into the typed ride table and the quarantine.
 
-    Returns the per-file tally of good and rejected lines.  A file is loaded
-    once even if it lands again or the job restarts in the middle.
+    Returns the per-file tally of good and rejected lines.  Each line is loaded
+    once even if its file lands in parts, lands again or the job restarts in
+    the middle; lines wait until the header of their file has landed.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_csv_batch(batch, out_dir, batch_id)
+        load_csv_batch(batch, out_dir, batch_id, complete=False)
 
     _run(_read(spark, landing_dir, CSV_LINE_SCHEMA, files_per_batch), handle, os.path.join(out_dir, "_checkpoint"))
-    return read_ledger(spark, out_dir).drop("batch")
+    return read_tally(spark, out_dir)
 
 
 def profile_snapshot(rides: DataFrame, polygons: DataFrame) -> DataFrame:

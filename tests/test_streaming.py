@@ -2,10 +2,13 @@
 
 import os
 import tempfile
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from dockflow.plans.inputs import load_zones
+from dockflow.sources.csv_load import read_loaded_rides
 from dockflow.sources.rides import current_rides, read_table
 from dockflow.streaming import jobs
 from dockflow.operators import profile, spatial
@@ -79,3 +82,18 @@ def test_csv_stream_loads_each_file_once(spark):
     assert loaded.count() == csv_rides(raw).count()
     assert loaded.exceptAll(csv_rides(raw)).count() == 0
     assert read_quarantine(spark, os.path.join(work, "job")).exceptAll(csv_quarantine(raw)).count() == 0
+
+
+@pytest.mark.parametrize("header_last", [False, True])
+def test_csv_file_landing_in_parts_and_twice(spark, tmp_path, header_last):
+    """A made-up file of 20 lines in two parts, both landing twice."""
+    header = "ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,start_lat,start_lng,end_lat,end_lng,member_casual"
+    ride = "2024-10-01 08:00:00,2024-10-01 08:10:00,A,1.0,40.1,-73.9,40.2,-73.8,member"
+    lines = [("a.csv", i + 1, header if i == 0 else f"r{i},classic_bike,{ride}", datetime(2024, 10, 2)) for i in range(21)]
+    parts = [lines[:11], lines[11:]][:: -1 if header_last else 1]
+    for part in parts + parts[:1]:
+        spark.createDataFrame(part, jobs.CSV_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        tally = jobs.csv_file_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    row = tally.first()
+    assert (tally.count(), row["good_lines"], row["rejected_lines"]) == (1, 20, 0)
+    assert read_loaded_rides(spark, str(tmp_path / "out")).count() == 20

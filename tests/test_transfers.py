@@ -157,3 +157,11 @@ def test_transfers_summed_per_borough_pair(spark):
     r = got[("X", "Y")]
     assert (r["transfers"], r["bikes"]) == (2, 3.0)
     assert math.isclose(r["bike_metres"], 3.0 * math.radians(0.01) * 6371010.0, rel_tol=1e-9)
+
+
+def test_small_donors_beside_a_huge_one(spark):
+    """Every donor gives its whole surplus, even where the running total is billions of times larger."""
+    rows = [("huge", 0.0), *((f"small{i}", 5e9 - 2.0) for i in range(10)), ("taker", 10e9 + 20.0), *((f"mean{i}", 5e9) for i in range(10))]
+    scored = spark.createDataFrame([(n, n, "B", 0, p) for n, p in rows], "start_station_id string, start_station_name string, boro_name string, cluster int, predicted_demand double")
+    given = {r["from_station_id"]: r["bikes"] for r in rebalance.rebalancing_transfers(scored).collect()}
+    assert given == {"huge": 5e9, **{f"small{i}": 2.0 for i in range(10)}}
