@@ -8,25 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POINT = ["start_lat", "start_lng"]
+#: Degrees that a centre may still move when k-means ends.
+TOLERANCE = 1e-10
 
 
 def _points(df: DataFrame, keys, partitions: int) -> DataFrame:
     known = df.where(F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull())
-    # A fixed range partitioning makes the seeded k-means|| start independent
-    # of how the input happened to be partitioned.
-    known = known.repartitionByRange(partitions, *keys)
+    # Hashed and sorted by key, the rows reach the seeded k-means|| start in the
+    # same places and order however the input was partitioned.
+    known = known.repartition(partitions, *keys).sortWithinPartitions(*keys, *POINT)
     return VectorAssembler(inputCols=POINT, outputCol="_point").transform(known)
 
 
-def fit_clusters(df: DataFrame, keys, k: int = 5, seed: int = 123, max_iter: int = 200, partitions: int = 16) -> KMeansModel:
+def fit_clusters(df: DataFrame, keys, k: int = 5, seed: int = 123, max_iter: int = 1000, partitions: int = 16) -> KMeansModel:
     """Fit k-means on unscaled (lat, lng) in degrees with squared Euclidean distance.
 
-    ``tol=0`` runs Lloyd's iterations until no centre moves, so each centre is
-    the mean of its members and every point is in its nearest centre's
-    cluster.
+    Lloyd's iterations run until no centre moves by more than ``TOLERANCE``, so
+    each centre is the mean of its members and every point is in its nearest
+    centre's cluster.  Raises RuntimeError if that takes over ``max_iter`` of them.
     """
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_point", predictionCol="_c")
-    return km.fit(_points(df, keys, partitions))
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=TOLERANCE, featuresCol="_point", predictionCol="_c")
+    model = km.fit(_points(df, keys, partitions))
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means has not converged after {max_iter} iterations")
+    return model
 
 
 def cluster_numbering(spark: SparkSession, model: KMeansModel) -> DataFrame:

@@ -21,7 +21,7 @@ def train_test_split(df: DataFrame, keys, fraction: float = 0.8, seed: int = 123
     h = F.md5(F.concat_ws(":", F.lit(str(seed)), *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys]))
     hashed = df.withColumn("_h", h)
     ranked = with_global_rank(hashed, [F.col("_h").asc()] + [F.col(k).asc_nulls_last() for k in keys], "_r")
-    n = df.agg(F.count(F.lit(1)).alias("_n"))
+    n = ranked.agg(F.count(F.lit(1)).alias("_n"))
     take = F.floor(F.lit(float(fraction)) * F.col("_n"))
     out = ranked.crossJoin(F.broadcast(n)).withColumn(name, F.col("_r") <= take)
     return out.drop("_h", "_r", "_n")

@@ -30,26 +30,33 @@ def _mean(c: str) -> Column:
     return F.avg(F.col(c))
 
 
-def profile_measures(peak_index: bool = False) -> list:
+def _rides_by_hour() -> Column:
+    # Plain counts keep the aggregation hashed however many stations there are;
+    # ``mode`` would fall back to sorting.
+    return F.array(*[F.count_if(F.col("hour") == h) for h in range(24)])
+
+
+def _busiest(by_hour: Column) -> Column:
+    """The busiest hour of 24 counts, the lowest on a tie; NULL if all are 0."""
+    most = F.array_max(by_hour)
+    return F.when(most > 0, F.array_position(by_hour, most) - 1).cast("int")
+
+
+def profile_measures() -> list:
     """The aggregate expressions of a station profile.
 
-    ``peak_hour`` is the busiest start hour, the lowest hour on a tie;
-    ``peak_index`` optionally adds that hour's 1-based position among the
-    distinct hours the station has seen (at most 24 values per station).
+    ``peak_hour`` is the busiest start hour, the lowest hour on a tie.
     """
-    aggs = [
+    return [
         F.count(F.lit(1)).alias("total_rides"),
         _mean("distance").alias("avg_distance"),
         F.count_if(F.col("member_casual") == "casual").alias("casual_rides"),
         F.count_if(F.col("member_casual") == "member").alias("member_rides"),
-        F.mode("hour", deterministic=True).cast("int").alias("peak_hour"),
+        _rides_by_hour().alias("_by_hour"),
         F.count_if(F.col("is_weekend")).alias("rides_weekend"),
         _mean("start_lat").alias("start_lat"),
         _mean("start_lng").alias("start_lng"),
     ]
-    if peak_index:
-        aggs.append(F.array_sort(F.collect_set("hour")).alias("_hours"))
-    return aggs
 
 
 def enrich_for_profile(rides: DataFrame) -> DataFrame:
@@ -67,20 +74,17 @@ def station_profile(rides: DataFrame, keys=("start_station_id",), enriched: bool
     """
     keys = list(keys)
     source = rides if enriched else enrich_for_profile(rides)
-    return source.groupBy(*keys).agg(*profile_measures()).select(*keys, *MEASURES)
+    measured = source.groupBy(*keys).agg(*profile_measures())
+    return measured.withColumn("peak_hour", _busiest(F.col("_by_hour"))).select(*keys, *MEASURES)
 
 
 def peak_hour_index(rides: DataFrame, key: str = "start_station_id") -> DataFrame:
     """Per station: ``peak_hour`` and its 1-based position among the station's distinct hours."""
-    source = with_calendar(rides)
-    agg = source.groupBy(key).agg(
-        F.mode("hour", deterministic=True).cast("int").alias("peak_hour"),
-        F.array_sort(F.collect_set("hour")).alias("_hours"),
-    )
-    index = F.when(
-        F.col("peak_hour").isNotNull(), F.array_position("_hours", F.col("peak_hour")).cast("int")
-    )
-    return agg.select(key, "peak_hour", index.alias("peak_index"))
+    counted = with_calendar(rides).groupBy(key).agg(_rides_by_hour().alias("_by_hour"))
+    peaks = counted.withColumn("peak_hour", _busiest(F.col("_by_hour")))
+    up_to_peak = F.slice("_by_hour", 1, F.coalesce("peak_hour", F.lit(0)) + 1)
+    index = F.when(F.col("peak_hour").isNotNull(), F.size(F.filter(up_to_peak, lambda rides: rides > 0)))
+    return peaks.select(key, "peak_hour", index.alias("peak_index"))
 
 
 def hourly_rides(rides: DataFrame, keys="start_station_id") -> DataFrame:

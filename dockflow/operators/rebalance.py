@@ -48,15 +48,16 @@ def deficit_stations(scored: DataFrame, means: DataFrame | None = None, keys=STA
     )
 
 
-def rebalancing_plan(scored: DataFrame, keys=STATION_KEYS, carry=()) -> DataFrame:
+def rebalancing_plan(scored: DataFrame, keys=STATION_KEYS, carry=(), means: DataFrame | None = None) -> DataFrame:
     """Donors and receivers in one table: ``side`` and ``amount`` against the cluster mean.
 
     Rows exactly at the mean are in neither side.  Donors are not paired with
     receivers here (``rebalancing_transfers`` pairs them); per cluster the two
     sides' amounts sum to the same total.  ``carry`` names further columns of
-    ``scored`` to keep.
+    ``scored`` to keep; ``means`` is the result of ``cluster_demand`` if it is
+    known already.
     """
-    means = cluster_demand(scored)
+    means = cluster_demand(scored) if means is None else means
     j = _with_cluster_avg(scored, means).where(F.col("predicted_demand") != F.col("cluster_avg"))
     side = F.when(F.col("predicted_demand") < F.col("cluster_avg"), F.lit("surplus")).otherwise(F.lit("deficit"))
     return j.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.normal import normal_density, normal_quantile
@@ -32,6 +32,9 @@ def drop_outliers(df: DataFrame, limit: float = 3.0, value: str = "avg_distance"
 
 # ------------------------------------------------------------ kernel density
 
+#: Bins to a bandwidth in the binned density.
+BINS_PER_BANDWIDTH = 32
+
 
 def _bandwidth(n: Column, sd: Column, iqr: Column, first: Column) -> Column:
     """Silverman's rule: 0.9 * min(sd, IQR/1.34) * n^(-1/5), with fall-backs when it is 0."""
@@ -45,22 +48,26 @@ def _value_counts(df: DataFrame, value: str, group: str) -> DataFrame:
 
 
 def _group_stats(counts: DataFrame, value: str, group: str) -> DataFrame:
-    """Per group: n, sample deviation, type-7 quartiles and one value, all from weighted counts."""
+    """Per group: n, sample deviation, type-7 quartiles and one value, all from weighted counts.
+
+    Deviations are taken from the group's mean before they are squared, so a
+    group with a single value has a deviation of exactly 0 whatever its size.
+    """
     v = F.col(value).cast("double")
     w = F.col("_w").cast("double")
-    agg = counts.groupBy(group).agg(
+    whole = Window.partitionBy(group)
+    from_first = counts.withColumn("_first", F.min(v).over(whole))
+    mean = F.col("_first") + F.sum(w * (v - F.col("_first"))).over(whole) / F.sum(w).over(whole)
+    agg = from_first.withColumn("_mean", mean).groupBy(group).agg(
         F.sum("_w").alias("_n"),
-        F.sum(w * v).alias("_sx"),
-        F.sum(w * v * v).alias("_sxx"),
+        F.sum(w * F.pow(v - F.col("_mean"), 2)).alias("_squares"),
         F.percentile(v, F.lit(0.25), F.col("_w")).alias("_q1"),
         F.percentile(v, F.lit(0.75), F.col("_w")).alias("_q3"),
-        F.min(v).alias("_first"),
+        F.min("_first").alias("_first"),
     )
-    n = F.col("_n").cast("double")
-    var = (F.col("_sxx") - F.col("_sx") * F.col("_sx") / n) / (n - 1)
-    sd = F.sqrt(F.greatest(var, F.lit(0.0)))
+    sd = F.sqrt(F.col("_squares") / (F.col("_n") - 1))
     return agg.where(F.col("_n") >= 2).select(
-        group, "_n", _bandwidth(n, sd, F.col("_q3") - F.col("_q1"), F.col("_first")).alias("_b")
+        group, "_n", _bandwidth(F.col("_n").cast("double"), sd, F.col("_q3") - F.col("_q1"), F.col("_first")).alias("_b")
     )
 
 
@@ -78,47 +85,44 @@ def kernel_density(
 ) -> DataFrame:
     """Gaussian kernel density of ``value`` per ``group`` on a common grid.
 
-    ``exact`` sums the kernel over every value: rides are first reduced to
-    (group, value, count), so the sum is exact and its cost depends on the
-    number of distinct values, not on the number of rides.  ``binned`` spreads
-    each value linearly over the two nearest grid points and sums the kernel
-    over the grid bins, so its cost is bounded by ``points`` squared per group
-    whatever the values are; its error is small against the largest density.
-    Groups with fewer than two values are dropped; NULL is a group.
+    Rows are first reduced to (group, value, count); ``count_density`` does
+    the rest.  Groups with fewer than two values are dropped; NULL is a group.
+    """
+    return count_density(_value_counts(df, value, group), value, group, points, method, x_name)
+
+
+def count_density(
+    counts: DataFrame, value: str, group: str, points: int = 512, method: str = "exact", x_name: str = "x"
+) -> DataFrame:
+    """``kernel_density`` of values that occur ``_w`` times each.
+
+    ``exact`` sums the kernel over every distinct value.  ``binned`` spreads
+    each value linearly over the two nearest of the group's bins, which are
+    ``BINS_PER_BANDWIDTH`` to a bandwidth, and sums the kernel over the bins:
+    the error stays below a thousandth of the group's largest density at any
+    number of rows, and many distinct values cost no more than the bins they
+    fall in.
     """
-    # The three uses of ``counts`` share one shuffle through exchange reuse.
-    counts = _value_counts(df, value, group)
     stats = _group_stats(counts, value, group)
     grid = _grid(counts, value, points)
+    v = F.col(value).cast("double")
     if method == "exact":
-        terms = counts.select(group, F.col(value).cast("double").alias("_v"), "_w")
+        terms = counts.select(F.col(group).alias("_tg"), v.alias("_v"), "_w")
     elif method == "binned":
-        g = grid.agg(F.min("x").alias("_lo"), ((F.max("x") - F.min("x")) / F.lit(points - 1)).alias("_step"))
-        pos = F.when(F.col("_step") > 0, (F.col(value) - F.col("_lo")) / F.col("_step")).otherwise(F.lit(0.0))
-        left = F.least(F.floor(pos), F.lit(points - 1))
-        frac = pos - left
-        spread = counts.crossJoin(F.broadcast(g)).select(
-            group,
-            "_lo",
-            "_step",
-            F.explode(
-                F.array(
-                    F.struct(left.alias("_i"), (F.col("_w") * (F.lit(1.0) - frac)).alias("_wt")),
-                    F.struct((left + 1).alias("_i"), (F.col("_w") * frac).alias("_wt")),
-                )
-            ).alias("_bin"),
-        )
-        terms = (
-            spread.where(F.col("_bin._wt") > 0)
-            .groupBy(group, "_lo", "_step", F.col("_bin._i").alias("_i"))
-            .agg(F.sum("_bin._wt").alias("_w"))
-            .select(group, (F.col("_lo") + F.col("_i") * F.col("_step")).alias("_v"), "_w")
+        widths = stats.select(F.col(group).alias("_tg"), (F.col("_b") / BINS_PER_BANDWIDTH).alias("_width"))
+        place = v / F.col("_width")
+        share = place - F.floor(place)
+        bins = F.array(
+            F.struct(F.floor(place).alias("bin"), (F.col("_w") * (1 - share)).alias("w")),
+            F.struct((F.floor(place) + 1).alias("bin"), (F.col("_w") * share).alias("w")),
         )
+        spread = counts.join(widths, counts[group].eqNullSafe(widths["_tg"])).select("_tg", "_width", F.inline(bins))
+        binned = spread.groupBy("_tg", "_width", "bin").agg(F.sum("w").alias("_w"))
+        terms = binned.select("_tg", (F.col("bin") * F.col("_width")).alias("_v"), "_w")
     else:
         raise ValueError(f"unknown method {method!r}")
-    # Both sides are small: groups x distinct values (or grid bins), and groups x grid points.
+    # Both sides are small: groups x distinct values (or bins), and groups x grid points.
     per_point = stats.crossJoin(F.broadcast(grid))
-    terms = terms.withColumnRenamed(group, "_tg")
     joined = per_point.join(terms, per_point[group].eqNullSafe(terms["_tg"])).drop("_tg")
     kern = F.col("_w") * normal_density((F.col("x") - F.col("_v")) / F.col("_b"))
     dens = joined.groupBy(group, "point", "x", "_n", "_b").agg(F.sum(kern).alias("_k"))
@@ -145,22 +149,27 @@ def residuals(scored: DataFrame, keys, prediction: str = "predicted_demand", act
     return scored.select(*keys, actual, prediction, (F.col(actual) - F.col(prediction)).alias("residual"))
 
 
+def _ranked_quantile(value: str, share: float) -> Column:
+    """Type-7 quantile of rows that carry their rank ``_i`` and their number ``_n``."""
+    place = (F.col("_n") - 1) * F.lit(share) + 1
+    low, high = (F.max(F.when(F.col("_i") == end(place), F.col(value))) for end in (F.floor, F.ceil))
+    part = F.max(place - F.floor(place))
+    return low + part * (high - low)
+
+
 def residual_qq(res: DataFrame, keys, value: str = "residual") -> DataFrame:
     """Residuals against standard normal quantiles, with the line through the quartiles.
 
     Rank ``i`` of ``n`` gets the quantile of ``(i - a) / (n + 1 - 2a)``, with
     ``a = 3/8`` for ``n <= 10`` and ``1/2`` otherwise.  The line passes
     through the type-7 quartiles of the residuals.  The rank is computed with
-    the distributed global rank, and ``n`` and the quartiles are one row.
+    the distributed global rank, and the quartiles are read off the ranked rows.
     """
     known = res.where(F.col(value).isNotNull())
     order = [F.col(value).asc()] + [F.col(k).asc_nulls_last() for k in keys]
     ranked = with_global_rank(known.select(*keys, value), order, "_i")
-    stats = known.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile(value, F.lit(0.25)).alias("_q1"),
-        F.percentile(value, F.lit(0.75)).alias("_q3"),
-    )
+    size = ranked.agg(F.count(F.lit(1)).alias("_n"))
+    stats = ranked.crossJoin(F.broadcast(size)).groupBy("_n").agg(_ranked_quantile(value, 0.25).alias("_q1"), _ranked_quantile(value, 0.75).alias("_q3"))
     z1 = normal_quantile(F.lit(0.25))
     z3 = normal_quantile(F.lit(0.75))
     stats = stats.withColumn("slope", (F.col("_q3") - F.col("_q1")) / (z3 - z1)).withColumn(

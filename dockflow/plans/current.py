@@ -10,6 +10,7 @@ from dockflow.config import job_dir
 from dockflow.plans import sql
 from dockflow.operators import enrich, profile, revenue, spatial, stations, validation
 from dockflow.plans.inputs import (
+    STATION_POINT,
     current_station_zones,
     current_with_zone,
     load_current,
@@ -48,7 +49,7 @@ def tariff_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def station_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean start point of each current station id."""
-    return spatial.station_centroids(load_current(spark, base_dir)).select("start_station_id", "lng", "lat")
+    return spatial.station_centroids(load_current(spark, base_dir, STATION_POINT)).select("start_station_id", "lng", "lat")
 
 
 def station_zones(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,8 +63,15 @@ def current_rides_with_zone(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Profile per current (station id, name, borough), not written."""
-    return profile.station_profile(current_with_zone(spark, base_dir), PROFILE_KEYS)
+    """Profile per current (station id, name, borough), not written.
+
+    The borough depends on the station id alone, so it is joined onto the
+    finished profile instead of onto every ride.
+    """
+    current = load_current(spark, base_dir)
+    measured = profile.station_profile(current, ["start_station_id", "start_station_name"])
+    zoned = spatial.rides_with_zone(measured, current_station_zones(spark, base_dir, current))
+    return zoned.select(*PROFILE_KEYS, *profile.MEASURES)
 
 
 def current_station_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -119,14 +119,19 @@ def longest_ride_stations(spark: SparkSession, base_dir: str, k: int = 5) -> Dat
     return stations.longest_ride_stations(rides, top)
 
 
+def _exported_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    # Repeated rides cannot change a count of distinct values, so they stay.
+    return type_history_rows(read_table(spark, base_dir, "ride_history"))
+
+
 def distinct_station_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of distinct history station ids."""
-    return stations.distinct_station_count(load_history(spark, base_dir))
+    return stations.distinct_station_count(_exported_rows(spark, base_dir))
 
 
 def stations_per_borough(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct station-and-borough pairs per stated borough."""
-    return stations.stations_per_group(load_history(spark, base_dir), "boro_name")
+    return stations.stations_per_group(_exported_rows(spark, base_dir), "boro_name")
 
 
 def hourly_density(spark: SparkSession, base_dir: str, points: int = 512) -> DataFrame:

@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.operators.spatial import rides_with_zone, station_centroids, station_zones
-from dockflow.sources.rides import current_rides, history_rides, read_table
+from dockflow.sources.rides import RIDE_COLUMNS, current_rides, history_rides, read_table
 from dockflow.sources.tariff import tariff_table
 from dockflow.sources.zones import zone_polygons
 
+STATION_POINT = ("start_station_id", "start_lat", "start_lng")
+
 
 def load_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """History rides, typed, one row per ride."""
     return history_rides(read_table(spark, base_dir, "ride_history"))
 
 
-def load_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current rides, typed, latest delivery per ride."""
-    return current_rides(read_table(spark, base_dir, "ride_current"))
+def load_current(spark: SparkSession, base_dir: str, columns=tuple(RIDE_COLUMNS)) -> DataFrame:
+    """Current rides, typed, latest delivery per ride, with the given columns."""
+    return current_rides(read_table(spark, base_dir, "ride_current"), columns)
 
 
 def load_zones(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def load_tariff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def current_station_zones(spark: SparkSession, base_dir: str, current: DataFrame | None = None) -> DataFrame:
     """Borough of each current station id by its mean start point."""
-    current = load_current(spark, base_dir) if current is None else current
+    current = load_current(spark, base_dir, STATION_POINT) if current is None else current
     return station_zones(station_centroids(current), load_zones(spark, base_dir))
 
 

@@ -87,7 +87,7 @@ def publish_rebalancing(
     _write(rebalance.imbalance_by_zone(surplus, deficit), os.path.join(out, "imbalance_by_zone"), written)
     _write(rebalance.lowest_demand(surplus, k), os.path.join(out, "lowest_demand"), written)
     _write(rebalance.highest_demand(deficit, k), os.path.join(out, "highest_demand"), written)
-    plan = _write(rebalance.rebalancing_plan(scored), os.path.join(out, "plan"), written)
+    plan = _write(rebalance.rebalancing_plan(scored, means=means), os.path.join(out, "plan"), written)
     located = scored if points is None else with_points(scored, points)
     moves = _write(rebalance.rebalancing_transfers(located), os.path.join(out, "transfers"), written)
     _write(rebalance.transfers_by_borough(moves), os.path.join(out, "transfers_by_borough"), written)

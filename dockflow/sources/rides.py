@@ -93,7 +93,12 @@ def latest_delivery(deliveries: DataFrame, key: str = "ride_id", order: str = "i
     return merged.select(key, *[F.col(f"_latest.{c}").alias(c) for c in others], F.col(f"_latest.{order}").alias(order))
 
 
-def current_rides(raw: DataFrame) -> DataFrame:
-    """Typed current rides, one row per ``ride_id``, the latest delivery winning."""
-    typed = type_current_deliveries(raw)
-    return latest_delivery(typed).select(*RIDE_COLUMNS, "ingested_at")
+def current_rides(raw: DataFrame, columns=tuple(RIDE_COLUMNS)) -> DataFrame:
+    """Typed current rides, one row per ``ride_id``, the latest delivery winning.
+
+    Only ``columns`` are read and merged; the optimiser cannot drop unused ones
+    from the merge by itself.
+    """
+    kept = [c for c in RIDE_COLUMNS if c in columns or c == "ride_id"]
+    typed = type_current_deliveries(raw).select(*kept, "ingested_at")
+    return latest_delivery(typed).select(*kept, "ingested_at")

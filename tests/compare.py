@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ["ride_history", "ride_current", "ride_csv_lines", "zone_shapes", "ride_tariff"]
+TABLES = ["ride_history", "ride_current", "ride_csv_lines", "zone_shapes", "ride_tariff", "ride_returns", "weather_observations"]
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list, list]:

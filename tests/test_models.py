@@ -109,3 +109,12 @@ def test_full_report_run_publishes_every_table(spark):
     assert out["model_report"] == 1 and out["distinct_station_count"] == 1
     assert out["plan"] == out["surplus"] + out["deficit"]
     assert out["transfers"] <= out["plan"]
+
+
+def test_clusters_do_not_depend_on_partitions(spark):
+    points = spark.range(20_000).selectExpr("CAST(id AS string) AS start_station_id", "40.6 + 0.3 * rand(1) AS start_lat", "-74 + 0.3 * rand(2) AS start_lng")
+    rows = [tuple(r) for r in points.collect()]
+    df = spark.createDataFrame(rows, points.schema)
+    found = [{r[0]: r[1:] for r in clustering.cluster_stations(df.repartition(n)).collect()} for n in (1, 3, 7)]
+    for other in found[1:]:
+        assert all(found[0][k][0] == v[0] and found[0][k][1:] == pytest.approx(v[1:], abs=1e-9) for k, v in other.items())

@@ -121,3 +121,21 @@ def test_shuffle_partitions_follow_data_size(spark, tmp_path):
     (tmp_path / "b").mkdir()
     (tmp_path / "b" / "c").write_bytes(b"y" * 24)
     assert input_bytes(spark, str(tmp_path)) == 1024
+
+
+@pytest.mark.parametrize("rides", [10**5, 10**7, 10**9])
+def test_binned_density_keeps_its_bound_at_any_size(spark, rides):
+    shares = [1, 1, 1, 1, 2, 4, 9, 18, 24, 15, 12, 13, 15, 16, 17, 20, 26, 32, 27, 19, 13, 9, 6, 3]
+    rows = [("day", hour, rides * share // sum(shares)) for hour, share in enumerate(shares)] + [("one hour", 7, rides)]
+    counts = spark.createDataFrame(rows, "g string, hour int, _w long")
+    exact, binned = (
+        {(r["g"], r["point"]): r["density"] for r in stats.count_density(counts, "hour", "g", method=method).collect()}
+        for method in ("exact", "binned")
+    )
+    assert exact.keys() == binned.keys()
+    for group in ("day", "one hour"):
+        peak = max(d for (g, _), d in exact.items() if g == group)
+        assert max(abs(d - binned[key]) for key, d in exact.items() if key[0] == group) <= 1e-3 * peak
+    # All rides in one hour: no deviation, so the bandwidth follows from the hour itself.
+    at_peak = 1 / (0.9 * 7 * rides**-0.2 * (2 * 3.141592653589793) ** 0.5)
+    assert max(d for (g, _), d in exact.items() if g == "one hour") == pytest.approx(at_peak, rel=0.2)

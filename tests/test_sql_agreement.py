@@ -2,7 +2,7 @@
 
 import pytest
 
-from dockflow.plans import csv, current, history, modelling
+from dockflow.plans import csv, current, history, modelling, trends
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -45,6 +45,10 @@ CASES = {
     "csv_rides": (csv.csv_rides, csv.CSV_RIDES_SQL),
     "csv_quarantine": (csv.csv_quarantine, csv.CSV_QUARANTINE_SQL),
     "csv_rides_dedup": (csv.csv_rides_dedup, csv.CSV_RIDES_DEDUP_SQL),
+    "station_net_flow": (trends.station_net_flow, trends.STATION_NET_FLOW_SQL),
+    "opening_bikes_needed": (trends.opening_bikes_needed, trends.OPENING_BIKES_NEEDED_SQL),
+    "station_year_over_year": (trends.station_year_over_year, trends.STATION_YEAR_OVER_YEAR_SQL),
+    "rides_by_weather": (trends.rides_by_weather, trends.RIDES_BY_WEATHER_SQL),
 }
 
 
