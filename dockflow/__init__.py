@@ -13,7 +13,8 @@ Sub-packages:
 - ``operators``  station profiles, spatial joins, statistics, ranking, rebalancing, revenue
 - ``models``     train/test split, features, clustering and the demand model (MLlib)
 - ``plans``      end-to-end jobs that read tables from a folder and compose operators
+- ``store``      tables and models built once and reused while their inputs stay the same
 - ``streaming``  Structured Streaming jobs for ride deliveries and landing CSV files
 """
 
-__version__ = "0.1.1"
+__version__ = "0.2.0"

@@ -33,6 +33,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def require_utc(spark: SparkSession) -> None:
+    """Raise ValueError unless the session reads wall-clock times as UTC; any other zone shifts hours and days."""
+    zone, java = spark.conf.get("spark.sql.session.timeZone"), spark.sparkContext._jvm.java.time
+    if not java.ZoneId.of(zone).getRules().equals(java.ZoneOffset.UTC.getRules()):
+        raise ValueError(f"set spark.sql.session.timeZone to UTC for ride times; it is {zone}")
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "dockflow", job, uuid.uuid4().hex)

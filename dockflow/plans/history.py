@@ -11,55 +11,18 @@ from dockflow.config import job_dir
 from dockflow.plans import sql
 from dockflow.operators import enrich, profile, stations, stats, validation
 from dockflow.plans.inputs import load_history
-from dockflow.sources.rides import RIDE_COLUMNS, history_rides as type_history, read_table, type_history_rows
-
-HISTORY_COLUMNS = RIDE_COLUMNS + ["boro_name"]
-
-
-def publish_rides_by_month(rows: DataFrame, path: str, ts: str = "started_at", key: str = "ride_id", months: int = 12) -> DataFrame:
-    """Write typed ride rows as one row per ``key``, partitioned by start month (``yyyyMM``); read them back.
-
-    Repeats of a ride are copies, so they share their start month, and the
-    repeats are collapsed within (month, ride).  The one shuffle this takes is
-    keyed by the month and a slice of the ride-id hash, about
-    ``shuffle partitions / months`` slices per month: every task then holds
-    rides of one month (or a few), writes one file per month it holds, and a
-    busy month is still spread over many tasks.  A shuffle by ride id alone
-    would give every task rides of every month and so a file per task and
-    month.  Rides without a start time land in the default partition.
-    """
-    spark = rows.sparkSession
-    slices = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // max(1, months))
-    staged = rows.withColumns(
-        {"start_month": F.date_format(ts, "yyyyMM"), "_slice": F.pmod(F.xxhash64(F.col(key)), F.lit(slices))}
-    )
-    # The collapse groups by the shuffle's keys and the ride, so it needs no second shuffle.
-    laid = staged.repartition("start_month", "_slice").dropDuplicates(["start_month", "_slice", key]).drop("_slice")
-    laid.write.mode("overwrite").partitionBy("start_month").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _history_where(spark: SparkSession, base_dir: str, column: str, value: str) -> DataFrame:
-    """Typed history rides with ``column == value``.
-
-    The filter is applied to the raw export first, where it reaches the
-    Parquet scan, and again after typing, which only turns ``NA`` into NULL.
-    """
-    raw = enrich.rides_where(read_table(spark, base_dir, "ride_history"), column, value)
-    return enrich.rides_where(type_history(raw), column, value)
 
 
 def history_rides(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed history rides, one per ride id, published as a table partitioned by start month.
+    """Typed history rides, one per ride id, from the table partitioned by start month that all jobs share.
 
     Times that do not parse are NULL, not errors; how many rides have each
     such fault is published next to the rides.
     """
     out = job_dir(spark, "history_rides")
-    rows = type_history_rows(read_table(spark, base_dir, "ride_history"))
-    rides = publish_rides_by_month(rows, os.path.join(out, "rides")).select(*HISTORY_COLUMNS)
+    rides = load_history(spark, base_dir)
     faults = validation.ride_faults(rides, "history").where(F.col("fault").isin("bad_start_time", "bad_end_time"))
-    faults.write.mode("overwrite").parquet(os.path.join(out, "time_faults"))
+    faults.write.parquet(os.path.join(out, "time_faults"))
     return rides
 
 
@@ -119,19 +82,14 @@ def longest_ride_stations(spark: SparkSession, base_dir: str, k: int = 5) -> Dat
     return stations.longest_ride_stations(rides, top)
 
 
-def _exported_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    # Repeated rides cannot change a count of distinct values, so they stay.
-    return type_history_rows(read_table(spark, base_dir, "ride_history"))
-
-
 def distinct_station_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of distinct history station ids."""
-    return stations.distinct_station_count(_exported_rows(spark, base_dir))
+    return stations.distinct_station_count(load_history(spark, base_dir))
 
 
 def stations_per_borough(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct station-and-borough pairs per stated borough."""
-    return stations.stations_per_group(_exported_rows(spark, base_dir), "boro_name")
+    return stations.stations_per_group(load_history(spark, base_dir), "boro_name")
 
 
 def hourly_density(spark: SparkSession, base_dir: str, points: int = 512) -> DataFrame:
@@ -158,13 +116,13 @@ def ride_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rides_of_station(spark: SparkSession, base_dir: str, station_id: str = "QZ101") -> DataFrame:
     """History rides starting at one station id."""
-    rides = _history_where(spark, base_dir, "start_station_id", station_id)
+    rides = enrich.rides_where(load_history(spark, base_dir), "start_station_id", station_id)
     return rides.select("ride_id", "start_station_id", "start_station_name", "started_at", "member_casual", "rideable_type", "boro_name")
 
 
 def rides_of_borough(spark: SparkSession, base_dir: str, boro: str = "Manhattan") -> DataFrame:
     """History rides whose stated borough is ``boro``."""
-    rides = _history_where(spark, base_dir, "boro_name", boro)
+    rides = enrich.rides_where(load_history(spark, base_dir), "boro_name", boro)
     return rides.select("ride_id", "start_station_id", "started_at", "member_casual", "rideable_type", "boro_name")
 
 

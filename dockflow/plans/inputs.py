@@ -4,22 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockflow.config import require_utc
 from dockflow.operators.spatial import rides_with_zone, station_centroids, station_zones
-from dockflow.sources.rides import RIDE_COLUMNS, current_rides, history_rides, read_table
+from dockflow.sources.ride_table import publish_rides_by_month
+from dockflow.sources.rides import RIDE_COLUMNS, current_rides, read_table, type_history_rows
 from dockflow.sources.tariff import tariff_table
 from dockflow.sources.zones import zone_polygons
+from dockflow.store import kept_table
 
 STATION_POINT = ("start_station_id", "start_lat", "start_lng")
 
 
 def load_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """History rides, typed, one row per ride."""
-    return history_rides(read_table(spark, base_dir, "ride_history"))
+    """History rides, typed, one row per ride.
+
+    The first job to ask for them writes them as a table partitioned by start
+    month; all others read that table, until the export changes.
+    """
+    require_utc(spark)
+    rides = kept_table(spark, "history-rides", base_dir, "ride_history", lambda raw, path: publish_rides_by_month(type_history_rows(raw), path))
+    return rides.select(*RIDE_COLUMNS, "boro_name")
 
 
 def load_current(spark: SparkSession, base_dir: str, columns=tuple(RIDE_COLUMNS)) -> DataFrame:
-    """Current rides, typed, latest delivery per ride, with the given columns."""
-    return current_rides(read_table(spark, base_dir, "ride_current"), columns)
+    """Current rides, typed, latest delivery per ride, with the given columns, the ride id and the delivery time.
+
+    Like the history rides, they are merged once for all jobs.
+    """
+    require_utc(spark)
+    rides = kept_table(spark, "current-rides", base_dir, "ride_current", lambda raw, path: current_rides(raw).write.parquet(path))
+    return rides.select(*[c for c in RIDE_COLUMNS if c in columns or c == "ride_id"], "ingested_at")
 
 
 def load_zones(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,11 +10,13 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.config import job_dir
-from dockflow.models import clustering, demand, features, split, store
+from dockflow import store
+from dockflow.models import clustering, demand, features, split
 from dockflow.operators import stats
 from dockflow.plans import sql
 from dockflow.plans.current import current_profile
@@ -43,80 +45,95 @@ def cluster_stations(spark: SparkSession, base_dir: str, k: int = 5, seed: int =
     return clustering.cluster_stations(clean, STATION_KEY, k, seed)
 
 
-def _fit_and_report(data: DataFrame, feats, all_labels: DataFrame, seed: int, model_dir: str, **params):
+def _fit(data: DataFrame, feats, all_labels: DataFrame, seed: int, out: str) -> None:
+    """Fit the demand model on a split of ``data``; write the model, its report and its scored test stations below ``out``."""
     data = data.persist()
+    parts = split.train_test_split(data, STATION_KEY, 0.8, seed).persist()
     try:
-        s = split.train_test_split(data, STATION_KEY, 0.8, seed).persist()
-        model = demand.fit_demand_model(s.where(F.col("in_train")), feats, seed=seed, **params)
-        model.write().overwrite().save(model_dir)
-        report = demand.fit_report(model, s, all_labels)
-        rows = report.collect()
-        s.unpersist()
+        model = demand.fit_demand_model(parts.where("in_train"), feats, seed=seed)
+        model.write().save(os.path.join(out, "demand_model"))
+        demand.fit_report(model, parts, all_labels).write.parquet(os.path.join(out, "report"))
+        tested = demand.predict_demand(model, parts.where("NOT in_train"), "predicted").withColumnRenamed("label", "actual")
+        tested.select(*STATION_KEY, "actual", "predicted").write.parquet(os.path.join(out, "test_stations"))
     finally:
+        parts.unpersist()
         data.unpersist()
-    return model, rows
 
 
-def _report_frame(spark: SparkSession, rows) -> DataFrame:
-    return spark.createDataFrame(rows, "train_rows bigint, test_rows bigint, test_rmse double, baseline_rmse double")
+def _settings(**more) -> dict:
+    return {"rounds": demand.ROUNDS, "depth": demand.MAX_DEPTH, "step": demand.STEP_SIZE, **more}
 
 
-def demand_model_baseline_fit(spark: SparkSession, base_dir: str, seed: int = 123) -> DataFrame:
-    """Fit the first demand model on all history stations; report held-out and baseline error.
+def fit_baseline_model(spark: SparkSession, base_dir: str, seed: int = 123, reuse: bool = True) -> str:
+    """Fit the first demand model, on all history stations; returns the folder that holds it.
 
-    The fitted pipeline is saved below the job folder.
+    A model fitted before on the same inputs with the same settings is used
+    again if ``reuse`` is set.
     """
-    out = job_dir(spark, "demand_model_baseline_fit")
-    data = features.demand_features(history_profile(spark, base_dir))
-    _, rows = _fit_and_report(data, features.DEMAND_FEATURES, data, seed, os.path.join(out, "model"))
-    return _report_frame(spark, rows)
+    out, complete = store.kept_folder(spark, "baseline-demand", base_dir, ["ride_history"], _settings(seed=seed), reuse)
+    if not complete:
+        data = features.demand_features(history_profile(spark, base_dir))
+        _fit(data, features.DEMAND_FEATURES, data, seed, out)
+        store.mark_complete(spark, out)
+    return out
 
 
-def fit_clustered_model(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 123, reuse: bool = True):
-    """The modelling job: drop outliers, cluster, refit with ``cluster`` as a feature.
+def fit_clustered_model(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 123, reuse: bool = True) -> str:
+    """Drop outliers, cluster the rest and refit with ``cluster`` as a feature; returns the folder that holds it all.
 
-    Writes the cleaned, clustered profile, the cluster model, the demand
-    model and its report to the model folder of these inputs and settings;
-    when that folder is already complete (and ``reuse`` is set) the saved
-    models are used.  Returns
-    the demand model and its report rows.
+    The folder has the cleaned, clustered profile, the cluster model, the demand
+    model, its report and its scored test stations.  ``reuse`` works as in
+    ``fit_baseline_model``.
     """
-    settings = {"k": k, "seed": seed, "rounds": demand.ROUNDS, "depth": demand.MAX_DEPTH, "step": demand.STEP_SIZE}
-    out = store.model_dir(spark, "clustered-demand", base_dir, ["ride_history"], settings)
-    report_path = os.path.join(out, "report")
-    if reuse and store.is_complete(spark, out):
-        return PipelineModel.load(os.path.join(out, "demand_model")), spark.read.parquet(report_path).collect()
+    out, complete = store.kept_folder(spark, "clustered-demand", base_dir, ["ride_history"], _settings(k=k, seed=seed), reuse)
+    if complete:
+        return out
     prof = history_profile(spark, base_dir).persist()
     try:
         clean = stats.drop_outliers(prof)
         km = clustering.fit_clusters(clean, STATION_KEY, k, seed)
-        km.write().overwrite().save(os.path.join(out, "cluster_model"))
+        km.write().save(os.path.join(out, "cluster_model"))
         clustered = clustering.with_clusters(clean, km, STATION_KEY).where(F.col("cluster").isNotNull())
-        clustered.write.mode("overwrite").parquet(os.path.join(out, "clean_profile"))
+        clustered.write.parquet(os.path.join(out, "clean_profile"))
         clustered = spark.read.parquet(os.path.join(out, "clean_profile"))
-        data = features.demand_features(clustered, with_cluster=True)
-        all_labels = features.demand_features(prof)
-        model, rows = _fit_and_report(data, CLUSTERED_FEATURES, all_labels, seed, os.path.join(out, "demand_model"))
+        _fit(features.demand_features(clustered, with_cluster=True), CLUSTERED_FEATURES, features.demand_features(prof), seed, out)
     finally:
         prof.unpersist()
-    _report_frame(spark, rows).write.mode("overwrite").parquet(report_path)
     store.mark_complete(spark, out)
-    return model, rows
+    return out
+
+
+def demand_model_baseline_fit(spark: SparkSession, base_dir: str, seed: int = 123, reuse: bool = True) -> DataFrame:
+    """Report of the first demand model: split sizes, test error and the mean baseline."""
+    return spark.read.parquet(os.path.join(fit_baseline_model(spark, base_dir, seed, reuse), "report"))
 
 
 def demand_model_clustered_fit(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 123, reuse: bool = True) -> DataFrame:
     """Report of the clustered demand model: split sizes, test error and the mean baseline."""
-    _, rows = fit_clustered_model(spark, base_dir, k, seed, reuse)
-    return _report_frame(spark, rows)
+    return spark.read.parquet(os.path.join(fit_clustered_model(spark, base_dir, k, seed, reuse), "report"))
+
+
+def demand_model_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both demand models on their test stations: residuals, their normal quantiles and the line through the quartiles."""
+
+    def diagnosed(name: str, folder: str) -> DataFrame:
+        tested = spark.read.parquet(os.path.join(folder, "test_stations"))
+        residuals = stats.residuals(tested, STATION_KEY, "predicted")
+        quantiles = stats.residual_qq(residuals, STATION_KEY).drop("residual").withColumnRenamed("start_station_id", "_id")
+        same = residuals["start_station_id"].eqNullSafe(quantiles["_id"])
+        return residuals.join(quantiles, same).drop("_id").select(F.lit(name).alias("model"), "*")
+
+    baseline = diagnosed("baseline", fit_baseline_model(spark, base_dir))
+    return baseline.union(diagnosed("clustered", fit_clustered_model(spark, base_dir)))
 
 
-def score_stations(profile: DataFrame, model: PipelineModel, k: int = 5, seed: int = 123) -> DataFrame:
-    """Cluster the profile rows afresh and add the model's ``predicted_demand``.
+def score_stations(profile: DataFrame, model: PipelineModel, k: int = 5, seed: int = 123, clusters: KMeansModel | None = None) -> DataFrame:
+    """Cluster the profile rows, afresh or by the fitted ``clusters``, and add the model's ``predicted_demand``.
 
     Rows without a start point get a NULL cluster; their missing feature is
     imputed like any other, so every row is scored.
     """
-    km = clustering.fit_clusters(profile, PROFILE_KEYS, k, seed)
+    km = clusters or clustering.fit_clusters(profile, PROFILE_KEYS, k, seed)
     clustered = clustering.with_clusters(profile, km, PROFILE_KEYS)
     feats = features.demand_features(clustered, PROFILE_KEYS, with_cluster=True)
     scored = demand.predict_demand(model, feats)
@@ -131,7 +148,7 @@ def score_stations(profile: DataFrame, model: PipelineModel, k: int = 5, seed: i
 def scored_current_stations(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Fit the clustered model, score the current profile and publish the scored table."""
     out = job_dir(spark, "score_current_stations") if out is None else out
-    model, _ = fit_clustered_model(spark, base_dir)
+    model = PipelineModel.load(os.path.join(fit_clustered_model(spark, base_dir), "demand_model"))
     profile_path = os.path.join(out, "current_profile")
     current_profile(spark, base_dir).write.mode("overwrite").parquet(profile_path)
     scored = score_stations(spark.read.parquet(profile_path), model)

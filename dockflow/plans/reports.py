@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 
 from dockflow.config import job_dir
 from dockflow.operators import enrich, profile, rebalance, revenue, spatial, stations, stats
-from dockflow.plans import history
-from dockflow.plans.current import ride_costs, station_hour_demand_current
-from dockflow.plans.inputs import load_current
-from dockflow.plans.modelling import demand_model_clustered_fit, scored_current_stations
-from dockflow.sources.rides import read_table, type_history_rows
+from dockflow.plans.current import ride_costs, station_hour_demand_current, station_ride_mix, zone_ride_mix
+from dockflow.plans.inputs import load_current, load_history
+from dockflow.plans.modelling import (
+    demand_model_baseline_fit,
+    demand_model_clustered_fit,
+    demand_model_diagnostics,
+    scored_current_stations,
+)
+
+MODEL_TABLES = {
+    "baseline_model_report": demand_model_baseline_fit,
+    "model_report": demand_model_clustered_fit,
+    "model_diagnostics": demand_model_diagnostics,
+}
 
 
 def _write(df: DataFrame, path: str, written: dict | None = None) -> DataFrame:
@@ -134,7 +143,7 @@ def revenue_projection(spark: SparkSession, base_dir: str, months: int = 12) ->
 
 
 def full_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole analysis in order: type rides, explore, model, score, rebalance, hotspots, price and report.
+    """The whole analysis in order: explore, fit and diagnose both models, score, rebalance, hotspots, price, ride mixes.
 
     Every table is published below one job folder.  The result lists each
     published table with its row count.
@@ -142,12 +151,9 @@ def full_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
     out = job_dir(spark, "full_report_run")
     written = {}
-    rides_path = os.path.join(out, "history_rides")
-    rows = type_history_rows(read_table(spark, base_dir, "ride_history"))
-    rides = history.publish_rides_by_month(rows, rides_path).drop("start_month")
-    written["history_rides"] = rides_path
-    publish_exploration(rides, os.path.join(out, "exploration"), written=written)
-    _write(demand_model_clustered_fit(spark, base_dir), os.path.join(out, "model", "model_report"), written)
+    publish_exploration(load_history(spark, base_dir), os.path.join(out, "exploration"), written=written)
+    for name, table in MODEL_TABLES.items():
+        _write(table(spark, base_dir), os.path.join(out, "model", name), written)
     scored = scored_current_stations(spark, base_dir, os.path.join(out, "scoring"))
     written["scored"] = os.path.join(out, "scoring", "scored")
     _write(station_hour_demand_current(spark, base_dir), os.path.join(out, "current", "station_hour_demand_current"), written)
@@ -157,5 +163,7 @@ def full_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     centroids = spatial.station_centroids(load_current(spark, base_dir))
     publish_hotspots(deficit, centroids, os.path.join(out, "hotspots"), written=written)
     publish_revenue(scored, ride_costs(spark, base_dir), os.path.join(out, "revenue"), written=written)
+    _write(zone_ride_mix(spark, base_dir), os.path.join(out, "mix", "zone_ride_mix"), written)
+    _write(station_ride_mix(spark, base_dir), os.path.join(out, "mix", "station_ride_mix"), written)
     rows = [(name, spark.read.parquet(path).count()) for name, path in written.items()]
     return spark.createDataFrame(rows, "table string, rows bigint")

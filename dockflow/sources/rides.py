@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.config import table_path
+from dockflow.config import require_utc, table_path
 from dockflow.functions.text import text_or_null
 from dockflow.functions.times import parse_current_time, parse_history_time
 
@@ -47,6 +47,7 @@ def _coord(c: str):
 
 
 def _typed(raw: DataFrame, parse, extra: list) -> DataFrame:
+    require_utc(raw.sparkSession)
     cols = []
     for c in RIDE_COLUMNS:
         if c in ("started_at", "ended_at"):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.operators import profile, spatial
 from dockflow.sources.csv_load import load_csv_batch, read_tally
-from dockflow.models.store import is_complete, list_children, mark_complete
+from dockflow.store import is_complete, list_children, mark_complete
 from dockflow.sources.ride_table import append_deliveries, read_latest
 from dockflow.sources.rides import latest_delivery, type_current_deliveries
 

@@ -60,7 +60,7 @@ def test_rides_by_month_collapse_copies_and_keep_months_apart(spark, tmp_path):
     import glob
     from datetime import datetime
 
-    from dockflow.plans.history import publish_rides_by_month
+    from dockflow.sources.ride_table import publish_rides_by_month
 
     # Invented rides: each exported three times, over two months, one without a start time.
     rides = [(f"r{i}", datetime(2023, 1 + i % 2, 1 + i % 28, 8, 0) if i != 5 else None) for i in range(40)]
