@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators import flows, revenue
+from dockflow.operators.weather import hourly_weather
 from dockflow.plans import sql
 from dockflow.plans.current import PROFILE_KEYS
 from dockflow.plans.inputs import current_with_zone, load_current, load_history, load_tariff
@@ -58,10 +59,8 @@ def rides_by_weather(spark: SparkSession, base_dir: str, year: int = 2023, band:
     precipitation was; hours without rides count too.
     """
     hours = spark.sql(f"SELECT explode(sequence(timestamp'{year}-01-01', timestamp'{year}-12-31 23:00:00', interval 1 hour)) AS hour")
-    warmth, rain = (F.when(~F.isnan(c), F.col(c)) for c in ("temperature_c", "precipitation_mm"))
-    latest = F.when(warmth.isNotNull(), F.struct("observed_at", "obs_id", warmth.alias("value")))
-    weather = read_table(spark, base_dir, "weather_observations").groupBy(F.date_trunc("hour", "observed_at").alias("hour"))
-    weather = weather.agg(F.max(latest)["value"].alias("temperature"), F.max(rain > 0).alias("wet"))
+    weather = hourly_weather(read_table(spark, base_dir, "weather_observations"))
+    weather = weather.select("hour", F.col("temperature_c").alias("temperature"), (F.col("precipitation_mm") > 0).alias("wet"))
     rides = load_history(spark, base_dir).groupBy(F.date_trunc("hour", "started_at").alias("hour")).agg(F.count("*").alias("rides"))
     known = hours.join(weather, "hour", "left").join(rides, "hour", "left")
     bands = known.groupBy((F.floor(F.col("temperature") / band) * band).cast("int").alias("band_from"), "wet")

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from dockflow.models import clustering
+from dockflow.models import clustering, hourly
 from dockflow.plans import history, modelling
 from tests.conftest import data_dir
 
@@ -118,3 +118,28 @@ def test_clusters_do_not_depend_on_partitions(spark):
     found = [{r[0]: r[1:] for r in clustering.cluster_stations(df.repartition(n)).collect()} for n in (1, 3, 7)]
     for other in found[1:]:
         assert all(found[0][k][0] == v[0] and found[0][k][1:] == pytest.approx(v[1:], abs=1e-9) for k, v in other.items())
+
+
+@pytest.mark.slow
+def test_diagnostics_hold_the_errors_of_the_reports(spark):
+    base = data_dir("sf0.001")
+    found = modelling.demand_model_diagnostics(spark, base).groupBy("model").agg(
+        F.count("*").alias("rows"), F.sqrt(F.avg(F.pow("residual", F.lit(2)))).alias("rmse"), F.collect_set("start_station_id").alias("ids")
+    )
+    found = {r["model"]: r for r in found.collect()}
+    for name, fit in (("baseline", modelling.demand_model_baseline_fit), ("clustered", modelling.demand_model_clustered_fit)):
+        report = fit(spark, base).first()
+        assert found[name]["rows"] == report["test_rows"]
+        assert math.isclose(found[name]["rmse"], report["test_rmse"], rel_tol=1e-9)
+    held_out = modelling.train_test_split(spark, base).where("NOT in_train").collect()
+    assert set(found["baseline"]["ids"]) == {r["start_station_id"] for r in held_out}
+
+
+def test_hourly_shares_add_up_and_lean_on_the_whole_day(spark):
+    counts = [("a", 8, 300), ("b", 8, 100), ("b", 17, 200), (None, 17, 400)]
+    shares = hourly.station_shares(spark.createDataFrame(counts, "start_station_id string, hour_of_day int, rides long"), prior=100.0)
+    found = {r["start_station_id"]: r["shares"] for r in shares.collect()}
+    assert all(math.isclose(sum(s[h] for s in found.values()), 1.0) for h in range(24))
+    assert math.isclose(found["a"][8], (300 + 100 * 0.3) / 500)
+    assert math.isclose(found["a"][17], 100 * 0.3 / 700)
+    assert math.isclose(found[None][0], 0.4)

@@ -73,3 +73,8 @@ def test_rides_by_month_collapse_copies_and_keep_months_apart(spark, tmp_path):
         month = folder.rsplit("=", 1)[1]
         got = spark.read.parquet(folder).collect()
         assert all((r["started_at"] is None) == (month == "__HIVE_DEFAULT_PARTITION__") for r in got)
+
+
+@pytest.mark.parametrize("job", [history.drop_outliers, current.station_centroids, current.station_avg_cost])
+def test_rides_are_merged_once_for_all_jobs(spark, job):
+    assert "hashpartitioning(ride_id" not in plan_text(job(spark, data_dir("sf0.001")))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from dockflow.plans import csv, current, history, modelling, trends
+from dockflow.plans import csv, current, forecast, history, modelling, trends
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -48,6 +48,7 @@ CASES = {
     "station_net_flow": (trends.station_net_flow, trends.STATION_NET_FLOW_SQL),
     "opening_bikes_needed": (trends.opening_bikes_needed, trends.OPENING_BIKES_NEEDED_SQL),
     "station_year_over_year": (trends.station_year_over_year, trends.STATION_YEAR_OVER_YEAR_SQL),
+    "hourly_demand_forecast": (lambda *at: forecast.hourly_demand_forecast(*at).drop("predicted_rides"), forecast.HOURLY_DEMAND_KNOWN_SQL),
     "rides_by_weather": (trends.rides_by_weather, trends.RIDES_BY_WEATHER_SQL),
 }
 
