@@ -180,8 +180,8 @@ def highest_demand(deficit: DataFrame, k: int = 5, keys=STATION_KEYS) -> DataFra
 
 def hotspot_locations(top: DataFrame, centroids: DataFrame, key: str = "start_station_id") -> DataFrame:
     """Mean start point of each distinct station in ``top`` (k rows, broadcast)."""
-    ids = F.broadcast(top.select(key).distinct())
-    return centroids.join(ids, key, "left_semi").select(key, "lng", "lat")
+    ids = F.broadcast(top.select(F.col(key).alias("_top")).distinct())
+    return centroids.join(ids, F.col(key).eqNullSafe(F.col("_top")), "left_semi").select(key, "lng", "lat")
 
 
 def hotspot_raw_points(
@@ -192,8 +192,8 @@ def hotspot_raw_points(
     Both ``top`` and ``locations`` hold at most k rows and are broadcast; the
     latitude test is a range condition against those few values.
     """
-    ids = F.broadcast(top.select(key).distinct())
+    ids = F.broadcast(top.select(F.col(key).alias("_top")).distinct())
     lats = F.broadcast(locations.where(F.col("lat").isNotNull()).select(F.col("lat").alias("_mlat")))
-    pts = rides.where(F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull()).join(ids, key, "left_semi")
+    pts = rides.where(F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull()).join(ids, F.col(key).eqNullSafe(F.col("_top")), "left_semi")
     near = pts.join(lats, F.abs(pts["start_lat"] - lats["_mlat"]) <= F.lit(lat_tolerance), "left_semi")
     return near.select(key, "start_lng", "start_lat").distinct()

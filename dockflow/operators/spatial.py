@@ -49,12 +49,15 @@ def point_in_rings(rings: Column, x: Column, y: Column) -> Column:
     return (_crossings(rings, x, y) % 2) == 1
 
 
+BOX = ["min_lng", "min_lat", "max_lng", "max_lat"]
+
+
 def _grid_cells(polygons: DataFrame, cell: float) -> DataFrame:
-    """Each polygon once per grid cell its bounding box touches."""
+    """Each distinct bounding box once per grid cell it touches."""
     cx = F.sequence(F.floor(F.col("min_lng") / cell), F.floor(F.col("max_lng") / cell))
     cy = F.sequence(F.floor(F.col("min_lat") / cell), F.floor(F.col("max_lat") / cell))
     return (
-        polygons.select("boro_name", "rings", "min_lng", "min_lat", "max_lng", "max_lat", F.explode(cx).alias("_cx"), cy.alias("_cys"))
+        polygons.select(*BOX).distinct().select(*BOX, F.explode(cx).alias("_cx"), cy.alias("_cys"))
         .select("*", F.explode("_cys").alias("_cy"))
         .drop("_cys")
     )
@@ -65,8 +68,8 @@ def locate_points(points: DataFrame, polygons: DataFrame, x: str = "lng", y: str
 
     The join key is the grid cell of the point (``cell`` degrees); a polygon is
     listed under every cell its bounding box touches, so no containing polygon
-    is missed.  Within a cell the bounding box and then the ray-crossing test
-    decide.  Where several polygons hold a point the lowest name wins; a point
+    is missed.  Only boxes are copied into cells; a point in a box then meets the
+    polygons of that box, where the ray-crossing test decides.  Where several polygons hold a point the lowest name wins; a point
     in none, or with a NULL coordinate, gets NULL.  No point is lost or
     repeated.  The polygon side is small per cell; Spark broadcasts it when its
     size, which it measures, is under the broadcast threshold.
@@ -83,10 +86,12 @@ def locate_points(points: DataFrame, polygons: DataFrame, x: str = "lng", y: str
         & (px <= cells["max_lng"])
         & (py >= cells["min_lat"])
         & (py <= cells["max_lat"])
-        & point_in_rings(cells["rings"], px, py)
     )
-    joined = pts.join(cells, cond, "left").select(*[pts[c] for c in points.columns], pts["_pid"], cells["boro_name"])
-    return joined.groupBy("_pid", *points.columns).agg(F.min("boro_name").alias("boro_name")).drop("_pid")
+    boxed = pts.join(cells, cond, "left").select(*[pts[c] for c in points.columns], pts["_pid"], *[cells[c].alias(f"_{c}") for c in BOX])
+    shapes = polygons.select(*[F.col(c).alias(f"_shape_{c}") for c in BOX], F.col("rings").alias("_rings"), F.col("boro_name").alias("_boro"))
+    holds = [F.col(f"_{c}") == F.col(f"_shape_{c}") for c in BOX] + [point_in_rings(F.col("_rings"), F.col(x), F.col(y))]
+    joined = boxed.join(shapes, holds, "left")
+    return joined.groupBy("_pid", *points.columns).agg(F.min("_boro").alias("boro_name")).drop("_pid")
 
 
 def station_zones(centroids: DataFrame, polygons: DataFrame, key: str = "start_station_id", cell: float = 0.01) -> DataFrame:
@@ -176,7 +181,7 @@ def pairs_within_radius(
     dist = haversine_m("_lat_a", "_lng_a", "_lat_b", "_lng_b", earth_radius)
     out = joined.select("station_a", "station_b", dist.alias("distance")).where(F.col("distance") < radius_m)
     if not include_self:
-        out = out.where(F.col("station_a") != F.col("station_b"))
+        out = out.where(~F.col("station_a").eqNullSafe(F.col("station_b")))
     return out
 
 
@@ -191,6 +196,6 @@ def neighbour_density(
     """Per point with known coordinates: how many points lie under ``radius_m``, itself included."""
     known = points.where(F.col(lat).isNotNull() & F.col(lng).isNotNull()).select(key, lng, lat)
     pairs = pairs_within_radius(known, radius_m, key, lat, lng, earth_radius, include_self=True)
-    counts = pairs.groupBy(F.col("station_a").alias(key)).agg(F.count(F.lit(1)).alias("density"))
-    return known.join(counts, key, "left").select(key, lng, lat, F.coalesce("density", F.lit(0)).cast("bigint").alias("density"))
+    counts = pairs.groupBy("station_a").agg(F.count(F.lit(1)).alias("density"))
+    return known.join(counts, F.col(key).eqNullSafe(F.col("station_a")), "left").select(key, lng, lat, F.coalesce("density", F.lit(0)).cast("bigint").alias("density"))
 

@@ -39,9 +39,10 @@ def longest_ride_stations(rides: DataFrame, top: DataFrame, key: str = "start_st
 
     ``top`` holds at most k rows, so the semi-join broadcasts it.
     """
-    top_small = F.broadcast(top.select(key, "avg_distance"))
-    names = rides.join(top_small.select(key), key, "left_semi").select(key, "start_station_name", "boro_name").distinct()
-    return names.join(top_small, key).select(key, "start_station_name", "boro_name", "avg_distance")
+    top_small = F.broadcast(top.select(F.col(key).alias("_top"), "avg_distance"))
+    same = F.col(key).eqNullSafe(F.col("_top"))
+    names = rides.join(top_small.select("_top"), same, "left_semi").select(key, "start_station_name", "boro_name").distinct()
+    return names.join(top_small, same).select(key, "start_station_name", "boro_name", "avg_distance")
 
 
 def named(df: DataFrame, name: str = "start_station_name") -> DataFrame:

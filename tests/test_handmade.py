@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from dockflow.operators import enrich, profile, revenue, spatial
+from dockflow.operators import enrich, profile, rebalance, revenue, spatial, stations
 from dockflow.sources import current_rides, tariff_table, zone_polygons
 from tests.handmade import raw_current, tariff, zones
 
@@ -101,3 +101,14 @@ def test_history_time_forms(spark):
     )
     got = [r[0] for r in df.select(F.date_format(parse_history_time("t"), "yyyy-MM-dd HH:mm:ss")).collect()]
     assert got == ["2023-01-05 07:05:00", "2023-12-25 17:05:09"] + [None] * 7
+
+
+def test_a_missing_station_id_is_a_station(spark):
+    points = spark.createDataFrame([("a", -73.9, 40.7), (None, -73.9, 40.7), ("far", -73.0, 40.7)], "start_station_id string, lng double, lat double")
+    density = {r["start_station_id"]: r["density"] for r in spatial.neighbour_density(points).collect()}
+    assert density == {"a": 2, None: 2, "far": 1}
+    assert {(r["station_a"], r["station_b"]) for r in spatial.pairs_within_radius(points).collect()} == {("a", None), (None, "a")}
+    top = spark.createDataFrame([(None, 9.0), ("far", 8.0)], "start_station_id string, avg_distance double")
+    assert {r["start_station_id"] for r in rebalance.hotspot_locations(top, points).collect()} == {None, "far"}
+    rides = spark.createDataFrame([(None, "Pier", "X"), ("a", "Lake", "X")], "start_station_id string, start_station_name string, boro_name string")
+    assert [tuple(r) for r in stations.longest_ride_stations(rides, top).collect()] == [(None, "Pier", "X", 9.0)]
