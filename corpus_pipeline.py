@@ -19,7 +19,7 @@ from dockflow.llm.language import UNKNOWN, fit_languages, language
 from dockflow.llm.packing import pack
 from dockflow.llm.shingle_join import near_duplicates
 from dockflow.llm.tables import saved, small
-from dockflow.llm.toxicity import fit_toxicity, toxicity
+from dockflow.llm.toxicity import fit_toxicity, toxicity, wordless_score
 
 #: Documents with a toxicity score from here on are rejected.
 TOXIC_SCORE = 0.3
@@ -28,14 +28,21 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity model, trained on the labelled ones, accepts."""
+    """Documents that the toxicity model, trained on the labelled ones, accepts.
+
+    Only its words make a document toxic: one that scores no higher than a text
+    without words stays.  So all stay if too few are labelled to learn from.
+    """
     weights = fit_toxicity(docs, spark.read.parquet(table_path(folder, "labels")))
-    return docs.where(toxicity(F.col("text"), weights) < TOXIC_SCORE)
+    return docs.where(toxicity(F.col("text"), weights) < max(TOXIC_SCORE, wordless_score(weights) + 1e-9))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the corpus is labelled with."""
-    found = language(F.col("text"), fit_languages(docs))
+    """Documents in a language that the corpus is labelled with; all of them if it has no labels to learn from."""
+    languages = fit_languages(docs)
+    if not languages.languages:
+        return docs
+    found = language(F.col("text"), languages)
     return docs.withColumn("_found", found).where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).drop("_found")
 
 

@@ -78,7 +78,7 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values, bounds = batch["features"].flatten().to_numpy(), np.append(0, np.cumsum(batch["features"].value_lengths().to_numpy()))
         examples += [(values[a:b], y) for a, b, y in zip(bounds, bounds[1:], batch["toxic"].to_pylist())]
-    if examples:
+    if any(not toxic for _, toxic in examples):
         weights = ftrl_weights(examples)
         at = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weights[at])], ["feature", "weight"])
@@ -91,7 +91,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     doc_id, so the training task and its result have a fixed size at any scale;
     the labels alone travel to the texts.  Rows without a label are ignored; a
     document labelled twice counts as toxic if one label says so.  Without any
-    labelled text all weights are 0.
+    text labelled as clean, nothing tells toxic words from others and all
+    weights are 0.
     """
     labels = labels.select("doc_id", "toxic").dropna()
     share = min(1.0, TRAINING_TEXTS / max(labels.count(), 1))
@@ -107,6 +108,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     return weights
 
 
+def wordless_score(weights: np.ndarray) -> float:
+    """The score of a text without words; 0.5 if nothing was learned."""
+    return float(1 / (1 + np.exp(-np.clip(np.float64(weights[DIMENSIONS]), -35, 35))))
+
+
 def toxicity(text: Column, weights: np.ndarray) -> Column:
     """Probability from 0 to 1 that the whole of ``text`` is toxic; an empty or NULL text gets the score of no words."""
 
