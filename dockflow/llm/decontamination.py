@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.tables import saved, small
 
-#: Words of a shingle, and the least weighted similarity of a passage to an item.
+#: Words of a shingle, and the least similarity of a passage to an item.
 WORDS, SIMILARITY = 5, 0.8
 #: Fingerprints may differ in this many of their 64 bits; expected at the least similarity are ten.
 RADIUS = 15
@@ -26,11 +26,11 @@ def _shingles(words: str) -> Column:
 
 
 def _fingerprints(shingles: DataFrame, keys: list[str]) -> DataFrame:
-    """SimHash of the weighted shingles (hash, weight) of each key, with its ``RADIUS`` + 1 blocks.
+    """SimHash of the shingles (hash) of each key, with its ``RADIUS`` + 1 blocks.
 
     Two fingerprints that differ in at most ``RADIUS`` bits agree in a block.
     """
-    votes = [F.sum(F.when(F.getbit("hash", F.lit(b)) == 1, F.col("weight")).otherwise(-F.col("weight"))).alias(f"bit{b}") for b in range(64)]
+    votes = [F.sum(F.when(F.getbit("hash", F.lit(b)) == 1, 1).otherwise(-1)).alias(f"bit{b}") for b in range(64)]
     bits = [F.when(F.col(f"bit{b}") > 0, F.lit(1 << b if b < 63 else -(1 << 63))).otherwise(F.lit(0)) for b in range(64)]
     width = 64 // (RADIUS + 1)
     fingerprint = shingles.groupBy(*keys).agg(*votes).select(*keys, reduce(lambda x, y: x.bitwiseOR(y), bits).alias("fingerprint"))
@@ -42,10 +42,11 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages of ``documents`` that repeat a benchmark item: doc_id, item_id, start (word index), similarity.
 
     Words are runs of letters and digits, whatever their case.  A passage is a
-    window as long as the item; it counts when the weighted Jaccard similarity
-    of the shingles is ``SIMILARITY`` or more, where a shingle weighs less the
-    more items have it.  Each document and item gives one row, the most similar
-    and then first window.  Only windows that share a shingle with some item
+    window as long as the item; it counts when the Jaccard similarity of the
+    shingles is ``SIMILARITY`` or more.  All shingles weigh the same, so wording
+    that an item shares with others, or a text listed under several ids, is
+    found like any other.  Each document and item gives one row, the most
+    similar and then first window.  Only windows that share a shingle with some item
     can be similar, so only those are fingerprinted.  Fingerprints meet within
     ``RADIUS`` bits and the shingles then decide.
 
@@ -55,8 +56,6 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", F.array_remove(_words("text"), "").alias("words")).where(F.size("words") >= WORDS)
     items = items.select("item_id", F.size("words").alias("length"), F.posexplode(_shingles("words")).alias("place", "hash"))
     items = saved(items.distinct(), "benchmark_shingles")
-    weights = saved(items.groupBy("hash").agg((1 / F.count_distinct("item_id")).alias("weight")), "benchmark_weights")
-    weights = small(weights)
 
     shingles = documents.select("doc_id", _words("text").alias("words")).select("doc_id", F.posexplode(_shingles("words")).alias("at", "hash"))
     windows = (
@@ -72,11 +71,9 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select("doc_id", F.explode("windows").alias("window"), "shingles")
         .select("doc_id", "window.*", F.explode(F.slice("shingles", F.col("window.start") + 1, F.col("window.length") - WORDS + 1)).alias("hash"))
         .distinct()
-        .join(weights, "hash", "left")
-        .withColumn("weight", F.coalesce("weight", F.lit(1.0)))
     )
     held = saved(held, "benchmark_window_shingles")
-    items = saved(items.select("item_id", "length", "hash").distinct().join(weights, "hash"), "benchmark_items")
+    items = saved(items.select("item_id", "length", "hash").distinct(), "benchmark_items")
 
     found = _fingerprints(held, ["doc_id", "start", "length"])
     known = _fingerprints(items, ["item_id", "length"]).withColumnRenamed("fingerprint", "known")
@@ -86,13 +83,13 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     window, item = ["doc_id", "start", "length"], ["item_id"]
     common = near.join(held, window).join(small(items.select("item_id", "hash")), ["item_id", "hash"])
-    common = common.groupBy(*window, *item).agg(F.sum("weight").alias("common"))
-    window_weight = held.groupBy(*window).agg(F.sum("weight").alias("window_weight"))
-    item_weight = items.groupBy(*item).agg(F.sum("weight").alias("item_weight"))
-    similarity = F.col("common") / (F.col("window_weight") + F.col("item_weight") - F.col("common"))
+    common = common.groupBy(*window, *item).agg(F.count("*").alias("common"))
+    window_size = held.groupBy(*window).agg(F.count("*").alias("window_size"))
+    item_size = items.groupBy(*item).agg(F.count("*").alias("item_size"))
+    similarity = F.col("common") / (F.col("window_size") + F.col("item_size") - F.col("common"))
     return (
-        common.join(window_weight, window)
-        .join(item_weight, item)
+        common.join(window_size, window)
+        .join(item_size, item)
         .withColumn("similarity", similarity)
         .where(F.col("similarity") >= SIMILARITY - 1e-9)
         .groupBy("doc_id", "item_id")

@@ -116,6 +116,15 @@ def test_benchmark_passages(spark):
     assert benchmark_passages(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_of_items_that_share_wording(spark):
+    """One word of 64 is changed, which leaves 55 of 65 shingles in common."""
+    words = [f"w{i}" for i in range(64)]
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i in range(10)], "item_id long, text string")
+    near = " ".join([*words[:30], "other", *words[31:]])
+    found = benchmark_passages(documents(spark, [near]), benchmark).collect()
+    assert sorted((r["item_id"], r["start"], round(r["similarity"], 6)) for r in found) == [(i, 0, round(55 / 65, 6)) for i in range(10)]
+
+
 def test_word_encoder_equals_whole_texts():
     texts = ["It's 5 o'clock, SIR.\r\n\tOk", "<|endoftext|> a<|endoftext|>b", "\x1c a\x1cb　y É́ ΌΣΟΣ İx ́z", "", "中文 字"]
     tokenizer = Tokenizer.from_file(tokenizer_file())
