@@ -12,7 +12,7 @@ from dockflow.llm.tables import saved, small
 #: Words of a shingle, and the least similarity of a passage to an item.
 WORDS, SIMILARITY = 5, 0.8
 #: Fingerprints may differ in this many of their 64 bits; expected at the least similarity are ten.
-RADIUS = 15
+RADIUS = 20
 
 
 def _words(text: str) -> Column:
@@ -26,16 +26,10 @@ def _shingles(words: str) -> Column:
 
 
 def _fingerprints(shingles: DataFrame, keys: list[str]) -> DataFrame:
-    """SimHash of the shingles (hash) of each key, with its ``RADIUS`` + 1 blocks.
-
-    Two fingerprints that differ in at most ``RADIUS`` bits agree in a block.
-    """
+    """SimHash of the shingles (hash) of each key."""
     votes = [F.sum(F.when(F.getbit("hash", F.lit(b)) == 1, 1).otherwise(-1)).alias(f"bit{b}") for b in range(64)]
     bits = [F.when(F.col(f"bit{b}") > 0, F.lit(1 << b if b < 63 else -(1 << 63))).otherwise(F.lit(0)) for b in range(64)]
-    width = 64 // (RADIUS + 1)
-    fingerprint = shingles.groupBy(*keys).agg(*votes).select(*keys, reduce(lambda x, y: x.bitwiseOR(y), bits).alias("fingerprint"))
-    blocks = [F.shiftrightunsigned("fingerprint", k * width).bitwiseAND((1 << width) - 1) for k in range(RADIUS + 1)]
-    return fingerprint.select("*", F.posexplode(F.array(*blocks)).alias("block", "bits"))
+    return shingles.groupBy(*keys).agg(*votes).select(*keys, reduce(lambda x, y: x.bitwiseOR(y), bits).alias("fingerprint"))
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -46,9 +40,13 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     shingles is ``SIMILARITY`` or more.  All shingles weigh the same, so wording
     that an item shares with others, or a text listed under several ids, is
     found like any other.  Each document and item gives one row, the most
-    similar and then first window.  Only windows that share a shingle with some item
-    can be similar, so only those are fingerprinted.  Fingerprints meet within
-    ``RADIUS`` bits and the shingles then decide.
+    similar and then first window.
+
+    Only windows that share a shingle with some item can be similar, so only
+    those are fingerprinted.  They are compared with all items of their length; those within ``RADIUS`` bits are candidates, and the
+    shingles then decide.  A passage at exactly the least similarity is missed
+    with a chance of less than 1 in 1,000, or 1 in 150 for items of five
+    shingles; the chance falls quickly with higher similarity.
 
     NULL texts and texts under ``WORDS`` words hold no passage, and such items
     are never found.  Repeated documents or items count once.
@@ -77,9 +75,9 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     found = _fingerprints(held, ["doc_id", "start", "length"])
     known = _fingerprints(items, ["item_id", "length"]).withColumnRenamed("fingerprint", "known")
-    near = found.join(small(saved(known, "benchmark_fingerprints")), ["length", "block", "bits"])
+    near = found.join(small(saved(known, "benchmark_fingerprints")), "length")
     near = near.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("known"))) <= RADIUS)
-    near = saved(near.select("doc_id", "start", "length", "item_id").distinct(), "benchmark_candidates")
+    near = saved(near.select("doc_id", "start", "length", "item_id"), "benchmark_candidates")
 
     window, item = ["doc_id", "start", "length"], ["item_id"]
     common = near.join(held, window).join(small(items.select("item_id", "hash")), ["item_id", "hash"])

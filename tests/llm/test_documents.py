@@ -125,6 +125,15 @@ def test_benchmark_passages_of_items_that_share_wording(spark):
     assert sorted((r["item_id"], r["start"], round(r["similarity"], 6)) for r in found) == [(i, 0, round(55 / 65, 6)) for i in range(10)]
 
 
+def test_benchmark_passages_at_the_least_similarity(spark):
+    """One word of 49 is changed, which leaves 40 of 50 shingles in common."""
+    texts = [[f"w{i}x{k}" for k in range(49)] for i in range(300)]
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "item_id long, text string")
+    near = documents(spark, [" ".join([*words[:20], "other", *words[21:]]) for words in texts])
+    found = benchmark_passages(near, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(300)]
+
+
 def test_word_encoder_equals_whole_texts():
     texts = ["It's 5 o'clock, SIR.\r\n\tOk", "<|endoftext|> a<|endoftext|>b", "\x1c a\x1cb　y É́ ΌΣΟΣ İx ́z", "", "中文 字"]
     tokenizer = Tokenizer.from_file(tokenizer_file())
