@@ -92,11 +92,20 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
 
 
+def usual_length(vectors: DataFrame, column: str) -> int:
+    """The most frequent length of the arrays in ``column``, the smaller of equally frequent ones; 1 if all are empty or NULL."""
+    lengths = vectors.groupBy(F.size(column).alias("length")).count().where("length > 0")
+    found = lengths.orderBy(F.desc("count"), "length").first()
+    return found["length"] if found else 1
+
+
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten vectors whose binary codes are nearest to those of every fiftieth vector, itself included."""
+    """The ten vectors whose binary codes are nearest to those of every fiftieth vector, itself included.
+
+    Vectors have the most frequent length of the table; others are left out.
+    """
     vectors = read(spark, folder, "embeddings")
-    dimensions = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
-    code = binary_code(F.col("embedding"), dimensions).alias("code")
+    code = binary_code(F.col("embedding"), usual_length(vectors, "embedding")).alias("code")
     codes = saved(vectors.select(F.col("vec_id").alias("id"), code), "embedding_codes")
     return nearest_codes(codes, codes.where("id % 50 = 0").withColumnRenamed("id", "query_id"), k=10)
 

@@ -9,6 +9,7 @@ from dockflow.config import job_dir
 from dockflow.llm.components import connected_components
 from dockflow.llm.hamming_search import binary_code, nearest_codes
 from dockflow.llm.page_text import extract_text, template_texts
+from dockflow.llm.queries import search_embeddings
 from dockflow.llm.url_rules import judge_urls
 from dockflow.llm.warc import read_archives, write_archives
 
@@ -90,3 +91,12 @@ def test_binary_code_of_odd_vectors(spark):
     vectors = spark.createDataFrame([([1.0, 2.0],), ([2.0, 4.0],), ([1.0],), (None,), ([float("nan"), 1.0],)], "v array<double>")
     codes = [row[0] for row in vectors.select(binary_code(F.col("v"), 2)).collect()]
     assert codes[0] == codes[1] is not None and codes[2:] == [None, None, None]
+
+
+def test_search_with_one_longer_vector(spark, tmp_path):
+    rng = random.Random(5)
+    rows = [(i, [rng.gauss(0, 1) for _ in range(8)]) for i in range(60)] + [(60, [1.0] * 9), (61, []), (62, None)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = search_embeddings(spark, str(tmp_path)).collect()
+    assert sorted((r["query_id"], r["rank"]) for r in found) == [(q, rank) for q in (0, 50) for rank in range(1, 11)]
+    assert {r["id"] for r in found} <= set(range(60))
