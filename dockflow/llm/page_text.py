@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.tables import saved, small
 from dockflow.llm.url_rules import url_host
 
-#: Pages of a host that teach its template, and the most elements such a page may have.
-SAMPLE_PAGES, SAMPLE_ELEMENTS = 8, 400
 #: A text is part of the template if at least so many pages have it in the same place.
 LEAST_PAGES = 4
+#: Ends the path of texts with line breaks, such as verse or addresses; they always count as content.
+BROKEN = "/br"
 #: Elements nested deeper count as their ancestor's.
 DEEPEST = 100
 
@@ -84,15 +84,18 @@ def parse(html: str) -> Element:
 
 
 def blocks(element: Element, path: str = "") -> Iterator[tuple[str, str]]:
-    """Path and text of each block of article text below ``element``, white space turned into single spaces."""
-    text: list[str] = []
+    """Path and text of each block of article text below ``element``, white space turned into single spaces.
+
+    The path of a text whose words are parted only by a line break ends in ``BROKEN``.
+    """
+    text: list[str | None] = []  # None is a line break
 
     def walk(at: Element, path: str) -> Iterator[tuple[str, str]]:
         for item in at.items:
             if isinstance(item, str):
                 text.append(item)
             elif item.tag == "br":
-                text.append(" ")
+                text.append(None)
             elif item.tag in INLINE and not item.aside:
                 yield from walk(item, path)
             else:
@@ -103,91 +106,93 @@ def blocks(element: Element, path: str = "") -> Iterator[tuple[str, str]]:
                     yield from flush(below)
 
     def flush(path: str) -> Iterator[tuple[str, str]]:
-        whole = " ".join("".join(text).split())
+        whole = " ".join("".join(" " if x is None else x for x in text).split())
+        unbroken = " ".join("".join(x or "" for x in text).split())
         text.clear()
         if whole:
-            yield path, whole
+            yield path if whole == unbroken else path + BROKEN, whole
 
     yield from walk(element, path)
     yield from flush(path)
 
 
-def _children(element: Element) -> list[Element]:
-    return [x for x in element.items if isinstance(x, Element) and x.tag not in INLINE and not x.aside]
+def _number(value: str) -> int:
+    return int.from_bytes(hashlib.blake2b(value.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def align(a: Element, b: Element) -> tuple[int, list[tuple[Element, Element]]]:
-    """Simple tree matching: the most pairs of equal elements that keep the order of both trees."""
-    if a.name != b.name:
-        return 0, []
-    left, right = _children(a), _children(b)
-    scores = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    pairs = {}
-    for i, x in enumerate(left):
-        for j, y in enumerate(right):
-            score, pairs[i, j] = align(x, y)
-            scores[i + 1][j + 1] = max(scores[i][j + 1], scores[i + 1][j], scores[i][j] + score)
-    matched, i, j = [(a, b)], len(left), len(right)
-    while i and j:
-        if scores[i][j] == scores[i - 1][j]:
-            i -= 1
-        elif scores[i][j] == scores[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            matched += pairs[i, j]
-    return scores[-1][-1] + 1, matched
+def slot(path: str, text: str) -> int:
+    """A number for ``text`` at ``path``."""
+    return _number(f"{path}\n{text}")
 
 
-def _own_text(element: Element) -> str:
-    """Text of an element outside its block children."""
-    return " ".join("".join(x if isinstance(x, str) else _own_text(x) for x in element.items if isinstance(x, str) or x.tag in INLINE).split())
+def _places(html: str) -> set[tuple[str, str]]:
+    """Path and text of the blocks that may belong to a template."""
+    return {(path, text) for path, text in blocks(parse(html)) if not path.endswith(BROKEN)}
 
 
 def template_texts(pages: list[str]) -> list[str]:
-    """Texts that stay the same in the same place of at least ``LEAST_PAGES`` pages, most of them."""
-    trees = [parse(page) for page in pages]
-    if len(trees) < LEAST_PAGES:
-        return []
-    pivot, constant = trees[0], Counter()
-    for other in trees[1:]:
-        constant.update({_own_text(a) for a, b in align(pivot, other)[1] if _own_text(a) == _own_text(b)})
-    return sorted(text for text, n in constant.items() if text and n + 1 >= max(LEAST_PAGES, len(trees) // 2 + 1))
-
-
-def main_text(html: str, template: list[str]) -> str:
-    """Blocks of the article, joined by blank lines, without those of the template."""
-    found = [(path, text) for path, text in blocks(parse(html)) if text not in template]
+    """Texts that at least ``LEAST_PAGES`` of the ``pages`` have in the same place, and most of those that have the place."""
+    found = [_places(page) for page in set(pages)]
+    slots, places = Counter(x for page in found for x in page), Counter(path for page in found for path in {path for path, _ in page})
+    return sorted({text for (path, text), n in slots.items() if n >= LEAST_PAGES and 2 * n > places[path]})
+
+
+def main_text(html: str, template: set[int]) -> str:
+    """Blocks of the article, joined by blank lines, without those whose ``slot`` is in the template."""
+    found = [(path, text) for path, text in blocks(parse(html)) if not template or slot(path, text) not in template]
     articles = [text for path, text in found if "/article." in path or "/main." in path]
     return "\n\n".join(articles or [text for _, text in found])
 
 
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each place of a page, with a NULL slot, and for each text in it."""
+    for batch in batches:
+        for low in range(0, len(batch), 100):
+            hosts, places, slots, parts = [], [], [], []
+            for page in batch.slice(low, 100).to_pylist():
+                found = _places(page["html"])
+                numbers = {path: _number(path) for path, _ in found}
+                places += [*numbers.values(), *(numbers[path] for path, _ in found)]
+                slots += [*[None] * len(numbers), *(slot(path, text) for path, text in found)]
+                hosts += [page["host"]] * (len(numbers) + len(found))
+                parts += [page["part"]] * (len(numbers) + len(found))
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(places, pa.int64()), pa.array(slots, pa.int64()), pa.array(parts, pa.float64())], ["host", "place", "slot", "part"])
+
+
+def host_templates(hosted: DataFrame) -> DataFrame:
+    """The template of each host, learned from all its pages: host, template (slots).
+
+    A text belongs to it if at least ``LEAST_PAGES`` pages have it in the same
+    place, and most of the pages that have the place; so each layout of a host
+    is judged by its own pages.  Equal pages count as one.
+    """
+    pages = hosted.where(F.length("html") > 0).select("host", "html", F.xxhash64("html").alias("digest"))
+    copies = saved(pages.groupBy("host", "digest").agg((1 / F.count("*")).alias("part")).where("part < 1"), "page_text_copies")
+    pages = pages.join(small(copies), ["host", "digest"], "left").select("host", "html", F.coalesce("part", F.lit(1.0)).alias("part"))
+    counted = pages.mapInArrow(_count_slots, "host string, place long, slot long, part double").groupBy("host", "place", "slot")
+    counted = saved(counted.agg(F.round(F.sum("part")).alias("n")).where(F.col("n") >= LEAST_PAGES), "page_text_slots")
+    places = counted.where("slot IS NULL").select("host", "place", F.col("n").alias("pages"))
+    constant = counted.where("slot IS NOT NULL").join(places, ["host", "place"]).where("2 * n > pages")
+    return constant.groupBy("host").agg(F.collect_list("slot").alias("template"))
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """The main text of each page: page_id, url, text.
 
-    For each host, ``SAMPLE_PAGES`` pages chosen by hash are aligned as trees.
-    Nodes whose text is constant are the host's template; the varying ones hold
-    content.  Navigation, advertisements and the like also vary from page to
-    page, so elements that are page furniture by tag, class or id are left out
-    of both.  If a page has an article or main element, only its text counts.
+    Texts that are constant over the pages of a host are its template; the
+    varying ones hold content.  Navigation, advertisements and the like also
+    vary from page to page, so elements that are page furniture by tag, class
+    or id are left out of both.  If a page has an article or main element, only
+    its text counts.
 
     Character references are decoded.  A NULL or empty page has an empty text;
     pages without a host share a template.  Repeated rows are each returned.
     """
     hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    order = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id"))
-    chosen = hosted.where(F.length("html") > 0).select("host", "page_id").withColumn("place", order).where(F.col("place") <= SAMPLE_PAGES)
-    chosen = small(saved(chosen.select("page_id").distinct(), "page_text_sample"))
-
-    def learn(sample: pd.DataFrame) -> pd.DataFrame:
-        usable = sorted({html for html in sample["html"] if html.count("<") <= 2 * SAMPLE_ELEMENTS})
-        return pd.DataFrame({"host": [sample["host"].iloc[0]], "template": [template_texts(usable)]})
-
-    templates = hosted.join(chosen, "page_id", "left_semi").select("host", "html").groupBy("host").applyInPandas(learn, "host string, template array<string>")
-    templates = small(saved(templates.where(F.size("template") > 0), "page_text_templates"))
+    templates = small(saved(host_templates(hosted), "page_text_templates"))
 
     @F.arrow_udf("string")
     def extract(html: pa.Array, template: pa.Array) -> pa.Array:
-        return pa.array([main_text(page.as_py() or "", known.as_py() or []) for page, known in zip(html, template)], pa.string())
+        return pa.array([main_text(page.as_py() or "", set(known.as_py() or ())) for page, known in zip(html, template)], pa.string())
 
     return hosted.join(templates, "host", "left").select("page_id", "url", extract("html", "template").alias("text"))

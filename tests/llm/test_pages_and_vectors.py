@@ -74,6 +74,18 @@ def test_page_text(spark):
     assert "Share this page" in template_texts([page.format(i) for i in range(6)])
 
 
+def test_page_text_of_a_host_with_large_pages_and_two_layouts(spark):
+    """Neither layout marks its hint by tag or class; copies of a page do not make its text a template."""
+    large = "<div><p>Read our other pages</p></div><section>{}</section>"
+    rows = [(i, "http://a/", large.format("".join(f"<p>text {i} {k}</p>" for k in range(500)))) for i in range(5)]
+    rows += [(10 + i, "http://a/", f"<table><td>Call us today</td></table><ul><li>entry {i}</li></ul>") for i in range(40)]
+    rows += [(100 + i, "http://b/", "<p>said once</p>") for i in range(9)]
+    found = {row["page_id"]: row["text"] for row in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert all(found[i] == "\n\n".join(f"text {i} {k}" for k in range(500)) for i in range(5))
+    assert all(found[10 + i] == f"entry {i}" for i in range(40))
+    assert all(found[100 + i] == "said once" for i in range(9))
+
+
 def test_nearest_codes_equal_brute_force(spark):
     rng = random.Random(3)
     centres = [rng.getrandbits(64) for _ in range(9)]
