@@ -27,7 +27,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var br wbr img".split())
 #: Elements that never hold article text.
 ASIDE = frozenset("nav header footer aside form script style noscript template iframe object svg canvas button select textarea menu dialog title head".split())
-#: Words in a class or id that mark page furniture.
+#: Words in a class, id or role that mark page furniture.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs sidebar footer "
     "cookie cookies consent notice notices alert popup modal newsletter subscribe signup login share sharing social related comment comments disqus".split()
@@ -41,6 +41,7 @@ class Element:
     tag: str
     name: str = ""
     aside: bool = False
+    marked: bool = False
     items: list[str | Element] = field(default_factory=list)
 
 
@@ -48,6 +49,7 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Element("html")]
+        self.proper = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:  # a new block ends an open paragraph
@@ -58,8 +60,9 @@ class _Tree(HTMLParser):
                     break
         marks = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value).lower()
         inside_article = any(x.tag in ("article", "main") for x in self.open)
-        furniture = not FURNITURE.isdisjoint(re.findall(r"[a-z]+", marks)) and tag not in ("html", "body", "article", "main")
-        element = Element(tag, f"{tag}.{marks}", furniture or tag in ASIDE and not (tag == "header" and inside_article))
+        marked = not FURNITURE.isdisjoint(re.findall(r"[a-z]+", marks))
+        element = Element(tag, f"{tag}.{marks}", tag in ASIDE and not (tag == "header" and inside_article), marked)
+        self.proper |= tag in ("article", "main") and not marked
         self.open[-1].items.append(element)
         if tag not in VOID and len(self.open) < DEEPEST:
             self.open.append(element)
@@ -74,12 +77,39 @@ class _Tree(HTMLParser):
         self.open[-1].items.append(data)
 
 
+def _set_furniture_aside(root: Element, proper: bool) -> None:
+    """Set marked elements aside, but not those around an article or main element or most of the page's text.
+
+    If the page has a ``proper`` article, one without marks, then articles that
+    are marked, such as readers' comments, don't count and neither does their text.
+    """
+    marked = []
+
+    def measure(element: Element) -> tuple[int, bool]:
+        comment = proper and element.marked and element.tag == "article"
+        size, article = 0, element.tag in ("article", "main") and not comment
+        for item in element.items:
+            if isinstance(item, str):
+                size += len("".join(item.split()))
+            elif not item.aside:
+                more, inside = measure(item)
+                size, article = size + more, article or inside
+        if element.marked and not article and element.tag not in ("html", "body", "article", "main"):
+            marked.append((element, size))
+        return (0, False) if comment else (size, article)
+
+    whole, _ = measure(root)
+    for element, size in marked:
+        element.aside = 2 * size <= whole
+
+
 def parse(html: str) -> Element:
     """The element tree of a page; a tag cut off at the end is dropped."""
     tree = _Tree()
     root = tree.open[0]
     tree.feed(re.sub(r"<[a-zA-Z/!?][^<>]*\Z", "", html))
     tree.close()
+    _set_furniture_aside(root, tree.proper)
     return root
 
 
@@ -182,7 +212,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Texts that are constant over the pages of a host are its template; the
     varying ones hold content.  Navigation, advertisements and the like also
     vary from page to page, so elements that are page furniture by tag, class
-    or id are left out of both.  If a page has an article or main element, only
+    or id are left out of both, unless the class or id is that of a wrapper
+    around the article or most of the text.  If a page has an article or main element, only
     its text counts.
 
     Character references are decoded.  A NULL or empty page has an empty text;

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockflow.config import job_dir
 from dockflow.llm.components import connected_components
 from dockflow.llm.hamming_search import binary_code, nearest_codes
-from dockflow.llm.page_text import extract_text, template_texts
+from dockflow.llm.page_text import extract_text, main_text, template_texts
 from dockflow.llm.queries import search_embeddings
 from dockflow.llm.url_rules import judge_urls
 from dockflow.llm.warc import read_archives, write_archives
@@ -86,6 +86,14 @@ def test_page_text_of_a_host_with_large_pages_and_two_layouts(spark):
     assert all(found[100 + i] == "said once" for i in range(9))
 
 
+def test_page_text_inside_marked_wrappers():
+    comments = "<div id=comments><article class=comment>Nice, I like it very much!</article></div>"
+    wrapped = f"<div class='content no-sidebar'><article><p>Text</p></article></div><div class=sidebar>More</div>{comments}"
+    assert main_text(wrapped, set()) == "Text"
+    assert main_text("<div class='no-sidebar'><article class='post share'>Text</article></div><p>Some other text</p>", set()) == "Text"
+    assert main_text("<div class='share-page'><p>A long text without an article</p><div class=share>Share</div></div><p>End</p>", set()) == "A long text without an article\n\nEnd"
+
+
 def test_nearest_codes_equal_brute_force(spark):
     rng = random.Random(3)
     centres = [rng.getrandbits(64) for _ in range(9)]
