@@ -92,17 +92,19 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def fit_languages(documents: DataFrame) -> LanguageFilter:
     """Learn a filter from ``text`` and ``lang``; rows where either is NULL are ignored.
 
-    About ``TEXTS_PER_LANGUAGE`` texts of each language are read.  An n-gram
+    At most about ``TEXTS_PER_LANGUAGE`` texts of each language are read, and of
+    equal texts only one, so every language keeps some.  An n-gram
     belongs to a language if it is among its ``NGRAMS_PER_LANGUAGE`` most
     frequent ones and at least a tenth as frequent as in any other language:
     passages in a foreign language leave no trace.
     """
-    labelled = documents.select("text", "lang").dropna()
-    share = {r["lang"]: min(1.0, TEXTS_PER_LANGUAGE / r["count"]) for r in labelled.groupBy("lang").count().collect()}
+    labelled = documents.select("text", "lang", F.xxhash64("text").alias("hash")).dropna()
+    distinct = labelled.select("lang", "hash").distinct().groupBy("lang").count()
+    share = {r["lang"]: min(1.0, TEXTS_PER_LANGUAGE / r["count"]) for r in distinct.collect()}
     if not share:
         return LanguageFilter.of({})
     limits = F.create_map(*[F.lit(x) for lang, part in share.items() for x in (lang, int(part * (1 << 30)))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < limits[F.col("lang")])
+    chosen = labelled.where(F.pmod("hash", F.lit(1 << 30)) < limits[F.col("lang")]).dropDuplicates(["lang", "hash"])
     counted = chosen.select(F.lower("text").alias("text"), "lang").mapInArrow(_count_ngrams, "lang string, gram long, n long")
     counted = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rate = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))

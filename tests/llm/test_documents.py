@@ -72,6 +72,13 @@ def test_language(spark):
     assert documents(spark, ["word"]).select(language(F.col("text"), nothing)["lang"]).first()[0] == "und"
 
 
+def test_language_of_many_copies(spark):
+    texts = {"en": "the house and the garden", "de": "ich denke nicht dass es regnet", "fr": "je voudrais une chambre", "es": "los perros duermen mucho", "fi": "hyvää päivää kaikille"}
+    rows = spark.createDataFrame([(text, lang) for lang, text in texts.items()], "text string, lang string")
+    languages = fit_languages(rows.crossJoin(spark.range(100_000)))
+    assert languages.languages == sorted(texts)
+
+
 def shingles(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
