@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.config import job_dir, table_path
+from dockflow.llm.collocations import collocations
 from dockflow.llm.decontamination import benchmark_passages
 from dockflow.llm.hamming_search import binary_code, nearest_codes
+from dockflow.llm.hard_negatives import hard_negatives
 from dockflow.llm.language import fit_languages, language
 from dockflow.llm.packing import pack
 from dockflow.llm.page_text import extract_text
+from dockflow.llm.secret_scan import FORMS, find_secrets
 from dockflow.llm.sharding import interleaved_shards
 from dockflow.llm.shingle_join import near_duplicates
 from dockflow.llm.tables import saved
@@ -119,3 +122,32 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return extract_text(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 leading collocations of each language, of up to five words and at least 100 occurrences."""
+    return collocations(read(spark, folder, "documents"))
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, scored in whole 256ths; one vector in seven counts under the next label, as noise to withstand."""
+    vectors = read(spark, folder, "embeddings")
+    numbers = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    finite = F.forall("embedding", lambda x: ~F.isnan(x) & (F.abs(x) != float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    typed = vectors.where(finite).select(F.col("vec_id").alias("id"), label.alias("label"), numbers.alias("vector"))
+    return hard_negatives(typed, F.col("id") % 50 == 0, usual_length(vectors, "embedding"))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: how many of each known form, a checksum of their places, and the places of all."""
+
+    def places(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s.kind.isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in FORMS]
+    checksum = F.sha2(places(of(*FORMS)).cast("binary"), 256).alias("base_sha256")
+    return find_secrets(read(spark, folder, "documents")).select("doc_id", *counts, checksum, places(F.col("secrets")).alias("spans"))
