@@ -60,7 +60,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = shingle_sets(texts)
             sizes = np.array([len(s) for s in sets], np.int32)
             digests = np.array([np.add.reduce(mix(s * _STEP)) for s in sets], np.uint64).view(np.int64)
-            counts += np.bincount(np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS), minlength=len(counts)).astype(np.uint32)
+            np.add.at(counts, (np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS)).astype(np.intp), 1)
             nothing = [pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())]
             node = pa.array(digests, mask=sizes == 0)
             yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(low, len(sets)), pa.array(sizes), node, *nothing], names)

@@ -30,7 +30,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def in_pieces(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[pa.Array]:
+def in_pieces(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[pa.Array]:
     """``texts`` in runs of about ``most_bytes``; a longer text is a run of its own."""
     _, offsets = utf8(texts)
     begin = 0
