@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POINT = ["start_lat", "start_lng"]
@@ -45,6 +45,17 @@ def cluster_numbering(spark: SparkSession, model: KMeansModel) -> DataFrame:
     return spark.createDataFrame(rows, "_c int, cluster int, centre_lat double, centre_lng double")
 
 
+def nearest_cluster(model: KMeansModel, lat: Column, lng: Column) -> Column:
+    """Number of the centre nearest to a point in squared degrees, the lowest of equally near ones; NULL without a point.
+
+    Numbers are those of ``cluster_numbering``.  The k centres are part of the
+    expression, so no join is needed.
+    """
+    centres = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
+    far = [F.struct((F.pow(lat - a, F.lit(2)) + F.pow(lng - b, F.lit(2))).alias("far"), F.lit(n).alias("cluster")) for n, (a, b) in enumerate(centres, 1)]
+    return F.when(lat.isNotNull() & lng.isNotNull(), F.array_min(F.array(*far))["cluster"])
+
+
 def assign_clusters(df: DataFrame, model: KMeansModel, keys, partitions: int = 16) -> DataFrame:
     """Rows with a known point get ``cluster`` 1..k and its centre; others are dropped."""
     spark = df.sparkSession

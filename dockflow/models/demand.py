@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 MAX_DEPTH = 6
 ROUNDS = 100
 LEARNING_RATE = 0.3
-STEP_SIZE = LEARNING_RATE / 2.0
+
+
+def step_size(learning_rate: float) -> float:
+    """MLlib's step size for a learning rate."""
+    return learning_rate / 2.0
+
+
+STEP_SIZE = step_size(LEARNING_RATE)
 
 
 def demand_pipeline(features, rounds: int = ROUNDS, max_depth: int = MAX_DEPTH, step_size: float = STEP_SIZE, seed: int = 123) -> Pipeline:

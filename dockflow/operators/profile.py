@@ -25,9 +25,14 @@ MEASURES = [
 ]
 
 
+def _exact(c: str) -> Column:
+    """A measure as a decimal, whose sums are the same in any order and can be taken back."""
+    return F.col(c).cast("decimal(22,12)")
+
+
 def _mean(c: str) -> Column:
-    # avg skips NULLs and is NULL over no values; NaN never enters.
-    return F.avg(F.col(c))
+    # The sum skips NULLs and is NULL over no values; NaN never enters.
+    return F.try_divide(F.sum(_exact(c)).cast("double"), F.count(c))
 
 
 def _rides_by_hour() -> Column:
@@ -78,6 +83,48 @@ def station_profile(rides: DataFrame, keys=("start_station_id",), enriched: bool
     return measured.withColumn("peak_hour", _busiest(F.col("_by_hour"))).select(*keys, *MEASURES)
 
 
+def _ride_shares() -> dict[str, Column]:
+    """What one ride adds to each sum of its station."""
+
+    def known(c: str) -> Column:
+        return F.col(c).isNotNull().cast("long")
+
+    measures = {f"{c}_sum": F.coalesce(_exact(c), F.lit(0).cast("decimal(22,12)")) for c in SUMMED}
+    counts = {f"{c}_count": known(c) for c in SUMMED}
+    riders = {f"{rider}_rides": (F.coalesce("member_casual", F.lit("")) == rider).cast("long") for rider in ("casual", "member")}
+    hours = {f"hour_{h}": F.coalesce(F.col("hour") == h, F.lit(False)).cast("long") for h in range(24)}
+    weekend = {"rides_weekend": F.coalesce("is_weekend", F.lit(False)).cast("long")}
+    return {"total_rides": F.lit(1).cast("long"), **measures, **counts, **riders, **weekend, **hours}
+
+
+SUMMED = ["distance", "start_lat", "start_lng"]
+
+
+def station_sums(rides: DataFrame, keys, weight: str) -> DataFrame:
+    """Sums from which ``profile_of_sums`` makes a profile: per station key, all ride shares times ``weight``.
+
+    ``rides`` has ``distance``, ``hour`` and ``is_weekend``.  A weight of -1
+    takes a ride back exactly, so sums can follow corrections.
+    """
+    return rides.groupBy(*keys).agg(*[F.sum(share * F.col(weight)).alias(name) for name, share in _ride_shares().items()])
+
+
+def add_sums(sums: DataFrame, changes: DataFrame, keys) -> DataFrame:
+    """``sums`` after ``changes``; stations without rides are dropped."""
+    names = [c for c in changes.columns if c not in keys]
+    types = dict(changes.dtypes)
+    # Adding widens decimals; they keep the type of the changes, with room for 10 ** 18 rides.
+    added = sums.unionByName(changes).groupBy(*keys).agg(*[F.sum(c).cast(types[c]).alias(c) for c in names])
+    return added.where("total_rides != 0")
+
+
+def profile_of_sums(sums: DataFrame, keys) -> DataFrame:
+    """The eight profile measures of each row of ``station_sums``."""
+    means = {c: F.try_divide(F.col(f"{c}_sum").cast("double"), F.col(f"{c}_count")) for c in SUMMED}
+    measures = {"avg_distance": means.pop("distance"), **means, "peak_hour": _busiest(F.array(*[f"hour_{h}" for h in range(24)]))}
+    return sums.select(*keys, *[measures.get(m, F.col(m)).alias(m) for m in MEASURES])
+
+
 def peak_hour_index(rides: DataFrame, key: str = "start_station_id") -> DataFrame:
     """Per station: ``peak_hour`` and its 1-based position among the station's distinct hours."""
     counted = with_calendar(rides).groupBy(key).agg(_rides_by_hour().alias("_by_hour"))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from dockflow.config import job_dir
 from dockflow import store
-from dockflow.models import clustering, demand, features, split
+from dockflow.models import clustering, demand, features, split, tuning
+from dockflow.models.tuning import Setting
 from dockflow.operators import stats
 from dockflow.plans import sql
 from dockflow.plans.current import current_profile
@@ -127,6 +128,59 @@ def demand_model_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
     return baseline.union(diagnosed("clustered", fit_clustered_model(spark, base_dir)))
 
 
+def store_rows(stations: DataFrame, path: str) -> DataFrame:
+    """Write station rows in order of their key and read them back: the same rows in the same order give the same trees."""
+    stations.orderBy(*STATION_KEY).write.parquet(path)
+    return stations.sparkSession.read.parquet(path)
+
+
+#: Settings that tuning compares; the first are those of ``fit_clustered_model``.
+TUNING_SETTINGS = (
+    Setting(demand.MAX_DEPTH, demand.ROUNDS, demand.LEARNING_RATE),
+    Setting(demand.MAX_DEPTH, 30, demand.LEARNING_RATE),
+    Setting(3, demand.ROUNDS, demand.LEARNING_RATE),
+    Setting(3, 30, demand.LEARNING_RATE),
+)
+
+
+def tune_clustered_model(spark: SparkSession, base_dir: str, folds: int = 3, settings=TUNING_SETTINGS, seed: int = 123, reuse: bool = True) -> str:
+    """Compare settings of the clustered demand model on its training stations and refit with the best.
+
+    Returns the folder that holds the refitted model and the comparison.  The
+    stations, features and split are those of ``fit_clustered_model``; its test
+    stations only measure the refitted model.
+    """
+    chosen = _settings(folds=folds, seed=seed, compared=sorted(settings))
+    out, complete = store.kept_folder(spark, "tuned-demand", base_dir, ["ride_history"], chosen, reuse)
+    if complete:
+        return out
+    clustered = spark.read.parquet(os.path.join(fit_clustered_model(spark, base_dir, seed=seed), "clean_profile"))
+    parts = split.train_test_split(features.demand_features(clustered, with_cluster=True), STATION_KEY, 0.8, seed)
+    parts = store_rows(parts, os.path.join(out, "stations"))
+    train = store_rows(tuning.with_folds(parts.where("in_train"), STATION_KEY, folds, seed), os.path.join(out, "folds")).persist()
+    try:
+        errors = tuning.cross_validate(train, CLUSTERED_FEATURES, settings, folds, seed)
+        best = tuning.best_setting(errors)
+        model = demand.fit_demand_model(
+            train, CLUSTERED_FEATURES, rounds=best.rounds, max_depth=best.max_depth, step_size=demand.step_size(best.learning_rate), seed=seed
+        )
+    finally:
+        train.unpersist()
+    model.write().save(os.path.join(out, "demand_model"))
+    tested = demand.predict_demand(model, parts.where("NOT in_train"), "predicted")
+    test_rmse = tested.agg(F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("label"), F.lit(2))))).first()[0]
+    compared = [(s.max_depth, float(s.learning_rate), s.rounds, error, s == best, test_rmse if s == best else None) for s, error in errors.items()]
+    schema = "max_depth int, learning_rate double, rounds int, cv_rmse double, chosen boolean, test_rmse double"
+    spark.createDataFrame(compared, schema).coalesce(1).write.parquet(os.path.join(out, "comparison"))
+    store.mark_complete(spark, out)
+    return out
+
+
+def demand_model_tuning(spark: SparkSession, base_dir: str, folds: int = 3, settings=TUNING_SETTINGS, seed: int = 123, reuse: bool = True) -> DataFrame:
+    """Held-out error of each setting of the demand model; for the best, also the error of a refit on the test stations."""
+    return spark.read.parquet(os.path.join(tune_clustered_model(spark, base_dir, folds, settings, seed, reuse), "comparison"))
+
+
 def score_stations(profile: DataFrame, model: PipelineModel, k: int = 5, seed: int = 123, clusters: KMeansModel | None = None) -> DataFrame:
     """Cluster the profile rows, afresh or by the fitted ``clusters``, and add the model's ``predicted_demand``.
 
@@ -145,6 +199,19 @@ def score_stations(profile: DataFrame, model: PipelineModel, k: int = 5, seed: i
     )
 
 
+def score_with_stored_model(profile: DataFrame, model_dir: str) -> DataFrame:
+    """``profile`` scored by a folder of ``fit_clustered_model``: its clusters and its demand model, neither fitted again.
+
+    Every row is returned.  Without a start point ``cluster`` is NULL and the
+    model fills it like any missing feature.
+    """
+    clusters = KMeansModel.load(os.path.join(model_dir, "cluster_model"))
+    model = PipelineModel.load(os.path.join(model_dir, "demand_model"))
+    clustered = profile.withColumn("cluster", clustering.nearest_cluster(clusters, F.col("start_lat"), F.col("start_lng")))
+    scored = demand.predict_demand(model, features.demand_features(clustered, PROFILE_KEYS, with_cluster=True))
+    return scored.select(*PROFILE_KEYS, F.col("label").cast("bigint").alias("total_rides"), F.col("cluster").cast("int"), "predicted_demand")
+
+
 def scored_current_stations(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Fit the clustered model, score the current profile and publish the scored table."""
     out = job_dir(spark, "score_current_stations") if out is None else out

@@ -12,14 +12,17 @@ resolves the latest delivery of each ride when it is read.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockflow.operators import profile, spatial
+from dockflow.plans.modelling import score_with_stored_model
 from dockflow.sources.csv_load import load_csv_batch, read_tally
 from dockflow.store import is_complete, list_children, mark_complete
 from dockflow.sources.ride_table import append_deliveries, read_latest
-from dockflow.sources.rides import latest_delivery, type_current_deliveries
+from dockflow.sources.rides import type_current_deliveries
 
 DELIVERY_SCHEMA = (
     "ride_id string, rideable_type string, started_at string, ended_at string, start_station_name string, "
@@ -44,8 +47,8 @@ CURRENT_COLUMNS = [
 PROFILE_KEYS = ["start_station_id", "start_station_name", "boro_name"]
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+    query = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     err = query.exception()
     if err is not None:
@@ -89,31 +92,58 @@ def csv_file_stream(spark: SparkSession, landing_dir: str, out_dir: str, files_p
     return read_tally(spark, out_dir)
 
 
-def profile_snapshot(rides: DataFrame, polygons: DataFrame) -> DataFrame:
-    """Current station profiles from resolved rides: zones by station centroid, then measures."""
-    zones = spatial.station_zones(spatial.station_centroids(rides), polygons)
-    return profile.station_profile(spatial.rides_with_zone(rides, zones), PROFILE_KEYS)
+STATION_KEYS = ["start_station_id", "start_station_name"]
 
 
-def _touched_profiles(deliveries: DataFrame, batch: DataFrame, polygons: DataFrame) -> tuple:
-    """Profiles of the stations a batch touches, recomputed from their resolved rides.
+def _ride_changes(deliveries: DataFrame) -> DataFrame:
+    """A stream of rides to add (``weight`` 1) and to take back (-1), from a stream of typed deliveries.
 
-    Touched stations are those of the batch's rides and those where the same
-    rides were delivered before (a correction may move a ride).  Every
-    delivery of a ride seen at a touched station is resolved to its latest,
-    and only rides whose latest delivery is at a touched station count, so the
-    rows are exactly those a full rebuild would give for these stations.  The
-    shuffles carry only the touched stations' rides.
+    The state store keeps what each delivery says of its ride's share in the
+    profile, and when its micro-batch began.  So a batch looks up only the rides
+    it delivers: the latest delivery replaces the latest of earlier batches.
     """
-    key = "start_station_id"
-    ids = batch.select("ride_id").distinct()
-    earlier = deliveries.join(ids, "ride_id", "left_semi").select(key)
-    touched = batch.select(key).unionByName(earlier).distinct()
-    at_touched = deliveries.join(touched, deliveries[key].eqNullSafe(touched[key]), "left_semi")
-    rides = deliveries.join(at_touched.select("ride_id").distinct(), "ride_id", "left_semi")
-    resolved = latest_delivery(rides).select(*CURRENT_COLUMNS)
-    resolved = resolved.join(touched, resolved[key].eqNullSafe(touched[key]), "left_semi")
-    return touched, profile_snapshot(resolved, polygons)
+    measured = profile.enrich_for_profile(deliveries).withColumn("arrived", F.current_timestamp())
+    shares = [*STATION_KEYS, "start_lat", "start_lng", "member_casual", "distance", "hour", "is_weekend"]
+    delivery = F.struct("ingested_at", *shares, "arrived")
+    rides = measured.groupBy("ride_id").agg(F.collect_list(delivery).alias("deliveries"))
+    now = F.array_max(F.transform("deliveries", lambda d: d.arrived))
+    rides = rides.withColumn("now", now).withColumn("earlier", F.filter("deliveries", lambda d: d.arrived < F.col("now")))
+    versions = [F.struct(F.array_max(c).alias("ride"), F.lit(weight).alias("weight")) for c, weight in (("deliveries", 1), ("earlier", -1))]
+    return rides.select(F.explode(F.array(*versions)).alias("change")).where("change.ride IS NOT NULL").select("change.ride.*", "change.weight")
+
+
+def profile_with_zones(sums: DataFrame, polygons: DataFrame) -> DataFrame:
+    """Profiles of stations by id, name and borough, from their sums; the borough is that of the id's mean start point."""
+    measures = [f"{c}_{part}" for c in ("start_lat", "start_lng") for part in ("sum", "count")]
+    by_id = sums.groupBy("start_station_id").agg(*[F.sum(c).alias(c) for c in measures])
+    mean = {new: F.try_divide(F.col(f"{c}_sum").cast("double"), F.col(f"{c}_count")) for new, c in (("lng", "start_lng"), ("lat", "start_lat"))}
+    zones = spatial.station_zones(by_id.withColumns(mean), polygons)
+    zoned = spatial.rides_with_zone(profile.profile_of_sums(sums, STATION_KEYS), zones)
+    return zoned.select(*PROFILE_KEYS, *profile.MEASURES)
+
+
+def _follow_stations(
+    spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None, table: str, publish: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Keep sums per station up to date as deliveries land, and publish a table made of them after each micro-batch.
+
+    Both are written as snapshots named by the batch; a batch that runs again
+    starts from the snapshot before it.  Returns the newest table.
+    """
+    sums_dir, table_dir = os.path.join(out_dir, "sums"), os.path.join(out_dir, table)
+    nothing = spark.createDataFrame([], DELIVERY_SCHEMA).transform(type_current_deliveries)
+    no_sums = profile.station_sums(profile.enrich_for_profile(nothing).withColumn("weight", F.lit(1)), STATION_KEYS, "weight")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changes = profile.station_sums(batch, STATION_KEYS, "weight")
+        before = _latest_snapshot(spark, sums_dir, before=batch_id)
+        sums = _write_snapshot(profile.add_sums(no_sums if before is None else before, changes, STATION_KEYS), sums_dir, batch_id)
+        _write_snapshot(publish(sums), table_dir, batch_id)
+
+    changes = _ride_changes(type_current_deliveries(_read(spark, landing_dir, DELIVERY_SCHEMA, files_per_batch)))
+    _run(changes, handle, os.path.join(out_dir, "_checkpoint"), "update")
+    latest = _latest_snapshot(spark, table_dir)
+    return publish(no_sums) if latest is None else latest
 
 
 def current_profile_stream(
@@ -121,35 +151,35 @@ def current_profile_stream(
 ) -> DataFrame:
     """Keep the current station profiles up to date as deliveries land.
 
-    Each micro-batch is appended to the ride table; the profiles of the
-    stations it touches are recomputed from their resolved rides and merged
-    into the previous snapshot, which is written as the snapshot of that
-    batch.  Untouched stations are carried over unchanged, so the work per
-    batch follows the batch, and a station's borough follows its latest mean
-    start point.  Readers take the newest complete snapshot.
+    A corrected ride's old share is taken back from the sums of its station and
+    the new one added, so a micro-batch costs as much as its own deliveries and
+    one pass over the stations, however many rides came before.  The sums are
+    exact: the result equals a profile computed in one go.  A station's borough
+    follows its mean start point.  The state holds every ride, since a correction
+    may come at any time; for many rides, choose the RocksDB state store.
     """
-    table = os.path.join(out_dir, "rides")
-    snapshots = os.path.join(out_dir, "profile")
-    key = "start_station_id"
+    return _follow_stations(spark, landing_dir, out_dir, files_per_batch, "profile", lambda sums: profile_with_zones(sums, polygons))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = type_current_deliveries(batch)
-        append_deliveries(typed, table, batch_id)
-        deliveries = spark.read.parquet(table).drop("batch")
-        touched, fresh = _touched_profiles(deliveries, latest_delivery(typed), polygons)
-        previous = _latest_snapshot(spark, snapshots, before=batch_id)
-        if previous is not None:
-            kept = previous.join(touched, previous[key].eqNullSafe(touched[key]), "left_anti")
-            fresh = kept.unionByName(fresh)
-        path = os.path.join(snapshots, f"batch={batch_id}")
-        fresh.write.mode("overwrite").parquet(path)
-        mark_complete(spark, path)
 
-    _run(_read(spark, landing_dir, DELIVERY_SCHEMA, files_per_batch), handle, os.path.join(out_dir, "_checkpoint"))
-    latest = _latest_snapshot(spark, snapshots)
-    if latest is None:
-        return profile_snapshot(spark.createDataFrame([], DELIVERY_SCHEMA).transform(type_current_deliveries), polygons)
-    return latest
+def live_demand_scores(
+    spark: SparkSession, landing_dir: str, polygons: DataFrame, model_dir: str, out_dir: str, files_per_batch: int | None = 1
+) -> DataFrame:
+    """Keep the predicted demand of the current stations up to date as deliveries land.
+
+    The stations are profiled as in ``current_profile_stream`` and scored with the
+    model and the clusters in ``model_dir``, a folder of
+    ``plans.modelling.fit_clustered_model``; neither is fitted again.
+    """
+    return _follow_stations(
+        spark, landing_dir, out_dir, files_per_batch, "scores", lambda sums: score_with_stored_model(profile_with_zones(sums, polygons), model_dir)
+    )
+
+
+def _write_snapshot(table: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    path = os.path.join(folder, f"batch={batch_id}")
+    table.write.mode("overwrite").parquet(path)
+    mark_complete(table.sparkSession, path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def _latest_snapshot(spark: SparkSession, snapshots: str, before: int | None = None) -> DataFrame | None:
