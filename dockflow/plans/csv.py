@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.config import checkpoint_root
 from dockflow.plans import sql
 from dockflow.sources.csv_lines import csv_quarantine as quarantine_lines
 from dockflow.sources.csv_load import load_csv_batch, read_latest_rides, read_loaded_rides
 from dockflow.sources.rides import read_table
+from dockflow.store import kept_folder, mark_complete
 
 
 def _load(spark: SparkSession, base_dir: str) -> str:
-    """Load the lines of ``base_dir`` that its ride table lacks; return the table's folder."""
-    out = os.path.join(checkpoint_root(spark), "dockflow", "csv_rides", hashlib.sha256(base_dir.encode()).hexdigest()[:16])
-    load_csv_batch(read_table(spark, base_dir, "ride_csv_lines"), out, uuid.uuid4().hex)
+    """The folder of the ride table that holds exactly the lines in ``base_dir``, loaded unless an earlier job has."""
+    out, complete = kept_folder(spark, "csv-rides", base_dir, ["ride_csv_lines"], {})
+    if not complete:
+        load_csv_batch(read_table(spark, base_dir, "ride_csv_lines"), out, "all")
+        mark_complete(spark, out)
     return out
 
 
 def csv_rides(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed rides of every good CSV line, loaded into the month-partitioned ride table.
 
-    The table lies in a folder of its own for each ``base_dir``.  Rejected
-    lines go to the quarantine beside it; a repeated load skips all lines that
-    are already there.
+    Rejected lines go to the quarantine beside it.  The same input is loaded
+    once; changed input gets a table of its own.  Files that keep arriving are
+    the business of ``streaming.jobs.csv_file_stream``.
     """
     return read_loaded_rides(spark, _load(spark, base_dir))
 

@@ -22,7 +22,7 @@ def load_history(spark: SparkSession, base_dir: str) -> DataFrame:
     month; all others read that table, until the export changes.
     """
     require_utc(spark)
-    rides = kept_table(spark, "history-rides", base_dir, "ride_history", lambda raw, path: publish_rides_by_month(type_history_rows(raw), path))
+    rides = kept_table(spark, "history-rides", base_dir, "ride_history", type_history_rows, publish_rides_by_month)
     return rides.select(*RIDE_COLUMNS, "boro_name")
 
 
@@ -32,7 +32,7 @@ def load_current(spark: SparkSession, base_dir: str, columns=tuple(RIDE_COLUMNS)
     Like the history rides, they are merged once for all jobs.
     """
     require_utc(spark)
-    rides = kept_table(spark, "current-rides", base_dir, "ride_current", lambda raw, path: current_rides(raw).write.parquet(path))
+    rides = kept_table(spark, "current-rides", base_dir, "ride_current", current_rides, lambda rides, path: rides.write.parquet(path))
     return rides.select(*[c for c in RIDE_COLUMNS if c in columns or c == "ride_id"], "ingested_at")
 
 

@@ -60,7 +60,7 @@ def rides_by_weather(spark: SparkSession, base_dir: str, year: int = 2023, band:
     """
     hours = spark.sql(f"SELECT explode(sequence(timestamp'{year}-01-01', timestamp'{year}-12-31 23:00:00', interval 1 hour)) AS hour")
     weather = hourly_weather(read_table(spark, base_dir, "weather_observations"))
-    weather = weather.select("hour", F.col("temperature_c").alias("temperature"), (F.col("precipitation_mm") > 0).alias("wet"))
+    weather = weather.select("hour", F.col("temperature_c").alias("temperature"), "wet")
     rides = load_history(spark, base_dir).groupBy(F.date_trunc("hour", "started_at").alias("hour")).agg(F.count("*").alias("rides"))
     known = hours.join(weather, "hour", "left").join(rides, "hour", "left")
     bands = known.groupBy((F.floor(F.col("temperature") / band) * band).cast("int").alias("band_from"), "wet")

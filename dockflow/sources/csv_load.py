@@ -2,17 +2,18 @@
 
 Each load is one batch: typed rides go to ``rides/batch=<id>/month=<yyyyMM>``,
 rejected lines to ``quarantine/batch=<id>``, header lines to
-``headers/batch=<id>`` and a per-file tally to ``files/batch=<id>``.  Lines are
-known by file name and number, so a file may arrive in parts or again: a line
-that an earlier batch loaded is skipped.  Writing a batch id again replaces
-that batch, so a retried load neither loses nor repeats a line.
+``headers/batch=<id>``, a per-file tally to ``files/batch=<id>`` and the
+numbers of the loaded lines to ``loaded/batch=<id>``.  Lines are known by file
+name and number, so a file may arrive in parts or again: a line that an earlier
+batch loaded is skipped.  Writing a batch id again replaces that batch, so a
+retried load neither loses nor repeats a line.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.sources.csv_lines import RIDE_OUTPUT, csv_quarantine, csv_rides, parse_csv_lines
@@ -26,6 +27,7 @@ RIDES_SCHEMA = (
 )
 QUARANTINE_SCHEMA = "file_name string, line_number int, reason string, line string, batch string"
 LINES_SCHEMA = "file_name string, line_number int, line string, landed_at timestamp, batch string"
+LOADED_SCHEMA = "file_name string, first int, last int, batch string, bucket int"
 LEDGER_SCHEMA = "file_name string, landed_at timestamp, good_lines bigint, rejected_lines bigint, batch string"
 
 
@@ -80,11 +82,39 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(os.path.join(out_dir, "quarantine")).drop("batch")
 
 
-def _other_batches(spark: SparkSession, out_dir: str, table: str, schema: str, batch: str) -> DataFrame:
+#: Parts that the indexes of headers and loaded lines are kept in, by file name.
+BUCKETS = 256
+#: Consecutive line numbers that are indexed together.
+INDEXED_LINES = 1000
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("file_name"), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
+def _indexed(spark: SparkSession, out_dir: str, table: str, schema: str, batch: str, buckets: list[int] | None = None) -> DataFrame:
+    """Rows that other batches wrote to ``table``, read from the folders of ``buckets`` alone."""
     path = os.path.join(out_dir, table)
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).where(F.col("batch") != F.lit(batch))
+    rows = spark.read.schema(schema).parquet(path).where(F.col("batch") != F.lit(batch))
+    return rows if buckets is None else rows.where(F.col("bucket").isin(buckets))
+
+
+def _line_ranges(lines: DataFrame) -> DataFrame:
+    """The lines of each file as ranges of numbers: file_name, first, last.
+
+    A stretch of ``INDEXED_LINES`` numbers without a gap is one row; of others
+    each line is.  So the index stays small and no file is gathered in one task.
+    """
+    stretch = F.floor(F.col("line_number") / INDEXED_LINES)
+    number = F.col("line_number")
+    stretches = lines.groupBy("file_name", stretch.alias("stretch")).agg(
+        F.min(number).alias("first"), F.max(number).alias("last"), F.array_sort(F.collect_set(number)).alias("numbers")
+    )
+    whole = F.size("numbers") == F.col("last") - F.col("first") + 1
+    ranges = F.when(whole, F.array(F.struct("first", "last"))).otherwise(F.transform("numbers", lambda n: F.struct(n.alias("first"), n.alias("last"))))
+    return stretches.select("file_name", F.explode(ranges).alias("range")).select("file_name", "range.first", "range.last")
 
 
 def load_csv_batch(lines: DataFrame, out_dir: str, batch_id, complete: bool = True) -> DataFrame:
@@ -93,18 +123,23 @@ def load_csv_batch(lines: DataFrame, out_dir: str, batch_id, complete: bool = Tr
     With ``complete=False`` more parts of a file may follow: lines whose header
     has not arrived yet wait in ``waiting/batch=<id>`` for a later batch.
     Otherwise they are rejected.
+
+    What earlier batches loaded is looked up in ``loaded/batch=<id>/bucket=<k>``,
+    ranges of line numbers, and only for the buckets that the files of this batch
+    fall into; their rides are never read again.
     """
     spark = lines.sparkSession
     batch = str(batch_id)
     columns, key = ["file_name", "line_number", "line", "landed_at"], ["file_name", "line_number"]
-    waiting = _other_batches(spark, out_dir, "waiting", LINES_SCHEMA, batch).select(columns)
-    headers = _other_batches(spark, out_dir, "headers", LINES_SCHEMA, batch).select(columns)
-    loaded = headers.select(key)
-    for table, schema in (("rides", RIDES_SCHEMA), ("quarantine", QUARANTINE_SCHEMA)):
-        loaded = loaded.union(_other_batches(spark, out_dir, table, schema, batch).select(key))
+    waiting = _indexed(spark, out_dir, "waiting", LINES_SCHEMA, batch).select(columns)
+    arrived = lines.select(columns).union(waiting)
+    buckets = [r["bucket"] for r in arrived.select(_bucket()).distinct().collect()]
+    headers = _indexed(spark, out_dir, "headers", f"{LINES_SCHEMA}, bucket int", batch, buckets).select(columns)
+    loaded = _indexed(spark, out_dir, "loaded", LOADED_SCHEMA, batch, buckets).select(F.col("file_name").alias("_file"), "first", "last")
     first = F.min(F.struct("landed_at", "line")).alias("first")
-    fresh = lines.select(columns).union(waiting).groupBy(key).agg(first).select(*key, "first.line", "first.landed_at")
-    fresh = fresh.join(loaded, key, "left_anti")
+    fresh = arrived.groupBy(key).agg(first).select(*key, "first.line", "first.landed_at")
+    known = (F.col("file_name") == F.col("_file")) & F.col("line_number").between(F.col("first"), F.col("last"))
+    fresh = fresh.join(loaded, known, "left_anti")
     if not complete:
         begun = headers.union(fresh.where("line_number = 1")).select("file_name").distinct()
         held = fresh.join(begun, "file_name", "left_anti")
@@ -114,7 +149,8 @@ def load_csv_batch(lines: DataFrame, out_dir: str, batch_id, complete: bool = Tr
     with_headers = fresh.union(headers.join(fresh.select("file_name").distinct(), "file_name", "left_semi").select(columns))
     parsed = parse_csv_lines(with_headers).persist()
     try:
-        fresh.where("line_number = 1").write.mode("overwrite").parquet(os.path.join(out_dir, "headers", f"batch={batch}"))
+        for name, rows in (("headers", fresh.where("line_number = 1")), ("loaded", _line_ranges(fresh))):
+            rows.select("*", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(out_dir, name, f"batch={batch}"))
         rides = csv_rides(with_headers, parsed)
         rides.write.mode("overwrite").partitionBy("month").parquet(os.path.join(out_dir, "rides", f"batch={batch}"))
         csv_quarantine(with_headers, parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"batch={batch}"))

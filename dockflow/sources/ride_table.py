@@ -52,4 +52,4 @@ def publish_rides_by_month(rows: DataFrame, path: str, ts: str = "started_at", k
     # The collapse groups by the shuffle's keys and the ride, so it needs no second shuffle.
     laid = staged.repartition("start_month", "_slice").dropDuplicates(["start_month", "_slice", key]).drop("_slice")
     laid.write.partitionBy("start_month").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(laid.schema).parquet(path)

@@ -55,14 +55,21 @@ def kept_folder(spark: SparkSession, kind: str, base_dir: str, tables, settings:
     return os.path.join(parent, uuid.uuid4().hex), False
 
 
-def kept_table(spark: SparkSession, kind: str, base_dir: str, table: str, write: Callable[[DataFrame, str], object]) -> DataFrame:
-    """The table that ``write(raw, path)`` makes of ``table``, written only if no earlier job has."""
+def kept_table(
+    spark: SparkSession, kind: str, base_dir: str, table: str, typed: Callable[[DataFrame], DataFrame], write: Callable[[DataFrame, str], object]
+) -> DataFrame:
+    """What ``write(rows, path)`` stores of the rows that ``typed`` makes of ``table``, written only if no earlier job has.
+
+    It is read with the schema of the typed rows, as a table without rows may
+    have no file to tell it.
+    """
     folder, complete = kept_folder(spark, kind, base_dir, [table], {})
     path = os.path.join(folder, "rows")
+    rows = typed(spark.read.parquet(table_path(base_dir, table)))
     if not complete:
-        write(spark.read.parquet(table_path(base_dir, table)), path)
+        write(rows, path)
         mark_complete(spark, folder)
-    return spark.read.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from dockflow.sources import csv_load
 from dockflow.sources.csv_lines import csv_quarantine, csv_rides
 
 HIST = "ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,start_lat,start_lng,end_lat,end_lng,member_casual,boro_name"
@@ -86,3 +87,41 @@ def test_latest_landed_copy_per_ride(spark, tmp_path):
     assert by_id["R2"]["start_station_name"] == "Second"
     assert by_id["R3"]["start_station_name"] == "Pal Copy"
     assert sorted(r["start_station_name"] for r in got if r["ride_id"] is None) == ["No Id A", "No Id B"]
+
+
+def test_replaced_input_gives_exactly_its_own_lines(spark, tmp_path):
+    from dockflow.plans import csv
+
+    table = str(tmp_path / "ride_csv_lines.parquet")
+    for wanted in ({"A1", "A4", "B1", "C1"}, {"B1"}):
+        rows = lines(spark) if len(wanted) > 1 else lines(spark).where("file_name LIKE '%b.csv'")
+        rows.write.mode("overwrite").parquet(table)
+        for _ in range(2):
+            assert sorted(r["ride_id"] for r in csv.csv_rides(spark, str(tmp_path)).collect()) == sorted(wanted)
+
+
+def test_line_ranges_cover_exactly_the_lines(spark):
+    numbers = [*range(1, 2500), 2600, 2601, 5000]
+    table = spark.createDataFrame([(f, n) for f in "ab" for n in numbers if f == "a" or n != 7], "file_name string, line_number int")
+    ranges = csv_load._line_ranges(table).collect()
+    for f, expected in (("a", numbers), ("b", [n for n in numbers if n != 7])):
+        assert sorted(n for r in ranges if r["file_name"] == f for n in range(r["first"], r["last"] + 1)) == expected
+    assert len([r for r in ranges if r["file_name"] == "a"]) == 3 + 502  # three stretches are whole; one has a gap, so each of its lines counts
+
+
+def test_a_load_reads_nothing_of_other_files(spark, tmp_path):
+    """Everything that earlier loads wrote about other files is damaged on purpose; a later load must not notice."""
+    out = str(tmp_path)
+    first = lines(spark).where("file_name LIKE '%a.csv'")
+    csv_load.load_csv_batch(first, out, 1)
+    bucket = first.select(csv_load._bucket()).first()["bucket"]
+    assert lines(spark).where("file_name LIKE '%b.csv'").select(csv_load._bucket()).first()["bucket"] != bucket
+    damaged = 0
+    for table in ("rides", "quarantine", "headers", "loaded"):
+        for part in (tmp_path / table).rglob("*.parquet"):
+            part.write_bytes(b"damaged on purpose")
+            (part.parent / f".{part.name}.crc").unlink(missing_ok=True)
+            damaged += 1
+    assert damaged >= 4
+    tally = csv_load.load_csv_batch(lines(spark).where("file_name LIKE '%b.csv'"), out, 2)
+    assert [(r["good_lines"], r["rejected_lines"]) for r in tally.collect()] == [(1, 0)]

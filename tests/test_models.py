@@ -98,8 +98,9 @@ def test_full_report_run_publishes_every_table(spark):
 
     out = {r["table"]: r["rows"] for r in reports.full_report_run(spark, data_dir("sf0.01")).collect()}
     expected = {
-        "history_rides", "history_station_profile", "distinct_station_count", "stations_per_borough",
+        "history_station_profile", "distinct_station_count", "stations_per_borough",
         "mean_distance_by_borough", "longest_ride_stations", "hourly_density", "station_hourly_rides", "model_report",
+        "baseline_model_report", "model_diagnostics", "station_ride_mix", "zone_ride_mix",
         "scored", "station_hour_demand_current", "cluster_demand", "surplus", "deficit", "imbalance_by_zone",
         "lowest_demand", "highest_demand", "plan", "transfers", "transfers_by_borough", "hotspot_locations", "hotspot_density",
         "station_avg_cost", "station_revenue", "zone_revenue", "top_revenue", "top_revenue_by_zone", "revenue_report",

@@ -37,3 +37,15 @@ def test_revenue_against_prices(spark):
     costs = spark.createDataFrame([("A", "a", None, 3.0), ("A", "a", None, -1.0), ("A", "a", None, None), ("A", "a", "X", 9.0), ("B", "b", "X", None)], keys + "cost double")
     found = {r["start_station_id"]: (r["priced_rides"], r["actual_revenue"]) for r in trends.check_revenue(projection, costs).collect()}
     assert found == {"A": (2, 2.0), "B": (0, None)}
+
+
+def test_an_hour_is_wet_if_any_amount_is(spark):
+    """Made-up reports, one with a faulty negative amount."""
+    from datetime import datetime
+
+    from dockflow.operators.weather import hourly_weather
+
+    reports = [(1, 8, 0.5), (2, 8, -1.0), (3, 9, 0.0), (4, 9, None), (5, 10, None), (6, 10, float("nan"))]
+    rows = [(i, datetime(2024, 10, 1, hour), 10.0, rain) for i, hour, rain in reports]
+    table = spark.createDataFrame(rows, "obs_id long, observed_at timestamp, temperature_c double, precipitation_mm double")
+    assert {r["hour"].hour: r["wet"] for r in hourly_weather(table).collect()} == {8: True, 9: False, 10: None}
