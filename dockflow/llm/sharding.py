@@ -55,7 +55,9 @@ def interleaved_shards(rows: DataFrame, shards: int = 16, source: str = "source"
         F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in rows.columns]).alias("_hash"),
     ).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
     ranked = _positions(shuffled, ["_source"], "_bucket", [F.col("_hash")])
-    share = (F.col("_position") - 0.5) / F.col("_total")
+    # Each source starts at a place of its own, or all rare sources would meet in the middle.
+    start = (F.pmod(F.xxhash64(F.lit(seed), "_source"), F.lit(1 << 20)) + 0.5) / (1 << 20)
+    share = (F.col("_position") - start) / F.col("_total")
     ranked = saved(
         ranked.select("_row", "_source", "_hash", share.alias("_share")).withColumn(
             "_slice", F.floor(F.col("_share") * buckets)
