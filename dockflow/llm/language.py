@@ -46,16 +46,18 @@ class LanguageFilter:
 
     languages: list[str]
     slots: np.ndarray
+    #: The language of texts without a known n-gram.
+    commonest: str
 
     @classmethod
-    def of(cls, ngrams: dict[str, np.ndarray]) -> LanguageFilter:
+    def of(cls, ngrams: dict[str, np.ndarray], commonest: str = UNKNOWN) -> LanguageFilter:
         """A filter of the n-grams of each language."""
         languages = sorted(ngrams)
         slots = np.zeros(((len(languages) + 7) // 8, SLOTS), np.uint8)
         for i, language in enumerate(languages):
             for at in _slots(ngrams[language]):
                 slots[i // 8, at] |= np.uint8(1 << i % 8)
-        return cls(languages, slots)
+        return cls(languages, slots, commonest)
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the share of the text's n-grams that the language has, less the false positives."""
@@ -100,7 +102,8 @@ def fit_languages(documents: DataFrame) -> LanguageFilter:
     """
     labelled = documents.select("text", "lang", F.xxhash64("text").alias("hash")).dropna()
     distinct = labelled.select("lang", "hash").distinct().groupBy("lang").count()
-    share = {r["lang"]: min(1.0, TEXTS_PER_LANGUAGE / r["count"]) for r in distinct.collect()}
+    counts = {r["lang"]: r["count"] for r in distinct.collect()}
+    share = {lang: min(1.0, TEXTS_PER_LANGUAGE / count) for lang, count in counts.items()}
     if not share:
         return LanguageFilter.of({})
     limits = F.create_map(*[F.lit(x) for lang, part in share.items() for x in (lang, int(part * (1 << 30)))])
@@ -113,15 +116,19 @@ def fit_languages(documents: DataFrame) -> LanguageFilter:
     )
     usual = F.col("rate") >= F.max("rate").over(Window.partitionBy("gram")) / 10
     kept = ranked.where(F.col("rank") <= NGRAMS_PER_LANGUAGE).withColumn("usual", usual).where("usual").select("lang", "gram").toPandas()
-    return LanguageFilter.of({lang: rows["gram"].to_numpy().astype(np.uint32) for lang, rows in kept.groupby("lang")})
+    return LanguageFilter.of({lang: rows["gram"].to_numpy().astype(np.uint32) for lang, rows in kept.groupby("lang")}, min(counts, key=lambda lang: (-counts[lang], lang)))
 
 
 def language(text: Column, languages: LanguageFilter) -> Column:
-    """``lang`` and ``score`` (0 to 1) of the whole of ``text``; ``und`` and 0 without a letter or a learned n-gram."""
+    """``lang`` and ``score`` (0 to 1) of the whole of ``text``; ``und`` and 0 without a letter.
+
+    A text with letters but without a learned n-gram gets the commonest language
+    and 0.
+    """
 
     @F.arrow_udf("lang string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        names, scores = np.array([*languages.languages, UNKNOWN], object), [np.zeros((0, len(languages.languages)))]
+        names, scores = np.array([*languages.languages, languages.commonest], object), [np.zeros((0, len(languages.languages)))]
         scores += [languages.shares(piece) for piece in in_pieces(texts)]
         shares = np.hstack([np.concatenate(scores), np.full((len(texts), 1), 1e-9)])
         best = shares.argmax(axis=1)
@@ -129,4 +136,4 @@ def language(text: Column, languages: LanguageFilter) -> Column:
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(top)], ["lang", "score"])
 
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
-    return F.when(text.rlike(r"\p{L}"), identify(F.lower(text))).otherwise(unknown)
+    return F.when(text.rlike(r"\p{L}"), identify(F.concat(F.lit(" "), F.lower(text), F.lit(" ")))).otherwise(unknown)
