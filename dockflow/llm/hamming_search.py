@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import math
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.llm.tables import saved, small
@@ -42,11 +41,14 @@ def _part(code: str, low: int, width: int) -> Column:
     return F.shiftrightunsigned(code, low).bitwiseAND((1 << width) - 1 if width < BITS else -1)
 
 
-def _flips(segments: list[tuple[int, int]], radius: int, most: int) -> list[tuple[int, int]] | None:
+def _flips(spark: SparkSession, segments: list[tuple[int, int]], radius: int, most: int) -> DataFrame | None:
     """Segment and bits to flip for every value at ``radius``; None if there are more than ``most``."""
     if sum(math.comb(width, radius) for _, width in segments) > most:
         return None
-    return [(i, sum(1 << b for b in bits)) for i, (_, width) in enumerate(segments) for bits in combinations(range(width), radius)]
+    # A segment is about as wide as the logarithm of the number of codes, so there are not many more values than codes.
+    values = spark.range(1 << max(width for _, width in segments)).where(F.bit_count("id") == radius)
+    fitting = F.filter(F.array(*[F.struct(F.lit(i).alias("segment"), F.lit(1 << width).alias("end")) for i, (_, width) in enumerate(segments)]), lambda s: F.col("id") < s.end)
+    return values.select(F.explode(fitting).alias("s"), F.col("id").alias("flip")).select("s.segment", "flip")
 
 
 def nearest_codes(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -75,14 +77,13 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     near = distance <= F.col("bound")
     best = F.row_number().over(Window.partitionBy("query").orderBy("distance", "first_id"))
     found, done, radius = None, [], 0
-    while asked.count():
-        flips = _flips(segments, radius, total)
+    while total and asked.count():
+        flips = _flips(rows.sparkSession, segments, radius, total)
         if flips is None:
             met = codes.join(small(asked), near)
         else:
-            flips = asked.sparkSession.createDataFrame(flips, "segment int, flip long")
             values = asked.select("*", F.posexplode(F.array(*[_part("query", *s) for s in segments])).alias("segment", "value"))
-            values = values.join(F.broadcast(flips), "segment").withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip")
+            values = values.join(small(flips), "segment").withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip")
             met = values.join(index, (values["segment"] == index["segment"]) & (values["value"] == index["value"]) & near)
         met = met.select("query", "code", "first_id", distance.alias("distance"))
         if found is not None and flips is not None:
