@@ -22,11 +22,13 @@ LEAST_SHARED_BYTES = 100
 RANGES = 4096
 #: Payload bytes of a segment, which one task writes, and the least number of segments.
 SEGMENT_BYTES, LEAST_SEGMENTS = 256 << 20, 16
+#: Tasks that read archives, at most; each reads one or more files.
+MOST_READERS = 10_000
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "name string, temporary string, records long, bytes long, sha256 string"
 
 
-def _record_id(page_id: int) -> str:
+def _record_id(page_id: int | str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}')}>"
 
 
@@ -38,13 +40,14 @@ def record(page: dict, date: str) -> bytes:
     url = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", page["url"] or "")
     header = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": _record_id(page["page_id"]),
+        "WARC-Record-ID": _record_id(url + page["payload_digest"] if page["page_id"] is None else page["page_id"]),
         "WARC-Date": date,
         "WARC-Target-URI": url,
         "WARC-Payload-Digest": f"sha256:{page['payload_digest']}",
         "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}",
-        "Page-ID": page["page_id"],
     }
+    if page["page_id"] is not None:
+        header["Page-ID"] = page["page_id"]
     if revisit:
         header |= {"WARC-Profile": REVISIT, "WARC-Refers-To": _record_id(page["refers_to"]), "Refers-To-Page-ID": page["refers_to"]}
     header |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
@@ -62,14 +65,15 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, dat
 
     Files get temporary names, unique to each attempt.  Once all are complete,
     the manifest is stored and they are renamed; what a lost or repeated task
-    left behind is in no manifest.  A NULL html is an empty payload.
+    left behind is in no manifest.  A NULL html is an empty payload.  A page
+    without an id comes first, and is always a response.
     """
     measured = pages.select("page_id", "url", "html", F.sha2(F.coalesce("html", F.lit("")), 256).alias("payload_digest"), F.coalesce(F.octet_length("html"), F.lit(0)).cast("long").alias("payload_bytes"))
     copies = measured.where(F.col("payload_bytes") >= LEAST_SHARED_BYTES).groupBy("payload_digest")
     copies = saved(copies.agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "warc_copies")
 
     low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    place = F.floor((F.col("page_id").cast("double") - float(low or 0)) / (float(high or 0) - float(low or 0) + 1) * RANGES)
+    place = F.when(F.col("page_id").isNull(), F.lit(-1)).otherwise(F.floor((F.col("page_id").cast("double") - float(low or 0)) / (float(high or 0) - float(low or 0) + 1) * RANGES))
     sizes = measured.groupBy(place.alias("range")).agg(F.sum("payload_bytes").alias("size")).orderBy("range").collect()
     total = sum(row["size"] for row in sizes)
     segments = max(LEAST_SEGMENTS, total // SEGMENT_BYTES)
@@ -150,7 +154,7 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                         response = header["WARC-Type"] == "response"
                         rows.append(
                             {
-                                "page_id": int(header["Page-ID"]),
+                                "page_id": int(header["Page-ID"]) if "Page-ID" in header else None,
                                 "url": header["WARC-Target-URI"],
                                 "html": payload.decode() if response else None,
                                 "payload_bytes": len(payload) if response else int(http.rpartition(b" ")[2]),
@@ -166,5 +170,6 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
 
     text, number = pa.string(), pa.int64()
     schema = pa.schema([("page_id", number), ("url", text), ("html", text), ("payload_bytes", number), ("payload_digest", text), ("record_type", text), ("refers_to", number)])
-    spread = manifest.select("name").repartition("name")
+    files = manifest.count()
+    spread = manifest.select("name").repartition(max(1, min(files, MOST_READERS)), "name")  # a stated number of tasks is never merged
     return spread.mapInArrow(read, "page_id long, url string, html string, payload_bytes long, payload_digest string, record_type string, refers_to long")
