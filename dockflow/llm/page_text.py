@@ -20,18 +20,22 @@ from dockflow.llm.url_rules import url_host
 LEAST_PAGES = 4
 #: Ends the path of texts with line breaks, such as verse or addresses; they always count as content.
 BROKEN = "/br"
-#: Elements nested deeper count as their ancestor's.
+#: Texts of elements nested deeper count as blocks of their ancestor's.
 DEEPEST = 100
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var br wbr img".split())
 #: Elements that never hold article text.
 ASIDE = frozenset("nav header footer aside form script style noscript template iframe object svg canvas button select textarea menu dialog title head".split())
+#: Elements that hold the running text of an article.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th caption figcaption".split())
 #: Words in a class, id or role that mark page furniture.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs sidebar footer "
-    "cookie cookies consent notice notices alert popup modal newsletter subscribe signup login share sharing social related comment comments disqus".split()
+    "cookie cookies consent notice notices alert popup modal newsletter subscribe signup login share sharing social comment comments disqus".split()
 )
+#: Marks of links to other pages; "related-work" is none.
+RELATED = re.compile(r"(?:^|\s)related(?:[-_]?(?:posts?|articles?|stories|links?|pages?|items?|news|content))?(?=\s|$)")
 
 
 @dataclass
@@ -60,17 +64,23 @@ class _Tree(HTMLParser):
                     break
         marks = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value).lower()
         inside_article = any(x.tag in ("article", "main") for x in self.open)
-        marked = not FURNITURE.isdisjoint(re.findall(r"[a-z]+", marks))
+        marked = not FURNITURE.isdisjoint(re.findall(r"[a-z]+", marks)) or bool(RELATED.search(marks))
         element = Element(tag, f"{tag}.{marks}", tag in ASIDE and not (tag == "header" and inside_article), marked)
         self.proper |= tag in ("article", "main") and not marked
-        self.open[-1].items.append(element)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        if len(self.open) < DEEPEST or tag in VOID:
+            self.open[-1].items.append(element)
+        elif not (element.aside or element.marked):  # its texts go to the ancestor, parted from others by an empty element
+            self.open[-1].items.append(Element("br" if tag in INLINE else tag))
+            element.items = self.open[-1].items
+        if tag not in VOID:
             self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 del self.open[i:]
+                if i >= DEEPEST and tag not in INLINE:
+                    self.open[-1].items.append(Element(tag))
                 break
 
     def handle_data(self, data: str) -> None:
@@ -168,10 +178,19 @@ def template_texts(pages: list[str]) -> list[str]:
 
 
 def main_text(html: str, template: set[int]) -> str:
-    """Blocks of the article, joined by blank lines, without those whose ``slot`` is in the template."""
-    found = [(path, text) for path, text in blocks(parse(html)) if not template or slot(path, text) not in template]
-    articles = [text for path, text in found if "/article." in path or "/main." in path]
-    return "\n\n".join(articles or [text for _, text in found])
+    """Blocks of the article, joined by blank lines.
+
+    If the page has an article or main element, only its text counts.  Blocks
+    whose ``slot`` is in the template are left out, except the ``PROSE`` of an
+    article: a heading or closing line that pages repeat belongs to each of them.
+    """
+    article, other = [], []
+    for path, text in blocks(parse(html)):
+        inside = "/article." in path or "/main." in path
+        prose = inside and path.rpartition("/")[2].partition(".")[0] in PROSE
+        if prose or slot(path, text) not in template:
+            (article if inside else other).append(text)
+    return "\n\n".join(article or other)
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
