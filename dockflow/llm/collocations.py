@@ -105,8 +105,12 @@ def _each_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low += len(texts)
 
 
-def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * _BASE + second)
+def sequences(ids: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` words that begin at each place with as many left."""
+    hashed = ids
+    for k in range(1, length):
+        hashed = mix(hashed[:-1] * _BASE + ids[k:])
+    return hashed
 
 
 def _frequent_runs(batches: Iterator[pa.RecordBatch], words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -168,6 +172,21 @@ def _shards(runs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.
         yield tuple(map(np.concatenate, zip(*held)))
 
 
+def _shards(runs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The runs put together until they hold ``SHARD_WORDS`` words, and cut where a word follows none."""
+    held, size = [], 0
+    for ids, follows in runs:
+        if size >= SHARD_WORDS and not follows.all():
+            cut = int(np.argmin(follows))
+            held.append((ids[:cut], follows[:cut]))
+            yield tuple(map(np.concatenate, zip(*held)))
+            ids, follows, held, size = ids[cut:], follows[cut:], [], 0
+        held.append((ids, follows))
+        size += len(ids)
+    if size:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
 def _count_pairs(words: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Neighbouring words that both pass ``words``: id of the pair, count."""
 
@@ -179,22 +198,44 @@ def _count_pairs(words: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return emit
 
 
-def _index_shards(words: np.ndarray, pairs: np.ndarray, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Phrases of each shard with their counts and the words around them, from an index of the pairs that pass ``pairs``."""
+def _linked(batches: Iterator[pa.RecordBatch], words: np.ndarray, pairs: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words that pass ``words``, linked where they follow one another; with ``pairs``, only where their pair passes it."""
+    runs = _shards(_frequent_runs(batches, words))
+    if pairs is None:
+        yield from runs
+        return
+    for ids, follows in runs:
+        follows[1:] &= passes(pairs, sequences(ids, 2))
+        kept = follows | np.append(follows[1:], False)  # a word linked to neither neighbour is in no phrase
+        yield ids[kept], follows[kept]
 
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for ids, follows in _shards(_frequent_runs(batches, words)):
-            follows[1:] &= passes(pairs, _pair(ids[:-1], ids[1:]))
-            kept = follows | np.append(follows[1:], False)  # a word linked to neither neighbour is in no phrase
-            yield ids[kept], follows[kept]
+
+def _count_sequences(length: int, words: np.ndarray, pairs: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sequences of ``length`` linked words: id, count."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, follows in _shards(linked(batches)):
+        for ids, follows in _shards(_linked(batches, words, pairs)):
+            if len(ids) >= length:
+                linked = np.logical_and.reduce([follows[k : len(ids) - length + 1 + k] for k in range(1, length)])
+                found, counts = np.unique(sequences(ids, length)[linked], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["id", "count"])
+
+    return emit
+
+
+def _index_shards(words: np.ndarray, pairs: np.ndarray, triples: np.ndarray, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Phrases of each shard with their counts and the words around them, from an index of what the filters let pass."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, follows in _shards(_linked(batches, words, pairs)):
             names, known = np.unique(ids, return_inverse=True)
             names = np.concatenate([[np.uint64(0)], names]).view(np.int64)
             text = np.zeros(len(ids) + int((~follows).sum()) + 1, np.int32)  # with a break before each run and at the end
-            text[np.arange(len(ids)) + np.cumsum(~follows)] = known.reshape(-1) + 1
-            for found in fm_index.phrases(text, longest):
+            place = np.arange(len(ids)) + np.cumsum(~follows)
+            text[place] = known.reshape(-1) + 1
+            begins = np.zeros(len(text), bool)
+            begins[place[:-2]] = passes(triples, sequences(ids, 3))
+            for found in fm_index.phrases(text, longest, begins):
                 ids_by_place = list(names[found.words].T) + [np.zeros(len(found.count), np.int64)] * (longest - found.words.shape[1])
                 columns = [*ids_by_place, found.count, names[found.left], names[found.right]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*_places(longest), "count", "left", "right"])
@@ -215,19 +256,24 @@ def frequent_phrases(documents: DataFrame, longest: int, least: int) -> tuple[Da
     word always stands before or after the phrase, which makes it part of a
     longer one.
 
-    A phrase is as frequent only if its words and pairs are, so the texts are read
-    three times: to count words, to count pairs of frequent words, and to index
-    what frequent pairs link together.
+    A phrase is as frequent only if its words, pairs and triples are.  So the texts
+    are read four times: to count words, pairs of frequent words and triples of
+    frequent pairs, and to index what is left.
     """
     counted = documents.mapInArrow(_each_word, "lang string, word string, id long, count long")
     counted = saved(counted.groupBy("lang", "word", "id").agg(F.sum("count").alias("count")), "collocation_words")
     totals = counted.groupBy("lang").agg(F.sum("count").alias("all"))
     words = counted.where(F.col("count") >= least)
     common = id_filter(words)
-    pairs = documents.mapInArrow(_count_pairs(common), "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
-    linked = id_filter(pairs.where(F.col("count") >= least))
+
+    def frequent(length: int, pairs: np.ndarray | None = None) -> np.ndarray:
+        counts = documents.mapInArrow(_count_sequences(length, common, pairs), "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+        return id_filter(counts.where(F.col("count") >= least))
+
+    pairs = frequent(2)
+    triples = frequent(3, pairs)
     schema = ", ".join(f"{c} long" for c in [*_places(longest), "count", "left", "right"])
-    found = documents.mapInArrow(_index_shards(common, linked, longest), schema).groupBy(*_places(longest))
+    found = documents.mapInArrow(_index_shards(common, pairs, triples, longest), schema).groupBy(*_places(longest))
 
     def always(side: str) -> Column:
         return (F.min(side) == F.max(side)) & (F.min(side) != 0)

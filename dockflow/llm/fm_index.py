@@ -36,11 +36,13 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.cumsum(np.concatenate([[False], values[1:] != values[:-1]]))
 
 
-def phrases(text: np.ndarray, longest: int) -> Iterator[Phrases]:
+def phrases(text: np.ndarray, longest: int, begins: np.ndarray | None = None) -> Iterator[Phrases]:
     """The phrases of 2 to ``longest`` words in ``text``, by length.
 
     ``text`` holds word ids from 1; 0 is a break that no phrase crosses, and the
-    text must have one.  Two indexes are searched together: one of the text,
+    text must have one.  ``begins`` marks the places where phrases of three or more
+    words may begin, alike for equal sequences of three; phrases that hold another
+    sequence of three are left out.  Two indexes are searched together: one of the text,
     whose transform holds the word before each suffix, and one of the text read
     backwards, whose transform holds the word after.  A phrase is a stretch of
     equal size in each.  One step puts a word before every phrase at once: sorted
@@ -70,6 +72,8 @@ def phrases(text: np.ndarray, longest: int) -> Iterator[Phrases]:
         offset = np.empty(len(start), np.int64)
         offset[by_parent] = passed - np.repeat(passed[heads], np.diff(np.append(heads, len(shared))))
         whole = (parent >= 0) & (first > 0)
+        if begins is not None and length > 2:
+            whole &= begins[position[start]]
         if not whole.any():
             return
         phrase = np.repeat(np.where(whole, np.cumsum(whole) - 1, -1), size)

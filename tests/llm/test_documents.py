@@ -166,3 +166,18 @@ def test_packing_keeps_every_token_once(spark):
         assert (pieces["offset"] == pieces["length"].cumsum().shift(fill_value=0)).all() and pieces["length"].sum() <= 64
     assert packed["doc_id"].nunique() == len(texts)
     assert pack(documents(spark, []), tokenizer_file()).count() == 0
+
+
+def test_rare_sources_spread_over_all_shards(spark):
+    rows = [(i, "text", "en", "big" if i < 800 else f"rare {i}") for i in range(1000)]
+    placed = interleaved_shards(spark.createDataFrame(rows, DOCUMENTS), shards=8).toPandas()
+    rare = placed[placed["source"] != "big"].groupby("shard").size()
+    assert len(rare) == 8 and rare.min() >= 10 and rare.max() <= 45
+
+
+def test_every_text_with_a_letter_gets_a_learned_language(spark):
+    english, german = "the house and the garden are in the city", "das haus und der garten sind in der stadt"
+    languages = fit_languages(spark.createDataFrame([(f"{english} {i}", "en") for i in range(30)] + [(f"{german} {i}", "de") for i in range(20)], "text string, lang string"))
+    texts = ["und", "THE", "ok", "é", "中文", "x", "12 %", "", None]
+    found = spark.createDataFrame(list(enumerate(texts)), "id long, text string").select("id", language(F.col("text"), languages).alias("found")).orderBy("id").collect()
+    assert [r["found"]["lang"] for r in found] == ["de", "en", "en", "en", "en", "en", "und", "und", "und"]

@@ -69,7 +69,7 @@ def test_page_text(spark):
     )
     rows = [(i, "http://a/", page.format(i)) for i in range(6)] + [(10, "http://b/", None), (11, None, "plain"), (12, "http://b/", "<p>cut <b>here</b> <a hre")]
     found = {row["page_id"]: row["text"] for row in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
-    assert found[3] == "Big news\n\nOne & two three\n\nFour 3" or found[3] == "One & two three\n\nFour 3"
+    assert found[3] == "Big news\n\nOne & two three\n\nFour 3"
     assert (found[10], found[11], found[12]) == ("", "plain", "cut here")
     assert "Share this page" in template_texts([page.format(i) for i in range(6)])
 
@@ -120,3 +120,45 @@ def test_search_with_one_longer_vector(spark, tmp_path):
     found = search_embeddings(spark, str(tmp_path)).collect()
     assert sorted((r["query_id"], r["rank"]) for r in found) == [(q, rank) for q in (0, 50) for rank in range(1, 11)]
     assert {r["id"] for r in found} <= set(range(60))
+
+
+def test_texts_that_articles_repeat_stay(spark):
+    report = "<nav>Home</nav><article><h1>Daily report</h1><p>Text {}</p><p>Thank you for reading.</p></article><p>Seen {} times</p>"
+    rows = [(i, "http://a/", report.format(i, i)) for i in range(6)] + [(10 + i, "http://b/", report.format(0, i)) for i in range(6)]
+    found = {row["page_id"]: row["text"] for row in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {i: f"Daily report\n\nText {i % 10 if i < 10 else 0}\n\nThank you for reading." for i, *_ in rows}
+
+
+def test_deep_elements_and_sections_about_related_work():
+    deep = "<div>" * 150
+    page = f"{deep}<nav><div><a>Home</a></div></nav><p>One</p><p>Two <b>and</b> three</p><div class=menu>Menu</div>{'</div>' * 150}<p>End</p>"
+    assert main_text(page, set()) == "One\n\nTwo and three\n\nEnd"
+    assert main_text(f"<article>{page}</article>", set()) == "One\n\nTwo and three\n\nEnd"
+    section = "<article><p>Text</p><section id='related-work'><p>Others found the same.</p></section><div class='box related-posts'>More</div></article>"
+    assert main_text(section, set()) == "Text\n\nOthers found the same."
+
+
+def test_archives_keep_pages_without_an_id(spark):
+    same = "<p>the same long page</p>" * 9
+    pages = spark.createDataFrame([(None, "http://x/a", same), (None, None, same), (1, "http://x/b", same), (2, "http://x/c", same)], PAGES)
+    folder = job_dir(spark, "archives")
+    found = read_archives(write_archives(pages, folder), folder)
+    assert sorted((r["page_id"] or 0, r["record_type"], r["refers_to"] or 0) for r in found.collect()) == [
+        (0, "response", 0), (0, "response", 0), (1, "response", 0), (2, "revisit", 1)
+    ]
+
+
+def test_archives_are_read_by_several_tasks(spark):
+    pages = spark.createDataFrame([(i, "http://x/", "text" * 100) for i in range(400)], PAGES)
+    folder = job_dir(spark, "archives")
+    manifest = write_archives(pages, folder, file_bytes=2000)
+    tasks = read_archives(manifest, folder).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert manifest.count() >= 16 and tasks >= 8
+
+
+def test_search_without_codes_or_queries(spark):
+    rows = spark.createDataFrame([(1, 5), (2, None)], "id long, code long")
+    queries = spark.createDataFrame([(1, 5)], "query_id long, code long")
+    assert nearest_codes(rows.limit(0), queries, k=3).count() == 0
+    assert nearest_codes(rows.where("code IS NULL"), queries, k=3).count() == 0
+    assert [tuple(r) for r in nearest_codes(rows, queries, k=3).collect()] == [(1, 1, 1, 0)]
