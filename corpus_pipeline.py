@@ -23,8 +23,9 @@ from dockflow.llm.toxicity import fit_toxicity, toxicity, wordless_score
 
 #: Documents with a toxicity score from here on are rejected.
 TOXIC_SCORE = 0.3
-#: Documents with a smaller share of n-grams known in their best language are rejected as gibberish.
-LEAST_LANGUAGE_SCORE = 0.2
+#: Documents with a smaller share of n-grams known in their best language are rejected as gibberish,
+#: unless they have fewer characters than this, too few to tell.
+LEAST_LANGUAGE_SCORE, LEAST_JUDGED = 0.2, 20
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,29 +39,37 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the corpus is labelled with; all of them if it has no labels to learn from."""
+    """Documents in a language that the corpus is labelled with; all of them if it has no labels to learn from.
+
+    Documents without a letter, NULL and empty ones among them, are in no language.
+    """
     languages = fit_languages(docs)
     if not languages.languages:
         return docs
     found = language(F.col("text"), languages)
-    return docs.withColumn("_found", found).where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).drop("_found")
+    known = (F.col("_found.score") >= LEAST_LANGUAGE_SCORE) | (F.length("text") < LEAST_JUDGED)
+    return docs.withColumn("_found", found).where((F.col("_found.lang") != UNKNOWN) & known).drop("_found")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates."""
+    """The document with the smallest doc_id of each group of near-duplicates.
+
+    Documents without words are like no other and stay; of rows that share a
+    doc_id all stay or none.
+    """
     copies = saved(near_duplicates(docs).where("doc_id != component_id").select("doc_id"), "pipeline_copies")
     return docs.join(small(copies), "doc_id", "left_anti")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that repeat no benchmark item."""
+    """Documents that repeat no benchmark item; those without words repeat none."""
     benchmark = spark.read.parquet(table_path(folder, "benchmark"))
     leaks = saved(benchmark_passages(docs, benchmark).select("doc_id").distinct(), "pipeline_leaks")
     return docs.join(small(leaks), "doc_id", "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sequences of 2048 tokens, neighbours on a Hilbert curve side by side."""
+    """Sequences of 2048 tokens, neighbours on a Hilbert curve side by side; NULL and empty texts are one end token."""
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), length=2048)
 
 
