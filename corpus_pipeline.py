@@ -9,6 +9,8 @@ executor never repeats an earlier stage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ from dockflow.llm.shingle_join import near_duplicates
 from dockflow.llm.tables import saved, small
 from dockflow.llm.toxicity import fit_toxicity, toxicity, wordless_score
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+#: Documents to an Arrow batch.
+BATCH_DOCUMENTS = 500
 #: Documents with a toxicity score from here on are rejected.
 TOXIC_SCORE = 0.3
 #: Documents with a smaller share of n-grams known in their best language are rejected as gibberish,
@@ -73,12 +79,27 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), length=2048)
 
 
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage``, with texts passed to Python at most ``BATCH_DOCUMENTS`` at a time.
+
+    Executors buffer a few batches per task outside their heap; with Spark's usual
+    10,000 rows, whole documents would fill hundreds of megabytes there.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+        return stage(spark, docs, folder)
+
+    return run_stage
+
+
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("language", keep_known_languages),
-    ("near_duplicates", keep_one_of_each_group),
-    ("benchmark", drop_benchmark_passages),
-    ("packing", pack_sequences),
+    ("toxicity", in_small_batches(drop_toxic)),
+    ("language", in_small_batches(keep_known_languages)),
+    ("near_duplicates", in_small_batches(keep_one_of_each_group)),
+    ("benchmark", in_small_batches(drop_benchmark_passages)),
+    ("packing", in_small_batches(pack_sequences)),
 ]
 
 
