@@ -20,6 +20,7 @@ from dockflow.plans.inputs import (
 )
 from dockflow.sources.rides import RIDE_COLUMNS, read_table, type_current_deliveries
 from dockflow.sources.ride_table import append_deliveries, read_latest
+from dockflow.store import kept_folder, mark_complete
 
 CURRENT_COLUMNS = RIDE_COLUMNS + ["ingested_at"]
 PROFILE_KEYS = ["start_station_id", "start_station_name", "boro_name"]
@@ -28,12 +29,14 @@ PROFILE_KEYS = ["start_station_id", "start_station_name", "boro_name"]
 def current_rides(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deliveries merged into a ride table keyed by ride id, the latest delivery winning.
 
-    The load is written as one batch of the ride table; loading the same
-    input again replaces that batch and leaves the table unchanged.
+    The load is written as one batch of the ride table, which later runs on the
+    same input read again and leave unchanged.
     """
-    table = os.path.join(job_dir(spark, "current_rides"), "rides")
-    deliveries = type_current_deliveries(read_table(spark, base_dir, "ride_current"))
-    append_deliveries(deliveries, table, "initial")
+    folder, complete = kept_folder(spark, "current-deliveries", base_dir, ["ride_current"], {})
+    table = os.path.join(folder, "rides")
+    if not complete:
+        append_deliveries(type_current_deliveries(read_table(spark, base_dir, "ride_current")), table, "initial")
+        mark_complete(spark, folder)
     return read_latest(spark, table, CURRENT_COLUMNS)
 
 

@@ -47,7 +47,7 @@ def publish_rides_by_month(rows: DataFrame, path: str, ts: str = "started_at", k
     spark = rows.sparkSession
     slices = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // max(1, months))
     staged = rows.withColumns(
-        {"start_month": F.date_format(ts, "yyyyMM"), "_slice": F.pmod(F.xxhash64(F.col(key)), F.lit(slices))}
+        {"start_month": F.date_format(ts, "yyyyMM").cast("int"), "_slice": F.pmod(F.xxhash64(F.col(key)), F.lit(slices))}
     )
     # The collapse groups by the shuffle's keys and the ride, so it needs no second shuffle.
     laid = staged.repartition("start_month", "_slice").dropDuplicates(["start_month", "_slice", key]).drop("_slice")
