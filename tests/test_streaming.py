@@ -12,7 +12,6 @@ from dockflow.sources.csv_load import read_loaded_rides
 from dockflow.sources.rides import current_rides, read_table
 from dockflow.streaming import jobs
 from dockflow.operators import profile, spatial
-from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 
