@@ -6,28 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.text import text_or_null
+from dockflow.functions.times import minutes_between
 from dockflow.operators.ranking import with_running_sums
 from dockflow.sources.rides import latest_delivery
 
 
-def _is_station(station: str) -> Column:
+def is_station(station: str) -> Column:
     return F.col(station).isNotNull() & (F.col(station) != "")
 
 
+def with_end_station(rides: DataFrame, returns: DataFrame) -> DataFrame:
+    """``rides`` that were returned, with the ``end_station_id`` of their latest row in ``returns``."""
+    ends = returns.select("ride_id", text_or_null(F.col("end_station_id")).alias("end_station_id"), "ingested_at")
+    return rides.join(latest_delivery(ends).drop("ingested_at"), "ride_id")
+
+
 def station_moves(rides: DataFrame, returns: DataFrame) -> DataFrame:
     """One row per departure and per arrival: station_id, moment, departures and arrivals (1 and 0, or 0 and 1).
 
     A ride leaves ``start_station_id`` at ``started_at`` and reaches, at
     ``ended_at``, the station that its latest row in ``returns`` (ride_id,
     end_station_id, ingested_at) names.  An unknown time or station drops only
-    that departure or arrival.  Both inputs are merged by ride id, so the join
-    reuses their partitioning.
+    that departure or arrival.
     """
-    ends = returns.select("ride_id", text_or_null(F.col("end_station_id")).alias("end_station_id"), "ingested_at")
-    docked = rides.select("ride_id", "ended_at").join(latest_delivery(ends).drop("ingested_at"), "ride_id")
+    docked = with_end_station(rides.select("ride_id", "ended_at"), returns)
     left = rides.select(F.col("start_station_id").alias("station_id"), F.col("started_at").alias("moment"), F.lit(1).alias("departures"), F.lit(0).alias("arrivals"))
     reached = docked.select(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("moment"), F.lit(0).alias("departures"), F.lit(1).alias("arrivals"))
-    return left.union(reached).where(_is_station("station_id") & F.col("moment").isNotNull())
+    return left.union(reached).where(is_station("station_id") & F.col("moment").isNotNull())
 
 
 def net_flow(moves: DataFrame) -> DataFrame:
@@ -54,3 +59,17 @@ def opening_bikes(moves: DataFrame) -> DataFrame:
         F.max_by("moment", F.struct("missing", -F.unix_micros("moment"))).alias("peak"),
     )
     return days.select("station_id", "day", "departures", "arrivals", "bikes_needed", F.when(F.col("bikes_needed") > 0, F.col("peak")).alias("needed_at"))
+
+
+def rides_between_stations(rides: DataFrame, returns: DataFrame) -> DataFrame:
+    """Rides and their median minutes from each station to each other one, round trips included.
+
+    Rides without a return, or without a station at either end, are left out.
+    The median is over the known durations, NULL if there is none; Spark merges
+    equal durations before the shuffle, so a busy pair costs one entry per
+    distinct duration.
+    """
+    docked = with_end_station(rides.select("ride_id", "start_station_id", "started_at", "ended_at"), returns)
+    docked = docked.where(is_station("start_station_id") & is_station("end_station_id"))
+    pairs = docked.groupBy(F.col("start_station_id").alias("from_station_id"), F.col("end_station_id").alias("to_station_id"))
+    return pairs.agg(F.count("*").alias("rides"), F.median(minutes_between("started_at", "ended_at")).alias("median_minutes"))

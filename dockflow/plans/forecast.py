@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from dockflow import store
 from dockflow.config import job_dir
-from dockflow.models import hourly
+from dockflow.models import hourly, ranges
 from dockflow.operators.weather import hourly_weather
 from dockflow.plans import sql
 from dockflow.plans.inputs import load_current, load_history
-from dockflow.sources.rides import read_table
+from dockflow.sources.rides import read_table, type_current_deliveries
 
 
 def fit_hourly_model(spark: SparkSession, base_dir: str) -> str:
@@ -90,6 +90,29 @@ def hourly_demand_forecast(spark: SparkSession, base_dir: str, month: str = "202
     return forecast
 
 
+def next_day_demand_ranges(spark: SparkSession, base_dir: str, month: str = "2024-10", first_day: int = 8) -> DataFrame:
+    """Each midnight of ``month`` from ``first_day`` on, the range of rides expected at each station in every hour of the day.
+
+    A range holds the real rides nine times in ten while riding habits last.  It
+    knows the history and what was delivered before that midnight, nothing later.
+    """
+    first = F.to_date(F.lit(month + "-01"))
+    deliveries = type_current_deliveries(read_table(spark, base_dir, "ride_current"))
+    known = ranges.known_rides(deliveries, first).where(F.dayofmonth("day") >= first_day)
+    out = job_dir(spark, "next_day_demand_ranges")
+    known.write.parquet(os.path.join(out, "known"))
+    shares = ranges.hour_shares(load_history(spark, base_dir).where("started_at IS NOT NULL"))
+    shares.write.parquet(os.path.join(out, "shares"))
+    expected = ranges.demand_ranges(spark.read.parquet(os.path.join(out, "known")), spark.read.parquet(os.path.join(out, "shares")), first)
+
+    rides = load_current(spark, base_dir, ("start_station_id", "started_at")).where(F.trunc("started_at", "month") == first)
+    actual = rides.groupBy(F.col("start_station_id").alias("_id"), F.date_trunc("hour", "started_at").alias("_hour")).agg(F.count("*").alias("rides"))
+    same = F.col("start_station_id").eqNullSafe(F.col("_id")) & (F.col("hour_start") == F.col("_hour"))
+    return expected.join(actual, same, "left").select(
+        "start_station_id", "hour_start", "low_rides", "high_rides", F.coalesce("rides", F.lit(0)).alias("actual_rides")
+    )
+
+
 # ---------------------------------------------------------------- DuckDB SQL of the results
 
 #: All columns of the forecast for October 2024 but the predicted rides.

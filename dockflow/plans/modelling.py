@@ -18,10 +18,10 @@ from dockflow.config import job_dir
 from dockflow import store
 from dockflow.models import clustering, demand, features, split, tuning
 from dockflow.models.tuning import Setting
-from dockflow.operators import stats
+from dockflow.operators import drift, stats
 from dockflow.plans import sql
 from dockflow.plans.current import current_profile
-from dockflow.plans.history import history_profile
+from dockflow.plans.history import DROP_OUTLIERS_SQL, history_profile
 
 STATION_KEY = ["start_station_id"]
 PROFILE_KEYS = ["start_station_id", "start_station_name", "boro_name"]
@@ -40,6 +40,12 @@ def demand_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.demand_features(history_profile(spark, base_dir))
 
 
+def demand_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the current stations still look like those the demand model was trained on, feature by feature."""
+    trained = stats.drop_outliers(history_profile(spark, base_dir))
+    return drift.feature_drift(trained, current_profile(spark, base_dir), features.DEMAND_FEATURES)
+
+
 def cluster_stations(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 123) -> DataFrame:
     """k-means clusters of the outlier-free history stations by mean start point."""
     clean = stats.drop_outliers(history_profile(spark, base_dir))
@@ -236,3 +242,17 @@ DEMAND_FEATURES_SQL = (
     + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in features.DEMAND_FEATURES)
     + f", CAST({features.LABEL} AS DOUBLE) AS label FROM p"
 )
+
+_FEATURES = "(avg_distance, 'avg_distance'), (casual_rides, 'casual_rides'), (member_rides, 'member_rides'), (peak_hour, 'peak_hour'), (rides_weekend, 'rides_weekend')"
+
+DEMAND_FEATURE_DRIFT_SQL = f"""
+WITH t AS (SELECT feature, value FROM ({DROP_OUTLIERS_SQL}), LATERAL (VALUES {_FEATURES}) v(value, feature) WHERE value IS NOT NULL),
+s AS (SELECT feature, value FROM ({sql.CURRENT_PROFILE}), LATERAL (VALUES {_FEATURES}) v(value, feature) WHERE value IS NOT NULL),
+n AS (SELECT feature, (SELECT count(*) FROM t WHERE t.feature = f.feature) AS n, (SELECT count(*) FROM s WHERE s.feature = f.feature) AS m
+      FROM (VALUES ('avg_distance'), ('casual_rides'), ('member_rides'), ('peak_hour'), ('rides_weekend')) f(feature)),
+x AS (SELECT * FROM t UNION SELECT * FROM s),
+p AS (SELECT feature, (SELECT count(*) FROM t WHERE t.feature = x.feature AND t.value <= x.value) AS i,
+             (SELECT count(*) FROM s WHERE s.feature = x.feature AND s.value <= x.value) AS j FROM x),
+d AS (SELECT feature, n, m, max(abs(i / nullif(n, 0) - j / nullif(m, 0))) AS drift FROM n LEFT JOIN p USING (feature) GROUP BY ALL)
+SELECT feature, n AS trained_rows, m AS scored_rows, drift, CASE WHEN drift IS NOT NULL THEN drift > 1.358 * sqrt((n + m) / (n * m)) END AS drifted FROM d
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.config import job_dir
-from dockflow.operators import enrich, profile, rebalance, revenue, spatial, stations, stats
+from dockflow.operators import enrich, profile, rebalance, revenue, spatial, stations, stats, transport
 from dockflow.plans.current import ride_costs, station_hour_demand_current, station_ride_mix, zone_ride_mix
 from dockflow.plans.inputs import load_current, load_history
 from dockflow.plans.modelling import (
@@ -135,6 +135,14 @@ def rebalancing_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write(rebalance.rebalancing_transfers(scored), os.path.join(out, "transfers"))
 
 
+def least_distance_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rebalancing plan as moves between stations, with the least distance travelled by bikes."""
+    out = job_dir(spark, "least_distance_transfers")
+    scoring = os.path.join(out, "scoring")
+    plan = rebalance.rebalancing_plan(scored_current_stations(spark, base_dir, scoring))
+    return _write(transport.least_distance_transfers(with_points(plan, station_points(spark, scoring))), os.path.join(out, "transfers"))
+
+
 def revenue_projection(spark: SparkSession, base_dir: str, months: int = 12) -> DataFrame:
     """Projected revenue per scored station from predicted demand and mean ride price."""
     out = job_dir(spark, "revenue_projection")

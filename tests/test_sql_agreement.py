@@ -2,7 +2,7 @@
 
 import pytest
 
-from dockflow.plans import csv, current, forecast, history, modelling, trends
+from dockflow.plans import csv, current, forecast, history, modelling, network, trends
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -25,6 +25,10 @@ CASES = {
     "rides_of_station": (history.rides_of_station, history.RIDES_OF_STATION_SQL),
     "rides_of_borough": (history.rides_of_borough, history.RIDES_OF_BOROUGH_SQL),
     "demand_features": (modelling.demand_features, modelling.DEMAND_FEATURES_SQL),
+    "demand_feature_drift": (modelling.demand_feature_drift, modelling.DEMAND_FEATURE_DRIFT_SQL),
+    "station_name_history": (network.station_name_history, network.STATION_NAME_HISTORY_SQL),
+    "station_to_station_rides": (network.station_to_station_rides, network.STATION_TO_STATION_RIDES_SQL),
+    "station_outages": (network.station_outages, network.STATION_OUTAGES_SQL),
     "current_rides": (current.current_rides, current.CURRENT_RIDES_SQL),
     "zone_polygons": (current.zone_polygons, current.ZONE_POLYGONS_SQL),
     "tariff_table": (current.tariff_table, current.TARIFF_TABLE_SQL),
