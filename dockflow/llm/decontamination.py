@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.llm.tables import saved, small
@@ -32,21 +32,36 @@ def _fingerprints(shingles: DataFrame, keys: list[str]) -> DataFrame:
     return shingles.groupBy(*keys).agg(*votes).select(*keys, reduce(lambda x, y: x.bitwiseOR(y), bits).alias("fingerprint"))
 
 
+def _rarest(items: DataFrame) -> DataFrame:
+    """So many of each item's shingles, those in the fewest items first, that every similar passage has one: item_id, hash."""
+    once = items.select("item_id", "hash").distinct()
+    spread = once.groupBy("hash").agg(F.count("*").alias("items"))
+    ordered = Window.partitionBy("item_id").orderBy("items", "hash")
+    ranked = once.join(spread, "hash").select(
+        "item_id", "hash", F.row_number().over(ordered).alias("rank"), F.count("*").over(Window.partitionBy("item_id")).alias("size")
+    )
+    return ranked.where(F.col("rank") <= F.col("size") - F.ceil(F.col("size") * SIMILARITY - 1e-9) + 1).select("item_id", "hash")
+
+
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages of ``documents`` that repeat a benchmark item: doc_id, item_id, start (word index), similarity.
 
     Words are runs of letters and digits, whatever their case.  A passage is a
-    window as long as the item; it counts when the Jaccard similarity of the
-    shingles is ``SIMILARITY`` or more.  All shingles weigh the same, so wording
+    window as long as the item, laid so that a shingle of both stands at the same
+    place in each; it counts when the Jaccard similarity of the shingles is
+    ``SIMILARITY`` or more.  All shingles weigh the same, so wording
     that an item shares with others, or a text listed under several ids, is
     found like any other.  Each document and item gives one row, the most
     similar and then first window.
 
-    Only windows that share a shingle with some item can be similar, so only
-    those are fingerprinted.  They are compared with all items of their length; those within ``RADIUS`` bits are candidates, and the
-    shingles then decide.  A passage at exactly the least similarity is missed
-    with a chance of less than 1 in 1,000, or 1 in 150 for items of five
-    shingles; the chance falls quickly with higher similarity.
+    A passage as similar as that has at least one of the item's rarest shingles,
+    a fifth of them and one more.  These find the items that a document may
+    hold, so wording common to many items opens no comparison by itself.  The
+    document's windows then meet only those items; fingerprints within
+    ``RADIUS`` bits are candidates, and the shingles decide.  A passage at
+    exactly the least similarity is missed with a chance of less than 1 in
+    1,000, or 1 in 150 for items of five shingles; the chance falls quickly with
+    higher similarity.
 
     NULL texts and texts under ``WORDS`` words hold no passage, and such items
     are never found.  Repeated documents or items count once.
@@ -55,27 +70,25 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = items.select("item_id", F.size("words").alias("length"), F.posexplode(_shingles("words")).alias("place", "hash"))
     items = saved(items.distinct(), "benchmark_shingles")
 
-    shingles = documents.select("doc_id", _words("text").alias("words")).select("doc_id", F.posexplode(_shingles("words")).alias("at", "hash"))
-    windows = (
-        shingles.join(small(items.select("hash", "place", "length").distinct()), "hash")
-        .select("doc_id", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "length")
-        .distinct()
-    )
-    windows = saved(windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("windows")), "benchmark_windows")
-    held = (
-        documents.join(small(windows), "doc_id")
-        .select("doc_id", "windows", _words("text").alias("words"))
-        .select("doc_id", "windows", _shingles("words").alias("shingles"))
-        .select("doc_id", F.explode("windows").alias("window"), "shingles")
-        .select("doc_id", "window.*", F.explode(F.slice("shingles", F.col("window.start") + 1, F.col("window.length") - WORDS + 1)).alias("hash"))
-        .distinct()
-    )
+    def shingled(rows: DataFrame, *more: str) -> DataFrame:
+        words = rows.select("doc_id", *more, F.array_remove(_words("text"), "").alias("words"))
+        return words.select("doc_id", *more, F.posexplode(_shingles("words")).alias("at", "hash"))
+
+    texts = documents.select("doc_id", "text")
+    pairs = shingled(texts).select("doc_id", "hash").join(small(_rarest(items)), "hash").select("doc_id", "item_id").distinct()
+    pairs = saved(pairs, "benchmark_pairs")
+    suspects = saved(shingled(texts.join(small(pairs.select("doc_id").distinct()), "doc_id", "left_semi")), "benchmark_suspects")
+    start = F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start")
+    windows = suspects.join(pairs, "doc_id").join(small(items), ["item_id", "hash"]).select("doc_id", "item_id", start, "length").distinct()
+    windows = saved(windows, "benchmark_windows")
+    within = F.explode(F.sequence("start", F.col("start") + F.col("length") - WORDS)).alias("at")
+    held = windows.select("doc_id", "start", "length").distinct().select("*", within).join(suspects, ["doc_id", "at"]).drop("at").distinct()
     held = saved(held, "benchmark_window_shingles")
     items = saved(items.select("item_id", "length", "hash").distinct(), "benchmark_items")
 
     found = _fingerprints(held, ["doc_id", "start", "length"])
-    known = _fingerprints(items, ["item_id", "length"]).withColumnRenamed("fingerprint", "known")
-    near = found.join(small(saved(known, "benchmark_fingerprints")), "length")
+    known = _fingerprints(items, ["item_id"]).withColumnRenamed("fingerprint", "known")
+    near = windows.join(found, ["doc_id", "start", "length"]).join(small(saved(known, "benchmark_fingerprints")), "item_id")
     near = near.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("known"))) <= RADIUS)
     near = saved(near.select("doc_id", "start", "length", "item_id"), "benchmark_candidates")
 

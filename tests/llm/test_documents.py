@@ -141,6 +141,35 @@ def test_benchmark_passages_at_the_least_similarity(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(300)]
 
 
+def test_benchmark_passages_equal_a_search_of_all_windows(spark):
+    """Items that share much of their wording, and documents with changed copies of them."""
+    rng = random.Random(5)
+    common = [f"c{i}" for i in range(20)]
+    items = [common[: rng.choice([0, 8, 20])] + [f"w{rng.randrange(400)}" for _ in range(rng.choice([6, 20, 50]))] for _ in range(25)]
+    texts = []
+    for i in range(60):
+        copy = list(rng.choice(items))
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            copy[rng.randrange(len(copy))] = "other"
+        texts.append([f"x{i}"] * rng.randrange(4) + copy + ["end"] + common)
+
+    def shingles(words):
+        return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+    expected = set()
+    for d, words in enumerate(texts):
+        for n, item in enumerate(items):
+            known = shingles(item)
+            starts = {max(at - place, 0) for at, own in enumerate(shingles(words)) for place, theirs in enumerate(known) if own == theirs}
+            windows = [set(shingles(words[start : start + len(item)])) for start in starts]
+            if any(len(w & set(known)) / len(w | set(known)) >= 0.8 for w in windows):
+                expected.add((d, n))
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    docs = documents(spark, ["... " + " ".join(words) for words in texts]).withColumn("windows", F.lit(1))
+    found = benchmark_passages(docs, benchmark).collect()
+    assert len(expected) > 30 and {(r["doc_id"], r["item_id"]) for r in found} == expected
+
+
 def test_word_encoder_equals_whole_texts():
     texts = ["It's 5 o'clock, SIR.\r\n\tOk", "<|endoftext|> a<|endoftext|>b", "\x1c a\x1cb　y É́ ΌΣΟΣ İx ́z", "", "中文 字"]
     tokenizer = Tokenizer.from_file(tokenizer_file())
