@@ -14,49 +14,98 @@ from dockflow.operators.rebalance import STATION_KEYS
 
 #: Amounts below this share of a cluster's bikes come from rounding.
 ROUNDING = 1e-12
+#: Tasks that the clusters are dealt to; a fixed number, as so few rows would be merged into one task.
+CLUSTER_TASKS = 64
+#: Pairs whose saving is looked up at a time.
+PAIRS_TOGETHER = 1 << 16
 
 
-def least_cost_flow(supply: np.ndarray, need: np.ndarray, cost: np.ndarray) -> np.ndarray:
-    """How much each giver sends each receiver so that all is delivered at the least total ``cost``.
+def least_cost_moves(supply: np.ndarray, need: np.ndarray, cost: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which giver sends which receiver how much so that all is delivered at the least total ``cost``: three equally long arrays.
 
     ``supply`` and ``need`` have equal sums; ``cost[i, j]`` is the cost of one
-    unit from giver i to receiver j, 0 or more.  Units are sent along the
-    cheapest path that is left, which may redirect what was sent before.
+    unit from giver i to receiver j, 0 or more.
+
+    This is the network simplex method.  The pairs in use form a tree, which
+    prices every station.  As long as a pair outside the tree costs less than its
+    prices say, it takes over what it can from the ring of pairs that it closes.
     """
-    left, open_need, flow = supply.astype(float), need.astype(float), np.zeros(cost.shape)
-    least = ROUNDING * max(left.sum(), open_need.sum())
-    gain = ROUNDING * max(cost.max(initial=0.0), 1.0)
-    while (left > least).any() and (open_need > least).any():
-        # Cheapest way from any giver with bikes left to each receiver, and back to givers whose moves can be redirected.
-        to_giver, to_receiver = np.where(left > least, 0.0, np.inf), np.full(len(need), np.inf)
-        giver_before, receiver_before = np.zeros(len(need), int), np.full(len(supply), -1)
-        sent_from, sent_to = np.nonzero(flow)
-        changed = np.flatnonzero(left > least)
-        while len(changed):
-            ways = to_giver[changed, None] + cost[changed]
-            nearest = ways.argmin(0)
-            shortest = ways[nearest, np.arange(len(need))]
-            closer = shortest < to_receiver - gain
-            to_receiver[closer], giver_before[closer] = shortest[closer], changed[nearest[closer]]
-            back = to_receiver[sent_to] - cost[sent_from, sent_to]
-            order = np.flatnonzero(back < to_giver[sent_from] - gain)
-            order = order[np.argsort(-back[order], kind="stable")]  # of several ways to a giver, the shortest is stored last
-            to_giver[sent_from[order]], receiver_before[sent_from[order]] = back[order], sent_to[order]
-            changed = np.unique(sent_from[order])
-
-        j = end = int(np.where(open_need > least, to_receiver, np.inf).argmin())
-        added, undone = [(giver_before[j], j)], []
-        while (j := receiver_before[added[-1][0]]) >= 0:
-            undone.append((added[-1][0], j))
-            added.append((giver_before[j], j))
-        start = added[-1][0]
-        amount = min(left[start], open_need[end], *[flow[arc] for arc in undone])
-        for arc in undone:
-            flow[arc] -= amount
-        for arc in added:
-            flow[arc] += amount
-        left[start] -= amount
-        open_need[end] -= amount
+    givers, receivers = cost.shape
+    root = givers + receivers
+    dearest = float(cost.max(initial=0.0)) or 1.0
+    gain = 1e-11 * dearest
+    # At first all bikes go by way of the root, which costs more than any pair.
+    parent, depth = [root] * root + [-1], [1] * root + [0]
+    children = [set() for _ in range(root)] + [set(range(root))]
+    amount, from_parent = [*supply.tolist(), *need.tolist(), 0.0], [False] * givers + [True] * receivers + [False]
+    price = np.concatenate([np.full(givers, -dearest), np.full(receivers, dearest), [0.0]])
+
+    def exchange(i: int, j: int, saving: float) -> None:
+        """Take the pair of giver ``i`` and receiver ``j`` into the tree and the pair that it empties out of it."""
+        giver_side, receiver_side, a, b = [], [], i, j
+        while a != b:
+            if depth[a] >= depth[b]:
+                giver_side.append(a)
+                a = parent[a]
+            else:
+                receiver_side.append(b)
+                b = parent[b]
+        # Of equally small amounts the last one around the ring leaves, so that exchanges of nothing never repeat.
+        moved, emptied, by_giver = np.inf, -1, True
+        for node in giver_side:
+            if not from_parent[node] and amount[node] < moved:
+                moved, emptied = amount[node], node
+        for node in receiver_side:
+            if from_parent[node] and amount[node] <= moved:
+                moved, emptied, by_giver = amount[node], node, False
+        for node in giver_side:
+            amount[node] += moved if from_parent[node] else -moved
+        for node in receiver_side:
+            amount[node] -= moved if from_parent[node] else -moved
+
+        # The part of the tree that is cut off hangs from the new pair.
+        top, above = (i, j) if by_giver else (j, i)
+        node, carried, downwards = top, moved, not by_giver
+        while True:
+            before = parent[node], amount[node], from_parent[node]
+            children[before[0]].discard(node)
+            children[above].add(node)
+            parent[node], amount[node], from_parent[node] = above, carried, downwards
+            if node == emptied:
+                break
+            above, node, carried, downwards = node, before[0], before[1], not before[2]
+        part = [top]
+        for node in part:
+            depth[node] = depth[parent[node]] + 1
+            part.extend(children[node])
+        price[part] += saving if by_giver else -saving
+
+    rows, low, settled = max(1, PAIRS_TOGETHER // max(receivers, 1)), 0, 0
+    while settled < givers:
+        high = min(low + rows, givers)
+        savings = price[givers:root] - price[low:high, None] - cost[low:high]
+        best = savings.argmax(1)
+        most = savings[np.arange(high - low), best]
+        open_rows = np.flatnonzero(most > gain)
+        settled = 0 if len(open_rows) else settled + high - low
+        for row in open_rows[np.argsort(-most[open_rows], kind="stable")].tolist():
+            i, j = low + row, givers + int(best[row])
+            saving = float(price[j] - price[i] - cost[i, j - givers])
+            if saving > gain:
+                exchange(i, j, saving)
+        low = high % givers
+
+    used = [node for node in range(root) if parent[node] != root and amount[node] > 0]
+    ends = [(parent[node], node) if from_parent[node] else (node, parent[node]) for node in used]
+    i, j = np.array(ends, int).reshape(-1, 2).T
+    return i, j - givers, np.array([amount[node] for node in used], float)
+
+
+def least_cost_flow(supply: np.ndarray, need: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """The result of ``least_cost_moves`` as a table of givers by receivers."""
+    flow = np.zeros(cost.shape)
+    i, j, amount = least_cost_moves(supply, need, cost)
+    flow[i, j] = amount
     return flow
 
 
@@ -76,10 +125,10 @@ def _cluster_moves(keys: list[str], columns: list[str]) -> Callable[[pd.DataFram
             return pd.DataFrame(columns=columns)
         distance = _distances(givers, receivers)
         supply, need = givers["amount"].to_numpy(float), receivers["amount"].to_numpy(float)
-        flow = least_cost_flow(supply, need * (supply.sum() / need.sum()), np.nan_to_num(distance))
-        i, j = np.nonzero(flow > ROUNDING * supply.sum())
+        i, j, bikes = least_cost_moves(supply, need * (supply.sum() / need.sum()), np.nan_to_num(distance))
+        i, j, bikes = (part[bikes > ROUNDING * supply.sum()] for part in (i, j, bikes))
         sides = [side[keys].iloc[at].reset_index(drop=True) for side, at in ((givers, i), (receivers, j))]
-        moves = pd.concat([*sides, pd.DataFrame({"bikes": flow[i, j], "distance": distance[i, j]})], axis=1)
+        moves = pd.concat([*sides, pd.DataFrame({"bikes": bikes, "distance": distance[i, j]})], axis=1)
         moves.insert(0, "cluster", plan["cluster"].iloc[0])
         return moves.set_axis(columns, axis=1)
 
@@ -96,13 +145,13 @@ def least_distance_transfers(plan: DataFrame, keys=STATION_KEYS) -> DataFrame:
     count as 0.
 
     Clusters are solved side by side, each in one task.  That is one row per
-    station, whatever the number of rides; 300 givers and 300 receivers take
-    about six seconds.
+    station, whatever the number of rides; 1,000 givers and 1,000 receivers take
+    about two seconds, 4,000 and 4,000 about a minute.
     """
     keys = list(keys)
     names = [f"{end}_{key.removeprefix('start_')}" for end in ("from", "to") for key in keys]
     columns = ["cluster", *names, "bikes", "distance"]
     schema = ", ".join(["cluster int", *[f"{name} string" for name in names], "bikes double", "distance double"])
     rows = plan.select(*keys, F.col("cluster").cast("int").alias("cluster"), "side", "amount", "start_lat", "start_lng")
-    moves = rows.groupBy("cluster").applyInPandas(_cluster_moves(keys, columns), schema)
+    moves = rows.repartition(CLUSTER_TASKS, "cluster").groupBy("cluster").applyInPandas(_cluster_moves(keys, columns), schema)
     return moves.withColumn("distance", F.when(~F.isnan("distance"), F.col("distance")))

@@ -1,6 +1,7 @@
 """Moves of least distance, on invented stations."""
 
 from itertools import permutations
+from time import process_time
 
 import numpy as np
 import pytest
@@ -38,6 +39,20 @@ def test_no_cycle_of_moves_is_cheaper():
     assert (cost[i, j][:, None] + cost[i, j][None, :] <= cost[i][:, j] + cost[i][:, j].T + 1e-9).all()
 
 
+def test_large_cluster_is_solved_in_seconds():
+    """Between points on a line, the least cost is the difference of the running sums of both sides, summed along the line."""
+    rng = np.random.default_rng(2)
+    supply, need, places = rng.random(900), rng.random(900), rng.random(1800)
+    need *= supply.sum() / need.sum()
+    cost = np.abs(places[:900, None] - places[None, 900:])
+    begin = process_time()
+    flow = least_cost_flow(supply, need, cost)
+    assert process_time() - begin < 60
+    order = np.argsort(places)
+    surplus = np.cumsum(np.concatenate([supply, -need])[order])
+    assert (flow * cost).sum() == pytest.approx((np.abs(surplus[:-1]) * np.diff(places[order])).sum())
+
+
 def test_transfers_stay_in_their_cluster(spark):
     rows = [
         ("a", "A", "X", 1, "surplus", 2.0, 40.0, -74.0),
