@@ -150,7 +150,8 @@ def load_csv_batch(lines: DataFrame, out_dir: str, batch_id, complete: bool = Tr
     parsed = parse_csv_lines(with_headers).persist()
     try:
         for name, rows in (("headers", fresh.where("line_number = 1")), ("loaded", _line_ranges(fresh))):
-            rows.select("*", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(out_dir, name, f"batch={batch}"))
+            # One task writes a bucket, so a batch adds at most one file to each.
+            rows.select("*", _bucket()).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(out_dir, name, f"batch={batch}"))
         rides = csv_rides(with_headers, parsed)
         rides.write.mode("overwrite").partitionBy("month").parquet(os.path.join(out_dir, "rides", f"batch={batch}"))
         csv_quarantine(with_headers, parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"batch={batch}"))

@@ -55,10 +55,12 @@ def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> N
         raise RuntimeError(str(err))
 
 
-def _read(spark: SparkSession, landing_dir: str, schema: str, files_per_batch: int | None) -> DataFrame:
+def _read(spark: SparkSession, landing_dir: str, schema: str, files_per_batch: int | None, bytes_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(landing_dir)
 
 
@@ -77,18 +79,24 @@ def ride_delivery_stream(spark: SparkSession, landing_dir: str, out_dir: str, fi
     return read_latest(spark, table, CURRENT_COLUMNS)
 
 
-def csv_file_stream(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def csv_file_stream(
+    spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = 1, bytes_per_batch: int | None = None
+) -> DataFrame:
     """Load landed CSV line files into the typed ride table and the quarantine.
 
     Returns the per-file tally of good and rejected lines.  Each line is loaded
     once even if its file lands in parts, lands again or the job restarts in
     the middle; lines wait until the header of their file has landed.
+
+    Every micro-batch takes some seconds however little it holds.  Where many
+    small files land, bound it by ``bytes_per_batch`` (with ``files_per_batch``
+    None), so that their number follows the amount of data.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_csv_batch(batch, out_dir, batch_id, complete=False)
 
-    _run(_read(spark, landing_dir, CSV_LINE_SCHEMA, files_per_batch), handle, os.path.join(out_dir, "_checkpoint"))
+    _run(_read(spark, landing_dir, CSV_LINE_SCHEMA, files_per_batch, bytes_per_batch), handle, os.path.join(out_dir, "_checkpoint"))
     return read_tally(spark, out_dir)
 
 

@@ -83,6 +83,16 @@ def test_csv_stream_loads_each_file_once(spark):
     assert read_quarantine(spark, os.path.join(work, "job")).exceptAll(csv_quarantine(raw)).count() == 0
 
 
+def test_small_csv_files_share_a_batch(spark, tmp_path):
+    """Six made-up files of two lines land as files of their own and are loaded in one micro-batch."""
+    lines = [(f"{f}.csv", n, "ride_id,start_lat" if n == 1 else f"r{f},40.5", datetime(2024, 10, 2)) for f in range(6) for n in (1, 2)]
+    for low in range(0, 12, 2):
+        spark.createDataFrame(lines[low : low + 2], jobs.CSV_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    tally = jobs.csv_file_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), files_per_batch=None, bytes_per_batch=1 << 20)
+    assert [tuple(r) for r in tally.orderBy("file_name").select("file_name", "good_lines", "rejected_lines").collect()] == [(f"{f}.csv", 1, 0) for f in range(6)]
+    assert [p.name for p in (tmp_path / "out" / "files").glob("batch=*")] == ["batch=0"]
+
+
 @pytest.mark.parametrize("header_last", [False, True])
 def test_csv_file_landing_in_parts_and_twice(spark, tmp_path, header_last):
     """A made-up file of 20 lines in two parts, both landing twice."""
