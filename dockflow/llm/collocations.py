@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.llm import fm_index
-from dockflow.llm.tables import saved
+from dockflow.llm.tables import saved, small_batches
 from dockflow.llm.words import CHUNK_BYTES, in_pieces, mix, utf8
 
 #: Language of documents that state none.
@@ -172,32 +172,6 @@ def _shards(runs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.
         yield tuple(map(np.concatenate, zip(*held)))
 
 
-def _shards(runs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The runs put together until they hold ``SHARD_WORDS`` words, and cut where a word follows none."""
-    held, size = [], 0
-    for ids, follows in runs:
-        if size >= SHARD_WORDS and not follows.all():
-            cut = int(np.argmin(follows))
-            held.append((ids[:cut], follows[:cut]))
-            yield tuple(map(np.concatenate, zip(*held)))
-            ids, follows, held, size = ids[cut:], follows[cut:], [], 0
-        held.append((ids, follows))
-        size += len(ids)
-    if size:
-        yield tuple(map(np.concatenate, zip(*held)))
-
-
-def _count_pairs(words: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Neighbouring words that both pass ``words``: id of the pair, count."""
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, follows in _shards(_frequent_runs(batches, words)):
-            pairs, counts = np.unique(_pair(ids[:-1], ids[1:])[follows[1:]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["id", "count"])
-
-    return emit
-
-
 def _linked(batches: Iterator[pa.RecordBatch], words: np.ndarray, pairs: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Words that pass ``words``, linked where they follow one another; with ``pairs``, only where their pair passes it."""
     runs = _shards(_frequent_runs(batches, words))
@@ -299,7 +273,8 @@ def collocations(documents: DataFrame, longest: int = 5, least: int = 100, top:
     are told apart by 64-bit hashes.
     """
     texts = documents.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), "text")
-    words, phrases = frequent_phrases(texts, longest, least)
+    with small_batches(documents.sparkSession):
+        words, phrases = frequent_phrases(texts, longest, least)
     places = _places(longest)
 
     phrases = phrases.withColumn("ids", F.filter(F.array(*places), lambda x: x != 0))

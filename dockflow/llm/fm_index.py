@@ -26,14 +26,15 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     rank, known = text.astype(np.int64), 1
     while known < depth:
         step = min(known, depth - known)
-        rank = np.unique(rank * (rank.max() + 1) + np.roll(rank, -step), return_inverse=True)[1].reshape(-1)
+        rank = rank * (rank.max() + 1) + np.roll(rank, -step)
+        rank = np.unique(rank, return_inverse=True)[1].reshape(-1)
         known += step
-    return np.argsort(rank, kind="stable")
+    return np.argsort(rank, kind="stable").astype(np.int32)
 
 
 def _runs(values: np.ndarray) -> np.ndarray:
     """Number of the run of equal neighbours that each value lies in."""
-    return np.cumsum(np.concatenate([[False], values[1:] != values[:-1]]))
+    return np.cumsum(np.concatenate([[False], values[1:] != values[:-1]]), dtype=np.int32)
 
 
 def phrases(text: np.ndarray, longest: int, begins: np.ndarray | None = None) -> Iterator[Phrases]:
@@ -55,9 +56,9 @@ def phrases(text: np.ndarray, longest: int, begins: np.ndarray | None = None) ->
     backwards = text[::-1]
     after = backwards[suffix_order(backwards, longest - 1) - 1]
     before_run, after_run = _runs(before), _runs(after)
-    extend = np.argsort(before, kind="stable")
+    extend = np.argsort(before, kind="stable").astype(np.int32)
     word, position = before[extend], order[extend] - 1
-    phrase = np.zeros(len(text), np.int64)  # the phrase in whose stretch each suffix lies, -1 for none
+    phrase = np.zeros(len(text), np.int32)  # the phrase in whose stretch each suffix lies, -1 for none
     mirrored = np.zeros(1, np.int64)  # where each phrase's stretch begins in the backward index
     for length in range(1, longest + 1):
         parent = phrase[extend]
@@ -76,7 +77,7 @@ def phrases(text: np.ndarray, longest: int, begins: np.ndarray | None = None) ->
             whole &= begins[position[start]]
         if not whole.any():
             return
-        phrase = np.repeat(np.where(whole, np.cumsum(whole) - 1, -1), size)
+        phrase = np.repeat(np.where(whole, np.cumsum(whole, dtype=np.int32) - 1, -1), size)
         start, size, mirrored = start[whole], size[whole], (mirrored[parent] + offset)[whole]
         if length > 1:
             words = text[position[start][:, None] + np.arange(length)]

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from dockflow.llm import collocations as collocations_module
 from dockflow.llm.collocations import collocations
 from dockflow.llm.fm_index import phrases
 
@@ -93,3 +94,13 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, l, r, n = 987_654_321_012, 1_234_567_890_123, 2_345_678_901_234, 9_876_543_210_987
     table = spark.createDataFrame([(a, l, r, n)], "a long, l long, r long, n long")
     assert table.selectExpr(SCORE).first()[0] == 1000 * a * n // (l * r)
+
+
+def test_texts_are_passed_to_python_in_small_batches(spark, monkeypatch):
+    setting, used = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    find = collocations_module.frequent_phrases
+    monkeypatch.setattr(collocations_module, "frequent_phrases", lambda *given: used.append(int(spark.conf.get(setting))) or find(*given))
+    before = spark.conf.get(setting)
+    texts = spark.createDataFrame([("en", "one small text")], "lang string, text string")
+    assert collocations(texts).count() == 0
+    assert used == [500] and spark.conf.get(setting) == before
