@@ -8,6 +8,7 @@ rebalancing and revenue jobs.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
@@ -52,6 +53,18 @@ def cluster_stations(spark: SparkSession, base_dir: str, k: int = 5, seed: int =
     return clustering.cluster_stations(clean, STATION_KEY, k, seed)
 
 
+def training_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history profile as all models read it: aggregated once from the rides and kept until the export changes."""
+    return store.kept_table(
+        spark,
+        "history-profile",
+        base_dir,
+        "ride_history",
+        lambda _: history_profile(spark, base_dir),
+        lambda stations, path: stations.orderBy(*STATION_KEY).write.parquet(path),
+    )
+
+
 def _fit(data: DataFrame, feats, all_labels: DataFrame, seed: int, out: str) -> None:
     """Fit the demand model on a split of ``data``; write the model, its report and its scored test stations below ``out``."""
     data = data.persist()
@@ -79,12 +92,25 @@ def fit_baseline_model(spark: SparkSession, base_dir: str, seed: int = 123, reus
     """
     out, complete = store.kept_folder(spark, "baseline-demand", base_dir, ["ride_history"], _settings(seed=seed), reuse)
     if not complete:
-        data = features.demand_features(history_profile(spark, base_dir))
+        data = features.demand_features(training_profile(spark, base_dir))
         _fit(data, features.DEMAND_FEATURES, data, seed, out)
         store.mark_complete(spark, out)
     return out
 
 
+def clustered_stations(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 123, reuse: bool = True) -> str:
+    """Drop outliers of the history profile and cluster the rest; returns the folder with the profile and the cluster model."""
+    out, complete = store.kept_folder(spark, "clustered-stations", base_dir, ["ride_history"], {"k": k, "seed": seed}, reuse)
+    if not complete:
+        clean = stats.drop_outliers(training_profile(spark, base_dir))
+        km = clustering.fit_clusters(clean, STATION_KEY, k, seed)
+        km.write().save(os.path.join(out, "cluster_model"))
+        clustered = clustering.with_clusters(clean, km, STATION_KEY).where(F.col("cluster").isNotNull())
+        clustered.write.parquet(os.path.join(out, "clean_profile"))
+        store.mark_complete(spark, out)
+    return out
+
+
 def fit_clustered_model(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 123, reuse: bool = True) -> str:
     """Drop outliers, cluster the rest and refit with ``cluster`` as a feature; returns the folder that holds it all.
 
@@ -95,21 +121,26 @@ def fit_clustered_model(spark: SparkSession, base_dir: str, k: int = 5, seed: in
     out, complete = store.kept_folder(spark, "clustered-demand", base_dir, ["ride_history"], _settings(k=k, seed=seed), reuse)
     if complete:
         return out
-    prof = history_profile(spark, base_dir).persist()
-    try:
-        clean = stats.drop_outliers(prof)
-        km = clustering.fit_clusters(clean, STATION_KEY, k, seed)
-        km.write().save(os.path.join(out, "cluster_model"))
-        clustered = clustering.with_clusters(clean, km, STATION_KEY).where(F.col("cluster").isNotNull())
-        clustered.write.parquet(os.path.join(out, "clean_profile"))
-        clustered = spark.read.parquet(os.path.join(out, "clean_profile"))
-        _fit(features.demand_features(clustered, with_cluster=True), CLUSTERED_FEATURES, features.demand_features(prof), seed, out)
-    finally:
-        prof.unpersist()
+    stations = clustered_stations(spark, base_dir, k, seed, reuse)
+    KMeansModel.load(os.path.join(stations, "cluster_model")).write().save(os.path.join(out, "cluster_model"))
+    spark.read.parquet(os.path.join(stations, "clean_profile")).write.parquet(os.path.join(out, "clean_profile"))
+    clustered = features.demand_features(spark.read.parquet(os.path.join(out, "clean_profile")), with_cluster=True)
+    _fit(clustered, CLUSTERED_FEATURES, features.demand_features(training_profile(spark, base_dir)), seed, out)
     store.mark_complete(spark, out)
     return out
 
 
+def fit_both_models(spark: SparkSession, base_dir: str) -> tuple[str, str]:
+    """Folders of the first and of the clustered demand model, fitted side by side.
+
+    Each fit is a long chain of small jobs that leaves most of a cluster idle.
+    """
+    training_profile(spark, base_dir)  # kept before both ask for it
+    with ThreadPoolExecutor(2) as pool:
+        baseline, clustered = [pool.submit(fit, spark, base_dir) for fit in (fit_baseline_model, fit_clustered_model)]
+        return baseline.result(), clustered.result()
+
+
 def demand_model_baseline_fit(spark: SparkSession, base_dir: str, seed: int = 123, reuse: bool = True) -> DataFrame:
     """Report of the first demand model: split sizes, test error and the mean baseline."""
     return spark.read.parquet(os.path.join(fit_baseline_model(spark, base_dir, seed, reuse), "report"))
@@ -130,8 +161,8 @@ def demand_model_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
         same = residuals["start_station_id"].eqNullSafe(quantiles["_id"])
         return residuals.join(quantiles, same).drop("_id").select(F.lit(name).alias("model"), "*")
 
-    baseline = diagnosed("baseline", fit_baseline_model(spark, base_dir))
-    return baseline.union(diagnosed("clustered", fit_clustered_model(spark, base_dir)))
+    baseline, clustered = fit_both_models(spark, base_dir)
+    return diagnosed("baseline", baseline).union(diagnosed("clustered", clustered))
 
 
 def store_rows(stations: DataFrame, path: str) -> DataFrame:

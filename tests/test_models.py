@@ -1,6 +1,7 @@
 """Model laws: cluster membership and numbering, fit quality, scoring keeps rows."""
 
 import math
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +145,15 @@ def test_hourly_shares_add_up_and_lean_on_the_whole_day(spark):
     assert math.isclose(found["a"][8], (300 + 100 * 0.3) / 500)
     assert math.isclose(found["a"][17], 100 * 0.3 / 700)
     assert math.isclose(found[None][0], 0.4)
+
+
+def test_both_models_are_fitted_side_by_side(monkeypatch):
+    together = threading.Barrier(2, timeout=60)
+
+    def fit(folder):
+        return lambda spark, base_dir: together.wait() >= 0 and folder
+
+    monkeypatch.setattr(modelling, "training_profile", lambda spark, base_dir: None)
+    monkeypatch.setattr(modelling, "fit_baseline_model", fit("first"))
+    monkeypatch.setattr(modelling, "fit_clustered_model", fit("clustered"))
+    assert modelling.fit_both_models(None, "rides") == ("first", "clustered")
