@@ -42,7 +42,7 @@ def errors_by_round(model: PipelineModel, rows: DataFrame) -> list[float]:
     return trees.evaluateEachIteration(rows, "squared")
 
 
-def cross_validate(rows: DataFrame, features, settings: Sequence[Setting], folds: int, seed: int = 123, parallelism: int = 4) -> dict[Setting, float]:
+def cross_validate(rows: DataFrame, features, settings: Sequence[Setting], folds: int, seed: int = 123, parallelism: int = 8) -> dict[Setting, float]:
     """Root mean squared error of each setting over all rows, each predicted by a model that has not seen its fold.
 
     ``rows`` has the features, ``label`` and ``fold``; folds without rows are

@@ -185,18 +185,22 @@ def tune_clustered_model(spark: SparkSession, base_dir: str, folds: int = 3, set
 
     Returns the folder that holds the refitted model and the comparison.  The
     stations, features and split are those of ``fit_clustered_model``; its test
-    stations only measure the refitted model.
+    stations only measure the refitted model.  The model of ``fit_clustered_model``
+    is fitted while the settings are compared.
     """
     chosen = _settings(folds=folds, seed=seed, compared=sorted(settings))
     out, complete = store.kept_folder(spark, "tuned-demand", base_dir, ["ride_history"], chosen, reuse)
     if complete:
         return out
-    clustered = spark.read.parquet(os.path.join(fit_clustered_model(spark, base_dir, seed=seed), "clean_profile"))
+    clustered = spark.read.parquet(os.path.join(clustered_stations(spark, base_dir, seed=seed), "clean_profile"))
     parts = split.train_test_split(features.demand_features(clustered, with_cluster=True), STATION_KEY, 0.8, seed)
     parts = store_rows(parts, os.path.join(out, "stations"))
     train = store_rows(tuning.with_folds(parts.where("in_train"), STATION_KEY, folds, seed), os.path.join(out, "folds")).persist()
     try:
-        errors = tuning.cross_validate(train, CLUSTERED_FEATURES, settings, folds, seed)
+        with ThreadPoolExecutor(1) as pool:
+            usual = pool.submit(fit_clustered_model, spark, base_dir, seed=seed)
+            errors = tuning.cross_validate(train, CLUSTERED_FEATURES, settings, folds, seed)
+            usual.result()
         best = tuning.best_setting(errors)
         model = demand.fit_demand_model(
             train, CLUSTERED_FEATURES, rounds=best.rounds, max_depth=best.max_depth, step_size=demand.step_size(best.learning_rate), seed=seed

@@ -1,6 +1,7 @@
 """Cross-validation of the demand model."""
 
 import math
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,3 +44,12 @@ def test_ties_go_to_the_smaller_model():
     errors = {Setting(6, 30, 0.3): 1.0, Setting(3, 100, 0.1): 1.0, Setting(3, 30, 0.3): 1.0, Setting(3, 30, 0.1): 1.0, Setting(2, 5, 0.1): 1.5}
     assert tuning.best_setting(errors) == Setting(3, 30, 0.1)
     assert tuning.best_setting({Setting(2, 5, 0.1): 1.5, Setting(6, 100, 0.3): 1.4}) == Setting(6, 100, 0.3)
+
+
+def test_all_folds_and_depths_are_fitted_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(6, timeout=60)
+    monkeypatch.setattr(demand, "fit_demand_model", lambda *given, **settings: together.wait())
+    monkeypatch.setattr(tuning, "errors_by_round", lambda model, rows: [4.0])
+    rows = spark.createDataFrame([(1.0, 1.0, fold) for fold in range(3)], "x double, label double, fold int")
+    settings = [Setting(depth, 1, 0.3) for depth in (3, 6)]
+    assert tuning.cross_validate(rows, ["x"], settings, 3) == dict.fromkeys(settings, 2.0)
