@@ -15,6 +15,7 @@ from dockflow.plans.modelling import (
     demand_model_baseline_fit,
     demand_model_clustered_fit,
     demand_model_diagnostics,
+    fit_both_models,
     scored_current_stations,
 )
 
@@ -160,6 +161,7 @@ def full_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     out = job_dir(spark, "full_report_run")
     written = {}
     publish_exploration(load_history(spark, base_dir), os.path.join(out, "exploration"), written=written)
+    fit_both_models(spark, base_dir)
     for name, table in MODEL_TABLES.items():
         _write(table(spark, base_dir), os.path.join(out, "model", name), written)
     scored = scored_current_stations(spark, base_dir, os.path.join(out, "scoring"))
