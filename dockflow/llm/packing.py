@@ -23,8 +23,9 @@ class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers, encoding each distinct word once.
 
     Words are cut at spaces, tabs and line ends only.  The tokenizer must drop
-    white space and never join what it separates, and ignore case, as the
-    word-level BPE files do; the result then equals encoding each text whole.
+    white space and never join what it separates, ignore case, and part a letter
+    from a full stop or comma after it, as the word-level BPE files do; the
+    result then equals encoding each text whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -48,9 +49,15 @@ class WordEncoder:
         cut = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in lowered]
         if len(self.ids) > CACHED_WORDS:
             self.ids = {}
-        new = list(set().union(*cut) - self.ids.keys())
-        for low in range(0, len(new), 500):
-            self._learn(new[low : low + 500])
+        # Unlike ``- self.ids.keys()``, this looks at the new words only, not at all that are kept.
+        new = set().union(*cut).difference(self.ids)
+        ended = [word for word in new if word[-1:] in (".", ",") and "a" <= word[-2:-1] <= "z"]
+        parts = {".", ","}.union(word[:-1] for word in ended)
+        unknown = list(new.difference(ended).union(parts).difference(self.ids))
+        for low in range(0, len(unknown), 500):
+            self._learn(unknown[low : low + 500])
+        for word in ended:
+            self.ids[word] = self.ids[word[:-1]] + self.ids[word[-1]]
         return [b"".join(map(self.ids.__getitem__, words)) for words in cut]
 
 

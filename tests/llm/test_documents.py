@@ -177,6 +177,17 @@ def test_word_encoder_equals_whole_texts():
     assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_word_encoder_encodes_a_word_once_with_and_without_a_stop(monkeypatch):
+    learned = []
+    learn = WordEncoder._learn
+    monkeypatch.setattr(WordEncoder, "_learn", lambda self, words: learned.extend(words) or learn(self, words))
+    texts = ["Rivers, rivers. rivers", "rivers... é. rivers.,", ". , rivers."]
+    encoder, tokenizer = WordEncoder(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
+    encoded = [np.frombuffer(ids, "<u4").tolist() for text in texts for ids in encoder.encode([text])]
+    assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sorted(learned) == sorted([".", ",", "rivers", "rivers...", "é.", "rivers.,"])
+
+
 def test_hilbert_key_moves_one_step_at_a_time():
     points = np.array([[x, y, z] for x in range(8) for y in range(8) for z in range(8)])
     keys = hilbert_key(points, bits=3)
