@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.llm import fm_index
@@ -21,6 +22,8 @@ UNDETERMINED = "und"
 FILTER_BITS, BLOCK_BITS = 26, 19
 #: Words that are counted or indexed together; about 150 bytes of memory are used for each.
 SHARD_WORDS = 1 << 20
+#: Words that are filtered together before they join a shard.
+STRETCH_WORDS = 1 << 17
 
 #: Score of a cut.  Its products may pass 64 bits; decimals of 38 digits hold them exactly.
 SCORE = """
@@ -105,12 +108,18 @@ def _each_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low += len(texts)
 
 
+def joined(words: Sequence[np.ndarray]) -> np.ndarray:
+    """Hash of each sequence of words, given as all first words, all second ones and so on."""
+    hashed = words[0]
+    for more in words[1:]:
+        hashed = mix(hashed * _BASE + more)
+    return hashed
+
+
 def sequences(ids: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` words that begin at each place with as many left."""
-    hashed = ids
-    for k in range(1, length):
-        hashed = mix(hashed[:-1] * _BASE + ids[k:])
-    return hashed
+    places = max(len(ids) - length + 1, 0)
+    return joined([ids[k : k + places] for k in range(length)])
 
 
 def _frequent_runs(batches: Iterator[pa.RecordBatch], words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -133,13 +142,18 @@ def passes(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def id_filter(table: DataFrame) -> np.ndarray:
-    """Bits that mark the ids of ``table``; 8 MB however many there are.
+def sequence_filter(table: DataFrame) -> np.ndarray:
+    """Bits that mark the sequences of words in ``table``, a column of ids for each word; 8 MB however many there are.
 
-    Every id of the table passes.  As the bits fill up, more others pass, which
-    costs work but changes no result.
+    Every sequence of the table passes.  As the bits fill up, more others pass,
+    which costs work but changes no result.
     """
 
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashed = joined([column.to_numpy().view(np.uint64) for column in batch.columns])
+            yield pa.RecordBatch.from_arrays([pa.array(hashed.view(np.int64))], ["id"])
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -151,17 +165,17 @@ def id_filter(table: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(list(blocks), pa.int32()), pa.array(packed, pa.binary())], ["block", "bits"])
 
     bits = np.zeros((1 << FILTER_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
-    by_block = table.select("id").repartition(F.shiftrightunsigned("id", 64 - FILTER_BITS + BLOCK_BITS))
+    by_block = table.mapInArrow(join, "id long").repartition(F.shiftrightunsigned("id", 64 - FILTER_BITS + BLOCK_BITS))
     for row in by_block.mapInArrow(pack, "block int, bits binary").collect():
         bits[row["block"]] |= np.frombuffer(row["bits"], np.uint8)
     return bits.reshape(-1)
 
 
-def _shards(runs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The runs put together until they hold ``SHARD_WORDS`` words, and cut where a word follows none."""
+def _shards(runs: Iterator[tuple[np.ndarray, np.ndarray]], words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The runs put together until they hold that many ``words``, and cut where a word follows none."""
     held, size = [], 0
     for ids, follows in runs:
-        if size >= SHARD_WORDS and not follows.all():
+        if size >= words and not follows.all():
             cut = int(np.argmin(follows))
             held.append((ids[:cut], follows[:cut]))
             yield tuple(map(np.concatenate, zip(*held)))
@@ -172,47 +186,50 @@ def _shards(runs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.
         yield tuple(map(np.concatenate, zip(*held)))
 
 
-def _linked(batches: Iterator[pa.RecordBatch], words: np.ndarray, pairs: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words that pass ``words``, linked where they follow one another; with ``pairs``, only where their pair passes it."""
-    runs = _shards(_frequent_runs(batches, words))
-    if pairs is None:
-        yield from runs
-        return
-    for ids, follows in runs:
-        follows[1:] &= passes(pairs, sequences(ids, 2))
-        kept = follows | np.append(follows[1:], False)  # a word linked to neither neighbour is in no phrase
-        yield ids[kept], follows[kept]
-
+def _only(ids: np.ndarray, begins: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of the sequences of ``length`` that begin where ``begins`` says, linked where one holds both."""
+    follows = np.zeros(len(ids), bool)
+    for k in range(1, length):
+        follows[k : k + len(begins)] |= begins
+    kept = follows | np.append(follows[1:], False)
+    return ids[kept], follows[kept]
 
-def _count_sequences(length: int, words: np.ndarray, pairs: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Sequences of ``length`` linked words: id, count."""
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, follows in _shards(_linked(batches, words, pairs)):
-            if len(ids) >= length:
-                linked = np.logical_and.reduce([follows[k : len(ids) - length + 1 + k] for k in range(1, length)])
-                found, counts = np.unique(sequences(ids, length)[linked], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["id", "count"])
+def _linked(batches: Iterator[pa.RecordBatch], frequent: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words that longer phrases than those of the filters can be made of, linked where they follow one another.
 
-    return emit
+    ``frequent`` holds a filter of words, one of pairs and so on.
+    """
+    for ids, follows in _shards(_frequent_runs(batches, frequent[0]), STRETCH_WORDS):
+        for length, known in enumerate(frequent[1:], 2):
+            begins = passes(known, sequences(ids, length))
+            for k in range(1, length):
+                begins &= follows[k : k + len(begins)]
+            ids, follows = _only(ids, begins[:-1] & begins[1:], length + 1)
+        yield ids, follows
 
 
-def _index_shards(words: np.ndarray, pairs: np.ndarray, triples: np.ndarray, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Phrases of each shard with their counts and the words around them, from an index of what the filters let pass."""
+def _index_shards(frequent: list[np.ndarray], longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Phrases of each shard longer than those of the filters, with their counts, from an index of what the filters let pass."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, follows in _shards(_linked(batches, words, pairs)):
+        for ids, follows in _shards(_linked(batches, frequent), SHARD_WORDS):
             names, known = np.unique(ids, return_inverse=True)
             names = np.concatenate([[np.uint64(0)], names]).view(np.int64)
             text = np.zeros(len(ids) + int((~follows).sum()) + 1, np.int32)  # with a break before each run and at the end
             place = np.arange(len(ids)) + np.cumsum(~follows)
             text[place] = known.reshape(-1) + 1
-            begins = np.zeros(len(text), bool)
-            begins[place[:-2]] = passes(triples, sequences(ids, 3))
+            begins = None
+            if len(frequent) > 2:
+                begins = np.zeros(len(text), bool)
+                begins[place[:-2]] = passes(frequent[2], sequences(ids, 3))
+            del ids, follows, known, place  # the index needs the memory
             for found in fm_index.phrases(text, longest, begins):
-                ids_by_place = list(names[found.words].T) + [np.zeros(len(found.count), np.int64)] * (longest - found.words.shape[1])
-                columns = [*ids_by_place, found.count, names[found.left], names[found.right]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*_places(longest), "count", "left", "right"])
+                length = found.words.shape[1]
+                if length > len(frequent):
+                    after_last = [np.zeros(len(found.count), np.int64)] * (longest - length)
+                    columns = [*(names[word] for word in found.words.T), *after_last, found.count]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*_places(longest), "count"])
 
     return emit
 
@@ -226,34 +243,28 @@ def frequent_phrases(documents: DataFrame, longest: int, least: int) -> tuple[Da
 
     ``documents`` has the columns lang and text.  The words are lang, word, id,
     count and all, the occurrences of all words of the language.  The phrases are
-    word ids ``w0, w1, ...`` (0 after the last), count, and whole: whether some
-    word always stands before or after the phrase, which makes it part of a
-    longer one.
+    ids, those of their words, and count.
 
     A phrase is as frequent only if its words, pairs and triples are.  So the texts
-    are read four times: to count words, pairs of frequent words and triples of
-    frequent pairs, and to index what is left.
+    are read four times: to count words, and to index pairs of frequent words,
+    triples of frequent pairs, and longer phrases of frequent triples.  Each phrase
+    is counted in one of these passes only.
     """
     counted = documents.mapInArrow(_each_word, "lang string, word string, id long, count long")
     counted = saved(counted.groupBy("lang", "word", "id").agg(F.sum("count").alias("count")), "collocation_words")
     totals = counted.groupBy("lang").agg(F.sum("count").alias("all"))
     words = counted.where(F.col("count") >= least)
-    common = id_filter(words)
-
-    def frequent(length: int, pairs: np.ndarray | None = None) -> np.ndarray:
-        counts = documents.mapInArrow(_count_sequences(length, common, pairs), "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
-        return id_filter(counts.where(F.col("count") >= least))
-
-    pairs = frequent(2)
-    triples = frequent(3, pairs)
-    schema = ", ".join(f"{c} long" for c in [*_places(longest), "count", "left", "right"])
-    found = documents.mapInArrow(_index_shards(common, pairs, triples, longest), schema).groupBy(*_places(longest))
-
-    def always(side: str) -> Column:
-        return (F.min(side) == F.max(side)) & (F.min(side) != 0)
 
-    phrases = found.agg(F.sum("count").alias("count"), (~(always("left") | always("right"))).alias("whole")).where(F.col("count") >= least)
-    return words.join(totals, "lang"), saved(phrases, "collocation_phrases")
+    frequent, levels = [sequence_filter(words.select("id"))], []
+    for most in sorted({2, min(3, longest), longest}):
+        places = _places(most)
+        schema = ", ".join(f"{c} long" for c in [*places, "count"])
+        found = documents.mapInArrow(_index_shards(list(frequent), most), schema).groupBy(*places)
+        found = saved(found.agg(F.sum("count").alias("count")).where(F.col("count") >= least), f"collocation_phrases_{most}")
+        levels.append(found.select(F.filter(F.array(*places), lambda x: x != 0).alias("ids"), "count"))
+        if most < longest:
+            frequent.append(sequence_filter(found.select(*places)))
+    return words.join(totals, "lang"), reduce(DataFrame.union, levels)
 
 
 def collocations(documents: DataFrame, longest: int = 5, least: int = 100, top: int = 2000) -> DataFrame:
@@ -275,11 +286,12 @@ def collocations(documents: DataFrame, longest: int = 5, least: int = 100, top:
     texts = documents.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), "text")
     with small_batches(documents.sparkSession):
         words, phrases = frequent_phrases(texts, longest, least)
-    places = _places(longest)
 
-    phrases = phrases.withColumn("ids", F.filter(F.array(*places), lambda x: x != 0))
-    counts = phrases.select("ids", "count").union(words.select(F.array("id"), "count"))
-    cuts = phrases.where("whole").select("ids", F.col("count").alias("a"), F.explode(F.sequence(F.lit(1), F.size("ids") - 1)).alias("cut"))
+    counts = phrases.union(words.select(F.array("id"), "count"))
+    # What is part of a longer phrase that occurs as often is also part of one that is longer by a word.
+    shorter = [F.slice("ids", begin, F.size("ids") - 1) for begin in (1, 2)]
+    parts = phrases.where(F.size("ids") > 2).select(F.explode(F.array(*shorter)).alias("ids"), "count")
+    cuts = phrases.join(parts, ["ids", "count"], "left_anti").select("ids", F.col("count").alias("a"), F.explode(F.sequence(F.lit(1), F.size("ids") - 1)).alias("cut"))
     cuts = cuts.withColumns({"head": F.slice("ids", 1, F.col("cut")), "tail": F.slice("ids", F.col("cut") + 1, F.size("ids"))})
     cuts = cuts.join(counts.toDF("head", "l"), "head").join(counts.toDF("tail", "r"), "tail")
     cuts = cuts.join(words.select(F.col("id").alias("first"), "lang", F.col("all").alias("n")), F.col("ids")[0] == F.col("first"))

@@ -1,9 +1,11 @@
 """Phrases of an index and collocations of a corpus, against plain counting."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dockflow.llm import collocations as collocations_module
@@ -104,3 +106,27 @@ def test_texts_are_passed_to_python_in_small_batches(spark, monkeypatch):
     texts = spark.createDataFrame([("en", "one small text")], "lang string, text string")
     assert collocations(texts).count() == 0
     assert used == [500] and spark.conf.get(setting) == before
+
+
+@pytest.mark.parametrize("known, longest", [(1, 2), (2, 3), (3, 5)])
+def test_each_pass_reports_only_phrases_longer_than_those_known(known, longest):
+    everything = np.full(1 << collocations_module.FILTER_BITS - 3, 255, np.uint8)
+    texts = pa.RecordBatch.from_pydict({"lang": ["en", "en"], "text": ["a b c d e f", "a b c d e. a b"]})
+    found = pa.Table.from_batches(collocations_module._index_shards([everything] * known, longest)(iter([texts]))).to_pylist()
+    counts = Counter()
+    for row in found:
+        counts[sum(row[f"w{k}"] != 0 for k in range(longest))] += row["count"]
+    # Pieces of six, five and two words hold so many phrases of each length.
+    assert counts == {size: n for size, n in {2: 10, 3: 7, 4: 5, 5: 3}.items() if known < size <= longest}
+
+
+def test_words_are_filtered_before_a_shard_of_them_is_held(monkeypatch):
+    stretch = np.arange(1 << 16, dtype=np.uint64), np.arange(1 << 16) > 0
+    monkeypatch.setattr(collocations_module, "_frequent_runs", lambda *_: (tuple(part.copy() for part in stretch) for _ in range(32)))
+    nothing = np.zeros(1 << collocations_module.FILTER_BITS - 3, np.uint8)
+    tracemalloc.start()
+    try:
+        assert sum(len(ids) for ids, _ in collocations_module._linked(iter([]), [nothing, nothing])) == 0
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
